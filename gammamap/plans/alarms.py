@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gammamap.functions.coords import grid_key, round_coordinate
+from gammamap.functions.coords import grid_key, local_x, local_y, round_coordinate
 from gammamap.functions.timefmt import utc_date
 from gammamap.operators.anomaly import background_stats, poisson_alarms, poisson_trigger, stddev_alarms, stddev_trigger
 from gammamap.operators.filters import clean_readings
+from gammamap.operators.neighbors import nearest_within
 from gammamap.presets import CAMPUS_ORIGIN, CAMPUS_WIDE, CELL_DEG
 from gammamap.sources.sinks import write_rows_text
-from gammamap.sources.tables import readings
+from gammamap.sources.tables import load_table, readings
 
 
 def campus_clean(spark: SparkSession, root: str, good_times: bool = False) -> DataFrame:
@@ -98,3 +99,142 @@ def alarm_density_grid(spark: SparkSession, root: str) -> DataFrame:
                  F.max("gamma_cps").alias("max_gamma"))
             .select("lat_key", "lon_key", "readings", "alarms",
                     (F.col("alarms") / F.col("readings")).alias("alarm_share"), "max_gamma"))
+
+
+SITE_RADIUS_M = 50.0
+
+
+def _campus_alarms(spark: SparkSession, root: str) -> DataFrame:
+    clean = campus_clean(spark, root).select("detector_id", "lat", "lon", "gamma_cps", "time_s")
+    return poisson_alarms(clean)
+
+
+def _absolute_metres(df: DataFrame) -> DataFrame:
+    return df.withColumns({"x": local_x("lon", 0.0), "y": local_y("lat", 0.0)})
+
+
+def _nearest_site(spark: SparkSession, root: str, alarms: DataFrame) -> DataFrame:
+    """Nearest known site within 50 m of each distinct alarm position."""
+    positions = _absolute_metres(alarms.select("lat", "lon").distinct())
+    sites = _absolute_metres(load_table(spark, root, "source_sites").select("site_id", "lat", "lon"))
+    return nearest_within(positions, sites, SITE_RADIUS_M, ["lat", "lon"], "site_id")
+
+
+def alarm_site_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each campus alarm with the nearest known elevated-background site within 50 m, if any."""
+    alarms = _campus_alarms(spark, root)
+    near = _nearest_site(spark, root, alarms)
+    return alarms.join(near, ["lat", "lon"], "left").select(
+        "detector_id", "lat", "lon", "gamma_cps", "time_s", "site_id",
+        F.col("distance").alias("distance_m"))
+
+
+def unexplained_hot_cells(spark: SparkSession, root: str, min_alarms: int = 5) -> DataFrame:
+    """Cells with at least ``min_alarms`` alarms that no known site within 50 m explains."""
+    alarms = _campus_alarms(spark, root)
+    near = _nearest_site(spark, root, alarms)
+    lone = alarms.join(near.select("lat", "lon"), ["lat", "lon"], "left_anti")
+    lat0, lon0 = CAMPUS_ORIGIN
+    keyed = lone.withColumns({"lat_key": grid_key("lat", lat0, CELL_DEG, "floor"),
+                              "lon_key": grid_key("lon", lon0, CELL_DEG, "floor")})
+    cells = keyed.groupBy("lat_key", "lon_key").agg(
+        F.count(F.lit(1)).alias("unexplained"), F.count_distinct("detector_id").alias("detectors"),
+        F.max("gamma_cps").alias("max_gamma"), F.avg("lat").alias("center_lat"),
+        F.avg("lon").alias("center_lon"))
+    return cells.filter(F.col("unexplained") >= min_alarms)
+
+
+# Reference SQL (DuckDB dialect) stating each result independently of the
+# Spark plan; the tests run it over the same tables and compare.
+CAMPUS_CLEAN_SQL = """
+  SELECT * FROM readings
+  WHERE gamma_cps > 0 AND lat > 40.109028 AND lat < 40.116430
+    AND lon > -88.230338 AND lon < -88.222401
+"""
+
+ALARM_REPORT_SQL = f"""
+WITH clean AS ({CAMPUS_CLEAN_SQL}),
+     t AS (SELECT avg(gamma_cps) + 3 * sqrt(avg(gamma_cps)) AS trig FROM clean)
+SELECT lat, lon, gamma_cps,
+       round(CAST(lat AS DECIMAL(12, 6)), 5)::DOUBLE AS rounded_lat,
+       round(CAST(lon AS DECIMAL(12, 6)), 5)::DOUBLE AS rounded_lon
+FROM clean, t WHERE gamma_cps > trig
+"""
+
+STDDEV_ALARM_REPORT_SQL = f"""
+WITH clean AS ({CAMPUS_CLEAN_SQL}),
+     t AS (SELECT avg(gamma_cps) + 3 * stddev_pop(gamma_cps) AS trig FROM clean)
+SELECT detector_id, lat, lon, gamma_cps, time_s FROM clean, t WHERE gamma_cps > trig
+"""
+
+ALARM_COMPARISON_SQL = f"""
+WITH clean AS ({CAMPUS_CLEAN_SQL}),
+     t AS (SELECT avg(gamma_cps) + 3 * sqrt(avg(gamma_cps)) AS pt,
+                  avg(gamma_cps) + 3 * stddev_pop(gamma_cps) AS st FROM clean)
+SELECT detector_id, count(*) AS readings,
+       count(*) FILTER (WHERE gamma_cps > pt) AS poisson_alarms,
+       count(*) FILTER (WHERE gamma_cps > st) AS stddev_alarms,
+       any_value(pt) AS poisson_trigger, any_value(st) AS stddev_trigger
+FROM clean, t GROUP BY detector_id
+"""
+
+BACKGROUND_BY_DAY_SQL = f"""
+WITH clean AS (
+  SELECT CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) AS day, gamma_cps
+  FROM ({CAMPUS_CLEAN_SQL}) c WHERE time_s >= 946684800 AND time_s < 4102444800),
+s AS (SELECT day, count(*) AS readings, avg(gamma_cps) AS m, stddev_pop(gamma_cps) AS sd
+      FROM clean GROUP BY day)
+SELECT s.day, readings, m AS mean_gamma, sd AS stddev_pop,
+       m + 3 * sqrt(m) AS poisson_trigger, m + 3 * sd AS stddev_trigger,
+       (SELECT count(*) FROM clean c WHERE c.day = s.day AND c.gamma_cps > m + 3 * sqrt(m)) AS poisson_alarms
+FROM s
+"""
+
+ALARMS_BY_DETECTOR_DAY_SQL = f"""
+WITH clean AS (
+  SELECT detector_id, CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) AS day,
+         lat, lon, gamma_cps, time_s
+  FROM ({CAMPUS_CLEAN_SQL}) c WHERE time_s >= 946684800 AND time_s < 4102444800),
+g AS (SELECT detector_id, day, avg(gamma_cps) AS m FROM clean GROUP BY detector_id, day)
+SELECT c.detector_id, c.day, lat, lon, gamma_cps, time_s, m AS group_mean, m + 3 * sqrt(m) AS trigger
+FROM clean c JOIN g USING (detector_id, day) WHERE gamma_cps > m + 3 * sqrt(m)
+"""
+
+ALARM_DENSITY_GRID_SQL = f"""
+WITH clean AS ({CAMPUS_CLEAN_SQL}),
+     t AS (SELECT avg(gamma_cps) + 3 * sqrt(avg(gamma_cps)) AS trig FROM clean)
+SELECT CAST(floor((lat - 40.109028::DOUBLE) / 5e-4) AS INTEGER) AS lat_key,
+       CAST(floor((lon + 88.230338::DOUBLE) / 5e-4) AS INTEGER) AS lon_key,
+       count(*) AS readings, count(*) FILTER (WHERE gamma_cps > trig) AS alarms,
+       (count(*) FILTER (WHERE gamma_cps > trig))::DOUBLE / count(*) AS alarm_share,
+       max(gamma_cps) AS max_gamma
+FROM clean, t GROUP BY 1, 2
+"""
+
+_ALARMS_WITH_SITES_SQL = f"""
+WITH clean AS ({CAMPUS_CLEAN_SQL}),
+     t AS (SELECT avg(gamma_cps) + 3 * sqrt(avg(gamma_cps)) AS trig FROM clean),
+     alarms AS (SELECT detector_id, lat, lon, gamma_cps, time_s FROM clean, t WHERE gamma_cps > trig),
+     pos AS (SELECT DISTINCT lat, lon FROM alarms),
+     d AS (
+       SELECT p.lat, p.lon, s.site_id,
+              sqrt(pow(p.lon * 111320 * cos(radians(40.109028)) - s.lon * 111320 * cos(radians(40.109028)), 2)
+                   + pow(p.lat * 111320 - s.lat * 111320, 2)) AS dist
+       FROM pos p, source_sites s),
+     near AS (SELECT lat, lon, arg_min(site_id, (dist, site_id)) AS site_id, min(dist) AS distance_m
+              FROM d WHERE dist < 50 GROUP BY lat, lon)
+"""
+
+ALARM_SITE_ATTRIBUTION_SQL = _ALARMS_WITH_SITES_SQL + """
+SELECT a.detector_id, a.lat, a.lon, a.gamma_cps, a.time_s, n.site_id, n.distance_m
+FROM alarms a LEFT JOIN near n USING (lat, lon)
+"""
+
+UNEXPLAINED_HOT_CELLS_SQL = _ALARMS_WITH_SITES_SQL + """
+, lone AS (SELECT a.* FROM alarms a ANTI JOIN near n USING (lat, lon))
+SELECT CAST(floor((lat - 40.109028::DOUBLE) / 5e-4) AS INTEGER) AS lat_key,
+       CAST(floor((lon + 88.230338::DOUBLE) / 5e-4) AS INTEGER) AS lon_key,
+       count(*) AS unexplained, count(DISTINCT detector_id) AS detectors, max(gamma_cps) AS max_gamma,
+       avg(lat) AS center_lat, avg(lon) AS center_lon
+FROM lone GROUP BY 1, 2 HAVING count(*) >= 5
+"""
