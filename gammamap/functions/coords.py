@@ -40,8 +40,7 @@ def grid_key(c, origin: float, cell: float, mode: str = "trunc") -> Column:
 
 def local_x(lon, lon0: float, lat_ref: float = COS_LAT_REFERENCE) -> Column:
     """Easting in metres from ``lon0``, scaled by the cosine of ``lat_ref``."""
-    scale = METRES_PER_DEGREE * math.cos(math.radians(lat_ref))
-    return (_col(lon) - F.lit(lon0)) * F.lit(scale)
+    return (_col(lon) - F.lit(lon0)) * F.lit(METRES_PER_DEGREE) * F.lit(math.cos(math.radians(lat_ref)))
 
 
 def local_y(lat, lat0: float) -> Column:
@@ -63,7 +62,8 @@ def shift_origin(df: DataFrame, lat0: float, lon0: float, lat: str = "lat",
 
 def distance_m(lat_a, lon_a, lat_b, lon_b, lat_ref: float = COS_LAT_REFERENCE) -> Column:
     """Planar distance in metres between two positions given in degrees."""
-    scale = METRES_PER_DEGREE * math.cos(math.radians(lat_ref))
-    dx = (_col(lon_a) * F.lit(scale)) - (_col(lon_b) * F.lit(scale))
+    cos_ref = F.lit(math.cos(math.radians(lat_ref)))
+    m = F.lit(METRES_PER_DEGREE)
+    dx = (_col(lon_a) * m * cos_ref) - (_col(lon_b) * m * cos_ref)
     dy = (_col(lat_a) * F.lit(METRES_PER_DEGREE)) - (_col(lat_b) * F.lit(METRES_PER_DEGREE))
     return F.sqrt(dx * dx + dy * dy)

@@ -57,3 +57,43 @@ def weather_daily_labels(spark: SparkSession, root: str) -> DataFrame:
 def day_labels(df: DataFrame, time_col: str = "time_s") -> DataFrame:
     """Append the UTC ``day_label`` of ``time_col``."""
     return df.withColumn("day_label", day_label(time_col))
+
+
+# Reference SQL (DuckDB dialect); the tests compare.
+_CAMPUS_DAYS = """(SELECT CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) AS day, gamma_cps FROM readings
+  WHERE gamma_cps > 0 AND lat > 40.109028 AND lat < 40.116430 AND lon > -88.230338 AND lon < -88.223750
+    AND time_s >= 946684800 AND time_s < 4102444800)"""
+_NORMALIZED = """(SELECT DISTINCT ON (day, station) day, station,
+     CASE lower(trim(condition)) WHEN 'clear' THEN 'Clear' WHEN 'overcast' THEN 'Overcast'
+       WHEN 'snow' THEN 'Snow' WHEN 'rain' THEN 'Rain' WHEN 'overcast/fog' THEN 'Overcast/Fog'
+       WHEN 'partly cloudy' THEN 'Partly Cloudy' WHEN 'fog' THEN 'Fog' END AS condition,
+     high_c, low_c, precip_mm
+   FROM weather_days)"""
+
+WEATHER_DAILY_LABELS_SQL = f"SELECT * FROM {_NORMALIZED} w"
+
+DAILY_COUNTS_WITH_WEATHER_SQL = f"""
+WITH d AS (SELECT day, count(*) AS readings FROM {_CAMPUS_DAYS} c GROUP BY day), w AS {_NORMALIZED}
+SELECT d.day, readings,
+       (SELECT condition FROM w WHERE w.day = d.day AND station = 'WX-NORTH') AS north,
+       (SELECT condition FROM w WHERE w.day = d.day AND station = 'WX-AIRFIELD') AS airfield
+FROM d
+"""
+
+DAILY_REPORT_SQL = f"""
+WITH d AS (SELECT day, count(*) AS readings FROM {_CAMPUS_DAYS} c GROUP BY day), w AS {_NORMALIZED},
+b AS (SELECT 'busiest' AS list, CAST(row_number() OVER (ORDER BY readings DESC, day) AS INTEGER) AS rank, day, readings FROM d),
+q AS (SELECT 'quietest' AS list, CAST(row_number() OVER (ORDER BY readings, day) AS INTEGER) AS rank, day, readings FROM d),
+l AS (SELECT * FROM b WHERE rank <= 10 UNION ALL SELECT * FROM q WHERE rank <= 10)
+SELECT list, rank, l.day, strftime(l.day, '%d-%m-%Y ') AS day_label, readings,
+       (SELECT condition FROM w WHERE w.day = l.day AND station = 'WX-NORTH') AS weather
+FROM l
+"""
+
+WEATHER_BACKGROUND_SQL = f"""
+WITH w AS {_NORMALIZED}
+SELECT coalesce(w.condition, 'unknown') AS condition, count(DISTINCT c.day) AS days, count(*) AS readings,
+       avg(gamma_cps) AS mean_gamma, stddev_pop(gamma_cps) AS stddev_pop
+FROM {_CAMPUS_DAYS} c LEFT JOIN (SELECT * FROM w WHERE station = 'WX-NORTH') w USING (day)
+GROUP BY 1
+"""

@@ -191,3 +191,59 @@ def tile_models(spark: SparkSession, root: str) -> DataFrame:
 def variogram_by_tile(spark: SparkSession, root: str) -> DataFrame:
     """A separate spherical model for each tile of the kriging area on the kriging day."""
     return tile_models(spark, root)
+
+
+# Reference SQL (DuckDB dialect), brute force over all pairs; the tests compare.
+KRIGING_SITES_SQL = """
+SELECT lat, lon, count(*) AS readings, avg(gamma_cps) AS z,
+       (lon + 88.23033::DOUBLE) * 111320 * cos(radians(40.109028)) AS x,
+       (lat - 40.109028::DOUBLE) * 111320 AS y
+FROM readings
+WHERE gamma_cps > 0 AND gamma_cps < 91 AND lat > 40.10902 AND lat < 40.116430
+  AND lon > -88.23033 AND lon < -88.223750 AND time_s > 1457676000 AND time_s < 1457762400
+GROUP BY lat, lon
+"""
+
+_SITE_PAIRS = f"""
+WITH s AS ({KRIGING_SITES_SQL}),
+p AS (SELECT a.lat AS lat_a, a.lon AS lon_a, b.lat AS lat_b, b.lon AS lon_b,
+             sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance_m,
+             (a.z - b.z) * (a.z - b.z) AS dz2
+      FROM s a, s b WHERE (a.lat < b.lat OR (a.lat = b.lat AND a.lon < b.lon)))
+"""
+
+PAIRS_WITHIN_SQL = _SITE_PAIRS + "SELECT * FROM p WHERE distance_m < 30"
+
+EMPIRICAL_VARIOGRAM_SQL = _SITE_PAIRS + """
+SELECT CAST(floor(distance_m / 1.0) AS INTEGER) AS bin, count(*) AS pairs, avg(distance_m) AS mean_distance,
+       sum(dz2) / (2.0 * count(*)) AS gamma
+FROM p WHERE distance_m < 30 GROUP BY 1
+"""
+
+VARIOGRAM_BY_DAY_SQL = """
+WITH s AS (
+  SELECT CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) AS day, lat, lon, avg(gamma_cps) AS z,
+         (lon + 88.23033::DOUBLE) * 111320 * cos(radians(40.109028)) AS x, (lat - 40.109028::DOUBLE) * 111320 AS y
+  FROM readings
+  WHERE gamma_cps > 0 AND gamma_cps < 91 AND lat > 40.10902 AND lat < 40.116430
+    AND lon > -88.23033 AND lon < -88.223750 AND time_s >= 946684800 AND time_s < 4102444800
+  GROUP BY 1, lat, lon),
+p AS (SELECT a.day, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d, (a.z - b.z) * (a.z - b.z) AS dz2
+      FROM s a JOIN s b ON a.day = b.day AND (a.lat < b.lat OR (a.lat = b.lat AND a.lon < b.lon)))
+SELECT day, CAST(floor(d) AS INTEGER) AS bin, count(*) AS pairs, avg(d) AS mean_distance,
+       sum(dz2) / (2.0 * count(*)) AS gamma
+FROM p WHERE d < 30 GROUP BY 1, 2
+"""
+
+NEAREST_SITES_SQL = f"""
+WITH s AS ({KRIGING_SITES_SQL}),
+t AS (SELECT point_id, (lon + 88.23033::DOUBLE) * 111320 * cos(radians(40.109028)) AS x,
+             (lat - 40.109028::DOUBLE) * 111320 AS y
+      FROM survey_points WHERE lat IS NOT NULL AND lon IS NOT NULL),
+c AS (SELECT t.point_id, s.lat AS site_lat, s.lon AS site_lon,
+             sqrt((s.x - t.x) * (s.x - t.x) + (s.y - t.y) * (s.y - t.y)) AS distance_m
+      FROM t, s),
+r AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY distance_m, site_lat, site_lon) AS rank
+      FROM c WHERE distance_m <= 5000)
+SELECT point_id, CAST(rank AS INTEGER) AS rank, site_lat, site_lon, distance_m FROM r WHERE rank <= 24
+"""

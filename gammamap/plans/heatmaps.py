@@ -112,3 +112,71 @@ def tile_assignment(spark: SparkSession, root: str) -> DataFrame:
     return tiled.groupBy("tile_row", "tile_col").agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("lat", "lon").alias("sites"),
         F.avg("gamma_cps").alias("avg_gamma"))
+
+
+# Reference SQL (DuckDB dialect); the tests compare.
+_ROUNDED = """(SELECT detector_id, gamma_cps, time_s,
+         round(CAST(lat AS DECIMAL(12, 6)), 5)::DOUBLE AS lat, round(CAST(lon AS DECIMAL(12, 6)), 5)::DOUBLE AS lon
+  FROM readings WHERE gamma_cps > 0 AND gamma_cps < 91)"""
+_IN_WIDE = "lat > 40.109028 AND lat < 40.116430 AND lon > -88.230338 AND lon < -88.222401"
+_CLEAN_WIDE = f"(SELECT * FROM readings WHERE gamma_cps > 0 AND {_IN_WIDE})"
+_BUSIEST = f"""(SELECT detector_id FROM {_CLEAN_WIDE} c GROUP BY detector_id
+               ORDER BY count(*) DESC, detector_id LIMIT 1)"""
+
+CAMPUS_HEAT_MAP_SQL = f"""
+SELECT CAST(trunc((lat - 40.109028::DOUBLE) / 5e-4) AS INTEGER) AS lat_key,
+       CAST(trunc((lon + 88.230338::DOUBLE) / 5e-4) AS INTEGER) AS lon_key,
+       count(*) AS readings, avg(gamma_cps) AS avg_gamma, count(DISTINCT detector_id) AS detectors
+FROM {_ROUNDED} r WHERE {_IN_WIDE} GROUP BY 1, 2
+"""
+
+HEAT_MAP_BY_DAY_SQL = f"""
+SELECT CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(trunc((lat - 40.109028::DOUBLE) / 5e-4) AS INTEGER) AS lat_key,
+       CAST(trunc((lon + 88.230338::DOUBLE) / 5e-4) AS INTEGER) AS lon_key,
+       count(*) AS readings, avg(gamma_cps) AS avg_gamma
+FROM {_ROUNDED} r WHERE {_IN_WIDE} AND time_s >= 946684800 AND time_s < 4102444800 GROUP BY 1, 2, 3
+"""
+
+DETECTOR_HEAT_MAP_SQL = f"""
+WITH b AS (SELECT detector_id, gamma_cps, round(CAST(lat AS DECIMAL(12, 6)), 5)::DOUBLE AS lat,
+                  round(CAST(lon AS DECIMAL(12, 6)), 5)::DOUBLE AS lon
+           FROM {_CLEAN_WIDE} c WHERE detector_id = {_BUSIEST})
+SELECT CAST(trunc((lat - 40.111471::DOUBLE) / 5e-4) AS INTEGER) AS lat_key,
+       CAST(trunc((lon + 88.227652::DOUBLE) / 5e-4) AS INTEGER) AS lon_key,
+       any_value(detector_id) AS detector_id, count(*) AS readings, avg(gamma_cps) AS avg_gamma
+FROM b WHERE lat > 40.111471 AND lat < 40.112206 AND lon > -88.227652 AND lon < -88.226517 AND gamma_cps < 91
+GROUP BY 1, 2
+"""
+
+DETECTOR_POSITION_MEANS_SQL = f"""
+SELECT lat, lon, (lat - 40.111471::DOUBLE) / 5e-4 AS lat_offset, (lon + 88.227652::DOUBLE) / 5e-4 AS lon_offset,
+       count(*) AS readings, avg(gamma_cps) AS avg_gamma
+FROM {_CLEAN_WIDE} c
+WHERE detector_id = {_BUSIEST} AND lat > 40.111471 AND lat < 40.112206
+  AND lon > -88.227652 AND lon < -88.226517 AND gamma_cps < 91
+GROUP BY lat, lon
+"""
+
+DETECTOR_TRACK_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM {_CLEAN_WIDE} c WHERE detector_id = {_BUSIEST}),
+o AS (SELECT row_number() OVER w AS seq, time_s, lat, lon, gamma_cps,
+             time_s - lag(time_s) OVER w AS dt_s,
+             sqrt(pow(lon * 111320 * cos(radians(40.109028)) - lag(lon) OVER w * 111320 * cos(radians(40.109028)), 2)
+                  + pow(lat * 111320 - lag(lat) OVER w * 111320, 2)) AS step_m
+      FROM t WINDOW w AS (ORDER BY time_s, lat, lon, gamma_cps, neutron_cps, upload_ts, batch_id))
+SELECT * FROM o
+"""
+
+TILE_ASSIGNMENT_SQL = """
+WITH r AS (
+  SELECT lat, lon, gamma_cps,
+    CASE WHEN lat >= 40.109028 AND lat < 40.111495 THEN 0 WHEN lat >= 40.111495 AND lat < 40.113962 THEN 1
+         WHEN lat >= 40.113962 AND lat < 40.116430 THEN 2 END AS tile_row,
+    CASE WHEN lon >= -88.230330 AND lon < -88.228137 THEN 0 WHEN lon >= -88.228137 AND lon < -88.225944 THEN 1
+         WHEN lon >= -88.225944 AND lon < -88.223751 THEN 2 END AS tile_col
+  FROM readings WHERE gamma_cps > 0 AND gamma_cps < 91 AND time_s > 1457676000 AND time_s < 1457762400)
+SELECT tile_row, tile_col, count(*) AS readings, count(DISTINCT struct_pack(a := lat, b := lon)) AS sites,
+       avg(gamma_cps) AS avg_gamma
+FROM r WHERE tile_row IS NOT NULL AND tile_col IS NOT NULL GROUP BY 1, 2
+"""

@@ -196,3 +196,108 @@ def reading_quality_report(spark: SparkSession, root: str, late_after_s: int = 8
         rows_where(~good).alias("bad_time"),
         F.sum(n - 1).cast("bigint").alias("repeats"),
         rows_where(good & (lag > late_after_s)).alias("late"))
+
+
+# Reference SQL (DuckDB dialect) for the exact profiles; the tests compare.
+_CLEAN_WIDE = """(SELECT * FROM readings WHERE gamma_cps > 0 AND lat > 40.109028 AND lat < 40.116430
+                AND lon > -88.230338 AND lon < -88.222401)"""
+_GOOD = "time_s >= 946684800 AND time_s < 4102444800"
+_UTC_DAY = "CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE)"
+_LOCAL_TS = "(to_timestamp(time_s) AT TIME ZONE 'America/Chicago')"
+
+COUNT_BY_DETECTOR_SQL = f"SELECT detector_id, count(*) AS readings FROM {_CLEAN_WIDE} c GROUP BY detector_id"
+
+TOP_DETECTORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, detector_id) AS INTEGER) AS rank,
+       detector_id, count(*) AS readings
+FROM {_CLEAN_WIDE} c GROUP BY detector_id ORDER BY rank LIMIT 10
+"""
+
+COUNT_BY_LOCAL_DAY_SQL = f"""
+SELECT CAST({_LOCAL_TS} AS DATE) AS day, strftime({_LOCAL_TS}, '%d-%m-%Y ') AS day_label,
+       count(*) AS readings
+FROM readings
+WHERE gamma_cps > 0 AND lat > 40.109028 AND lat < 40.116430 AND lon > -88.230338 AND lon < -88.223750
+  AND {_GOOD}
+GROUP BY 1, 2
+"""
+
+DETECTOR_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT detector_id, '{m}' AS measure, count({m}) AS n, avg({m}::DOUBLE) AS mean,
+               stddev_samp({m}::DOUBLE) AS stddev, min({m})::DOUBLE AS min, max({m})::DOUBLE AS max
+        FROM {_CLEAN_WIDE} c GROUP BY detector_id"""
+    for m in ("lat", "lon", "gamma_cps", "time_s"))
+
+IQR_FENCE_SQL = f"""
+WITH q AS (
+  SELECT detector_id, count(*) AS readings,
+         quantile_cont(gamma_cps, 0.25) AS q1, quantile_cont(gamma_cps, 0.75) AS q3
+  FROM {_CLEAN_WIDE} c GROUP BY detector_id)
+SELECT q.detector_id, readings, q1, q3, q3 - q1 AS iqr, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       q1 - 1.5 * (q3 - q1) AS lower_fence,
+       (SELECT count(*) FROM {_CLEAN_WIDE} c WHERE c.detector_id = q.detector_id
+          AND c.gamma_cps > q3 + 1.5 * (q3 - q1)) AS above,
+       (SELECT count(*) FROM {_CLEAN_WIDE} c WHERE c.detector_id = q.detector_id
+          AND c.gamma_cps < q1 - 1.5 * (q3 - q1)) AS below
+FROM q
+"""
+
+HOURLY_ACTIVITY_SQL = f"""
+SELECT CAST(hour({_LOCAL_TS}) AS INTEGER) AS hour, count(*) AS readings,
+       count(DISTINCT detector_id) AS detectors, avg(gamma_cps) AS mean_gamma
+FROM {_CLEAN_WIDE} c WHERE {_GOOD} GROUP BY 1
+"""
+
+DETECTOR_COVERAGE_SQL = f"""
+SELECT detector_id, count(*) AS readings,
+       count(DISTINCT struct_pack(a := floor((lat - 40.109028::DOUBLE) / 5e-4),
+                                  b := floor((lon + 88.230338::DOUBLE) / 5e-4))) AS cells,
+       count(DISTINCT struct_pack(a := lat, b := lon)) AS positions,
+       count(DISTINCT {_UTC_DAY}) AS days, min({_UTC_DAY}) AS first_day, max({_UTC_DAY}) AS last_day
+FROM {_CLEAN_WIDE} c WHERE {_GOOD} GROUP BY detector_id
+"""
+
+FORMAT_READINGS_SQL = f"""
+SELECT detector_id, lat, lon, gamma_cps, time_s,
+       CASE WHEN {_GOOD} THEN strftime(to_timestamp(time_s) AT TIME ZONE 'UTC', '%d-%m-%Y ') END AS day_utc,
+       CASE WHEN {_GOOD} THEN strftime(to_timestamp(time_s) AT TIME ZONE 'UTC', '%H:%M:%S') END AS time_utc,
+       CASE WHEN {_GOOD} THEN strftime({_LOCAL_TS}, '%d-%m-%Y ') END AS day_local,
+       CASE WHEN {_GOOD} THEN strftime({_LOCAL_TS}, '%H:%M:%S') END AS time_local,
+       round(CAST(lat AS DECIMAL(12, 6)), 5)::DOUBLE AS rounded_lat,
+       round(CAST(lon AS DECIMAL(12, 6)), 5)::DOUBLE AS rounded_lon
+FROM readings
+"""
+
+FILL_MISSING_READINGS_SQL = """
+SELECT detector_id, lat, lon, coalesce(gamma_cps, 0) AS gamma_cps, coalesce(neutron_cps, 0) AS neutron_cps,
+       time_s
+FROM readings
+"""
+
+SELECT_READINGS_SQL = """
+SELECT detector_id, lat, lon, gamma_cps, neutron_cps, time_s FROM readings
+WHERE gamma_cps > 0 AND gamma_cps < 91 AND lat > 40.109028 AND lat < 40.116430
+  AND lon > -88.230338 AND lon < -88.223750 AND time_s > 1458432000 AND time_s < 1458518399
+"""
+
+SPACE_TIME_EXTRACT_SQL = """
+SELECT detector_id, lat, lon, gamma_cps, time_s FROM readings
+WHERE gamma_cps > 0 AND lat > 40.109630 AND lat < 40.112900 AND lon > -88.229000 AND lon < -88.223800
+  AND time_s > 1451606400 AND time_s < 1462060800
+"""
+
+READING_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT detector_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM readings) x
+           GROUP BY detector_id)
+SELECT r.detector_id, count(*) AS rows,
+       count(*) FILTER (WHERE gamma_cps IS NULL) AS null_gamma,
+       count(*) FILTER (WHERE gamma_cps <= 0) AS nonpositive_gamma,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0)) AS no_position,
+       count(*) FILTER (WHERE NOT (lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0))
+                        AND NOT (lat > 40.109028 AND lat < 40.116430
+                                 AND lon > -88.230338 AND lon < -88.222401)) AS off_campus,
+       count(*) FILTER (WHERE NOT ({_GOOD})) AS bad_time,
+       count(*) - any_value(d.distinct_rows) AS repeats,
+       count(*) FILTER (WHERE {_GOOD} AND epoch(upload_ts) - time_s > 86400) AS late
+FROM readings r JOIN d USING (detector_id) GROUP BY r.detector_id
+"""

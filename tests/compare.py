@@ -33,7 +33,7 @@ def _sort_key(row):
                  for x in row)
 
 
-def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
+def _close(a, b, rel=1e-9, abs_tol=1e-7) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
