@@ -48,3 +48,18 @@ def readings_incremental_load(spark: SparkSession, root: str, batches_per_run: i
     base = run_folder(spark, "readings-store")
     store.load_all(spark, readings(spark, root), f"{base}/store", f"{base}/ledger", batches_per_run)
     return store.read_store(spark, f"{base}/store").select(*READINGS_ORDER, "day")
+
+
+# Reference SQL (DuckDB dialect); the tests compare.
+READINGS_DEDUPE_SQL = """
+SELECT detector_id, lat, lon, gamma_cps, neutron_cps, time_s,
+       arg_min(upload_ts, (upload_ts, batch_id)) AS upload_ts, arg_min(batch_id, (upload_ts, batch_id)) AS batch_id,
+       spectrum
+FROM readings GROUP BY detector_id, lat, lon, gamma_cps, neutron_cps, time_s, spectrum
+"""
+
+READINGS_STORE_SQL = """
+SELECT *, CASE WHEN time_s >= 946684800 AND time_s < 4102444800
+               THEN CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) END AS day
+FROM (SELECT DISTINCT * FROM readings) r
+"""

@@ -72,3 +72,46 @@ def raster_tiles(spark: SparkSession, root: str) -> DataFrame:
 def write_density_tiles(spark: SparkSession, root: str, out_path: str) -> None:
     """Render the density map and save it as a table of tiles."""
     raster.write_raster_tiles(raster_tiles(spark, root), out_path)
+
+
+# Reference SQL (DuckDB dialect); the tests compare.
+RASTERIZE_POINTS_SQL = """
+SELECT CAST(least(floor((lon + 88.230338::DOUBLE) / (-88.222401::DOUBLE + 88.230338::DOUBLE) * 1000), 999) AS INTEGER) AS px,
+       CAST(least(floor((40.116430::DOUBLE - lat) / (40.116430::DOUBLE - 40.109028::DOUBLE) * 600), 599) AS INTEGER) AS py,
+       count(*) AS points
+FROM readings
+WHERE gamma_cps > 0 AND lon >= -88.230338 AND lon <= -88.222401 AND lat >= 40.109028 AND lat <= 40.116430
+GROUP BY 1, 2
+"""
+
+MEAN_COUNT_RASTER_SQL = """
+SELECT CAST(least(floor((lon + 88.230338::DOUBLE) / (-88.222401::DOUBLE + 88.230338::DOUBLE) * 1000), 999) AS INTEGER) AS px,
+       CAST(least(floor((40.116430::DOUBLE - lat) / (40.116430::DOUBLE - 40.109028::DOUBLE) * 600), 599) AS INTEGER) AS py,
+       count(*) AS readings, avg(gamma_cps) AS mean_gamma
+FROM readings
+WHERE gamma_cps > 0 AND gamma_cps < 91 AND lon >= -88.230338 AND lon <= -88.222401
+  AND lat >= 40.109028 AND lat <= 40.116430
+GROUP BY 1, 2
+"""
+
+FOOTPRINT_RECTANGLES_SQL = """
+SELECT footprint_id, kind, least(min_x, max_x) AS min_x, least(min_y, max_y) AS min_y,
+       greatest(min_x, max_x) AS max_x, greatest(min_y, max_y) AS max_y,
+       greatest(min_x, max_x) - least(min_x, max_x) AS width, greatest(min_y, max_y) - least(min_y, max_y) AS height
+FROM (SELECT DISTINCT * FROM footprints) f
+WHERE min_x IS NOT NULL AND max_x IS NOT NULL AND min_y IS NOT NULL AND max_y IS NOT NULL
+"""
+
+RASTERIZE_FOOTPRINTS_SQL = f"""
+WITH r AS ({FOOTPRINT_RECTANGLES_SQL}),
+e AS (SELECT -126.790180::DOUBLE AS x0, -64.630926::DOUBLE AS x1, 24.863836::DOUBLE AS y0, 50.0::DOUBLE AS y1),
+c AS (
+  SELECT least(greatest(floor((greatest(min_x, x0) - x0) / (x1 - x0) * 800), 0), 799)::BIGINT AS c0,
+         least(greatest(floor((least(max_x, x1) - x0) / (x1 - x0) * 800), 0), 799)::BIGINT AS c1,
+         least(greatest(floor((y1 - least(max_y, y1)) / (y1 - y0) * 500), 0), 499)::BIGINT AS r0,
+         least(greatest(floor((y1 - greatest(min_y, y0)) / (y1 - y0) * 500), 0), 499)::BIGINT AS r1
+  FROM r, e WHERE max_x >= x0 AND min_x <= x1 AND max_y >= y0 AND min_y <= y1)
+SELECT CAST(px AS INTEGER) AS px, CAST(py AS INTEGER) AS py, count(*) AS rectangles
+FROM c, range(c0, c1 + 1) AS t1(px), range(r0, r1 + 1) AS t2(py)
+GROUP BY 1, 2
+"""

@@ -33,3 +33,25 @@ def detector_registry_history(spark: SparkSession, root: str) -> DataFrame:
 def write_registry_history(spark: SparkSession, root: str, path: str) -> str:
     """Write the history as a new version of a versioned table, ready for later merges."""
     return write_next(detector_registry_history(spark, root), path)
+
+
+# Reference SQL (DuckDB dialect); the tests compare.
+_EVENTS = "(SELECT DISTINCT ON (event_id) * FROM detector_events)"
+
+DETECTOR_REGISTRY_CURRENT_SQL = f"""
+SELECT detector_id,
+       arg_max_null(model, (event_ts, event_id)) AS model, arg_max_null(firmware, (event_ts, event_id)) AS firmware,
+       arg_max_null(phone_model, (event_ts, event_id)) AS phone_model, arg_max_null(owner, (event_ts, event_id)) AS owner,
+       arg_max_null(gain, (event_ts, event_id)) AS gain,
+       min(event_ts) FILTER (WHERE lower(trim(action)) = 'register') AS first_registered,
+       max(event_ts) AS last_event_ts,
+       arg_max(lower(trim(action)), (event_ts, event_id)) = 'retire' AS retired,
+       count(DISTINCT event_id) AS events
+FROM {_EVENTS} e GROUP BY detector_id
+"""
+
+DETECTOR_REGISTRY_HISTORY_SQL = f"""
+SELECT event_id, detector_id, lower(trim(action)) AS action, model, firmware, phone_model, owner, gain,
+       event_ts AS valid_from, lead(event_ts) OVER w AS valid_to, lead(event_id) OVER w IS NULL AS is_current
+FROM {_EVENTS} e WINDOW w AS (PARTITION BY detector_id ORDER BY event_ts, event_id)
+"""
