@@ -6,11 +6,11 @@ runs an ordinary hash or sort-merge join on the cell key, followed by the
 exact distance test.  Hot cells are split by adaptive skew-join handling.
 
 ``nearest_neighbors`` is exact: a pyramid of site counts per cell at doubling
-cell sizes picks, per target, the finest level whose own cell already holds
-``k`` sites.  Those ``k`` sites lie within the cell diagonal, so the 5 x 5
-block of cells around the target at that level contains every site that can
-be among the ``k`` nearest.  When no level qualifies up to the search radius,
-the block at the coarsest level covers the whole radius.
+cell sizes picks, per target, the finest level whose 3 x 3 block of cells
+already holds ``k`` sites, which bounds the distance of the ``k``-th nearest
+site; the 7 x 7 block at that level then contains every site that can be
+among the ``k`` nearest.  When no level qualifies, the block at the coarsest
+level covers the whole search radius.
 """
 
 from __future__ import annotations
@@ -89,8 +89,13 @@ def nearest_neighbors(targets: DataFrame, sites: DataFrame, k: int, radius: floa
     (site columns, ascending).  Output: ``by``, ``target_key``, ``rank`` from
     1, the site columns prefixed ``site_``, ``site_x``, ``site_y`` and
     ``distance``.  Targets without a site in range do not appear.
+
+    Per target the finest level is chosen whose 3 x 3 block of cells around
+    the target's cell holds at least ``k`` sites; those lie within
+    ``2*sqrt(2)`` cell sides, so the 7 x 7 block at that level holds every
+    possible neighbour.  The coarsest level's 7 x 7 block covers the radius.
     """
-    sizes = _levels(base_cell, radius)
+    sizes = _levels(base_cell, radius / 3.0)
     level_sizes = F.array(*[F.lit(s) for s in sizes])
     lv = F.posexplode(level_sizes).alias("_level", "_size")
 
@@ -102,18 +107,19 @@ def nearest_neighbors(targets: DataFrame, sites: DataFrame, k: int, radius: floa
 
     site_levels = at_levels(sites.select(*by, *site_cols, x, y))
     pyramid = site_levels.groupBy(*by, "_level", "_cx", "_cy").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = _spread(pyramid, 1).groupBy(*by, "_level", "_cx", "_cy").agg(F.sum("_n").alias("_n"))
 
     tgt = targets.select(*by, *target_key, F.col(x).alias("_tx"), F.col(y).alias("_ty"))
     tgt_levels = at_levels(tgt.withColumns({x: F.col("_tx"), y: F.col("_ty")})).drop(x, y)
     last = len(sizes) - 1
-    chosen = (tgt_levels.join(pyramid, [*by, "_level", "_cx", "_cy"], "left")
+    chosen = (tgt_levels.join(blocks, [*by, "_level", "_cx", "_cy"], "left")
               .groupBy(*by, *target_key, "_tx", "_ty")
               .agg(F.coalesce(F.min(F.when(F.col("_n") >= k, F.col("_level"))), F.lit(last))
                    .alias("_level")))
     chosen = chosen.withColumn("_size", level_sizes[F.col("_level")])
     block = _spread(chosen.withColumns({
         "_cx": F.floor(F.col("_tx") / F.col("_size")).cast("long"),
-        "_cy": F.floor(F.col("_ty") / F.col("_size")).cast("long")}), 2)
+        "_cy": F.floor(F.col("_ty") / F.col("_size")).cast("long")}), 3)
 
     site_side = site_levels.select(*by, "_level", "_cx", "_cy",
                                    *[F.col(c).alias(f"site_{c}") for c in site_cols],
