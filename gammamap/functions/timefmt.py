@@ -9,14 +9,16 @@ give nulls instead of errors.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gammamap.presets import GOOD_TIME_HI, GOOD_TIME_LO
 
-_EPOCH_NTZ = dt.datetime(1970, 1, 1)
+
+
+def _epoch_ntz() -> Column:
+    # A string cast to TIMESTAMP_NTZ is read as wall-clock time, with no zone.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -32,7 +34,7 @@ def good_time(time_s="time_s") -> Column:
 def epoch_to_local(time_s="time_s", tz: str = "UTC") -> Column:
     """Wall-clock time of ``time_s`` in zone ``tz`` as ``TIMESTAMP_NTZ``; null when implausible."""
     t = _col(time_s)
-    utc = F.timestamp_add("SECOND", t, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    utc = F.timestamp_add("SECOND", t, _epoch_ntz())
     local = utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
     return F.when(good_time(t), local)
 
@@ -71,4 +73,4 @@ def day_bounds(day, tz: str = "UTC") -> tuple[Column, Column]:
 
 def _ntz_to_epoch(ntz: Column, tz: str) -> Column:
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), ntz)
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), utc)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), utc)
