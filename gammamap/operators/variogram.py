@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammamap.operators.neighbors import pairs_within
@@ -102,13 +102,10 @@ def fit_variogram(bins: DataFrame, ranges: Sequence[float], by: Sequence[str] =
     best_per_range = sums.select(
         *by, "range_m", "bins",
         F.array_min(F.filter(cands, lambda s: s.isNotNull())).alias("best"))
-    w = Window.partitionBy(*by).orderBy(F.col("best.sse"), F.col("range_m"))
-    # A relative tolerance makes ranges whose errors differ only by rounding tie.
-    scored = best_per_range.withColumn("_min", F.min("best.sse").over(Window.partitionBy(*by)))
-    tol = F.lit(1e-9) * F.greatest(F.abs(F.col("_min")), F.lit(1e-12))
-    within = scored.filter(F.col("best.sse") <= F.col("_min") + tol)
-    w = Window.partitionBy(*by).orderBy(F.col("range_m"))
-    top = within.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") == 1)
-    return top.select(*by, F.col("best.c0").alias("nugget"), F.col("best.c1").alias("partial_sill"),
-                      "range_m", F.greatest(F.col("best.sse"), F.lit(0.0)).alias("sse"),
-                      F.col("bins").cast("bigint").alias("bins"))
+    # Lowest error first, then the smaller range; one aggregation per group.
+    top = best_per_range.groupBy(*by).agg(
+        F.min_by(F.struct("best", "range_m", "bins"), F.struct(F.col("best.sse"), F.col("range_m"))).alias("_t"))
+    return top.select(*by, F.col("_t.best.c0").alias("nugget"), F.col("_t.best.c1").alias("partial_sill"),
+                      F.col("_t.range_m").alias("range_m"),
+                      F.greatest(F.col("_t.best.sse"), F.lit(0.0)).alias("sse"),
+                      F.col("_t.bins").cast("bigint").alias("bins"))

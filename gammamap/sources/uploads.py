@@ -70,8 +70,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .when(~n.isin(BASE_FIELDS, FULL_FIELDS), F.lit("field_count"))
               .when(~numbers_ok, F.lit("bad_number"))
               .when(~in_range, F.lit("out_of_range")))
-    return staged.withColumns({"reason": reason, "spectrum": F.col("_ch")}).withColumn(
+    staged = staged.withColumns({"reason": reason, "spectrum": F.col("_ch")}).withColumn(
         "valid", F.col("reason").isNull()).drop("_text", "_f", "_ch")
+    # Evaluate the parse once per line: filters on ``valid`` or ``reason`` stay
+    # above this generator instead of being rewritten into copies of the
+    # whole parsing expression.
+    return staged.select(F.inline(F.array(F.struct(*[F.col(c) for c in staged.columns]))))
 
 
 READING_COLUMNS = ["detector_id", "lat", "lon", "gamma_cps", "neutron_cps", "time_s", "spectrum"]
