@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gammamap.functions.timefmt import utc_date
+from gammamap.session import materialize
 
 
 def with_day(df: DataFrame, time_col: str = "time_s") -> DataFrame:
@@ -73,13 +74,14 @@ def load_increment(spark: SparkSession, readings: DataFrame, store_path: str, le
         pending = pending.join(written, "batch_id", "left_anti")
     if max_batches is not None:
         pending = pending.orderBy("first_upload", "batch_id").limit(max_batches)
-    chosen = pending.select("batch_id").persist()
+    # The chosen batch ids are written down first: the store append below
+    # changes what ``pending`` would compute, so it must not be re-derived.
+    chosen = materialize(pending.select("batch_id"), "load-plan")
     n = chosen.count()
     if n:
         rows = readings.join(chosen, "batch_id", "left_semi")
         write_store(store_rows(rows).select(*readings.columns, "day"), store_path, "append")
         chosen.write.mode("append").parquet(ledger_path)
-    chosen.unpersist()
     return n
 
 
