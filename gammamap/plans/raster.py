@@ -115,3 +115,68 @@ SELECT CAST(px AS INTEGER) AS px, CAST(py AS INTEGER) AS py, count(*) AS rectang
 FROM c, range(c0, c1 + 1) AS t1(px), range(r0, r1 + 1) AS t2(py)
 GROUP BY 1, 2
 """
+
+
+def _cover_sql(x0: float, x1: float, y0: float, y1: float, w: int, h: int) -> str:
+    return f"""
+WITH r AS ({FOOTPRINT_RECTANGLES_SQL}),
+e AS (SELECT {x0}::DOUBLE AS x0, {x1}::DOUBLE AS x1, {y0}::DOUBLE AS y0, {y1}::DOUBLE AS y1),
+c AS (
+  SELECT least(greatest(floor((greatest(min_x, x0) - x0) / (x1 - x0) * {w}), 0), {w - 1})::BIGINT AS c0,
+         least(greatest(floor((least(max_x, x1) - x0) / (x1 - x0) * {w}), 0), {w - 1})::BIGINT AS c1,
+         least(greatest(floor((y1 - least(max_y, y1)) / (y1 - y0) * {h}), 0), {h - 1})::BIGINT AS r0,
+         least(greatest(floor((y1 - greatest(min_y, y0)) / (y1 - y0) * {h}), 0), {h - 1})::BIGINT AS r1
+  FROM r, e WHERE max_x >= x0 AND min_x <= x1 AND max_y >= y0 AND min_y <= y1)
+SELECT CAST(px AS INTEGER) AS px, CAST(py AS INTEGER) AS py, count(*) AS rectangles
+FROM c, range(c0, c1 + 1) AS t1(px), range(r0, r1 + 1) AS t2(py)
+GROUP BY 1, 2
+"""
+
+
+def _blur_sql(layer_sql: str, w: int, h: int) -> str:
+    return f"""
+WITH v AS ({layer_sql}),
+g AS (SELECT o, exp(-(o * o) / (2 * (5.0 / 3.0) * (5.0 / 3.0))) AS g FROM range(-5, 6) t(o)),
+k AS (SELECT o, g / sum(g) OVER () AS g FROM g)
+SELECT CAST(px + a.o AS INTEGER) AS px, CAST(py + b.o AS INTEGER) AS py, sum(a.g * b.g * rectangles) AS value
+FROM v, k a, k b
+WHERE px + a.o BETWEEN 0 AND {w - 1} AND py + b.o BETWEEN 0 AND {h - 1}
+GROUP BY 1, 2 HAVING sum(a.g * b.g * rectangles) > 1e-12
+"""
+
+
+def _colorize_sql(layer_sql: str) -> str:
+    return f"""
+WITH v AS ({layer_sql})
+SELECT px, py, 0 AS r, 255 AS g, 0 AS b, CAST(round(255.0 * value / (SELECT max(value) FROM v)) AS INTEGER) AS a
+FROM v WHERE round(255.0 * value / (SELECT max(value) FROM v)) > 0
+"""
+
+
+BLUR_LAYER_SQL = _blur_sql(RASTERIZE_FOOTPRINTS_SQL, 800, 500)
+
+COLORIZE_LAYER_SQL = _colorize_sql(BLUR_LAYER_SQL)
+
+DENSITY_MAP_SQL = f"""
+WITH back AS ({_colorize_sql(_blur_sql(_cover_sql(-88.230338, -88.222401, 40.109028, 40.116430, 1000, 600), 1000, 600))}),
+front AS (SELECT px, py, 255 AS r, 255 AS g, 255 AS b, 255 AS a FROM ({RASTERIZE_POINTS_SQL}) p),
+j AS (SELECT coalesce(f.px, b.px) AS px, coalesce(f.py, b.py) AS py,
+             coalesce(f.a, 0) / 255.0 AS af, coalesce(b.a, 0) / 255.0 AS ab,
+             coalesce(f.r, 0) AS rf, coalesce(f.g, 0) AS gf, coalesce(f.b, 0) AS bf,
+             coalesce(b.r, 0) AS rb, coalesce(b.g, 0) AS gb, coalesce(b.b, 0) AS bb
+      FROM back b FULL OUTER JOIN front f ON b.px = f.px AND b.py = f.py),
+o AS (SELECT *, af + ab * (1 - af) AS ao FROM j)
+SELECT px, py,
+       CAST(round((rf * af + rb * ab * (1 - af)) / ao) AS INTEGER) AS r,
+       CAST(round((gf * af + gb * ab * (1 - af)) / ao) AS INTEGER) AS g,
+       CAST(round((bf * af + bb * ab * (1 - af)) / ao) AS INTEGER) AS b,
+       CAST(round(255 * ao) AS INTEGER) AS a
+FROM o WHERE round(255 * ao) > 0
+"""
+
+RASTER_TILES_SQL = f"""
+SELECT CAST(floor(px / 256) AS INTEGER) AS tile_x, CAST(floor(py / 256) AS INTEGER) AS tile_y,
+       count(*) AS pixels, CAST(sum(a) AS BIGINT) AS alpha_sum,
+       list_sort(list(CAST((py % 256) * 256 + (px % 256) AS INTEGER))) AS pixel_index
+FROM ({DENSITY_MAP_SQL}) d GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gammamap.plans import ingest, raster, registry
+from gammamap.plans import ingest, interpolation, raster, registry
 from tests.compare import assert_same
 
 CASES = [
@@ -26,3 +26,26 @@ def test_matches_sql(spark, sf001_root, duck_sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_root, duck_odd, fn, sql):
     assert_same(fn(spark, odd_root), duck_odd, sql)
+
+
+
+
+MORE = [
+    (raster.blur_layer, raster.BLUR_LAYER_SQL),
+    (raster.colorize_layer, raster.COLORIZE_LAYER_SQL),
+    (raster.density_map, raster.DENSITY_MAP_SQL),
+    (raster.raster_tiles, raster.RASTER_TILES_SQL),
+    (interpolation.idw_map, interpolation.IDW_MAP_SQL),
+    (interpolation.idw_at_survey_points, interpolation.IDW_AT_SURVEY_POINTS_SQL),
+    (interpolation.local_background_alarms, interpolation.LOCAL_BACKGROUND_ALARMS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_layers_and_idw_match_sql(spark, sf001_root, duck_sf001, fn, sql):
+    assert_same(fn(spark, sf001_root), duck_sf001, sql)
+
+
+@pytest.mark.parametrize("fn,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_layers_and_idw_match_sql_on_odd_rows(spark, odd_root, duck_odd, fn, sql):
+    assert_same(fn(spark, odd_root), duck_odd, sql)
