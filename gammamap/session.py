@@ -23,12 +23,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "gammamap",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the operators assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "gammamap",
+                  shuffle_partitions: int | None = 8, conf: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the operators assume.
+
+    ``master=None`` keeps what ``spark-submit`` configured; on a cluster also
+    pass ``shuffle_partitions=None`` and let adaptive execution size the
+    shuffles from the configured default.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
