@@ -37,8 +37,16 @@ def sample_draw(df: DataFrame, seed: int, key: str | None = None) -> DataFrame:
     return occ.withColumn("_u", unit_hash(seed, *[F.col(c) for c in df.columns], F.col("_occ"))).drop("_occ")
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int = 1234, key: str | None = None) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, reproducibly."""
+def sample_rows(df: DataFrame, fraction: float, seed: int = 1234, key: str | None = None,
+                replace: bool = False) -> DataFrame:
+    """Keep each row independently with probability ``fraction``, reproducibly.
+
+    ``replace=True`` draws with replacement through ``DataFrame.sample``
+    (Poisson copies per row), which is reproducible only for the same
+    partitioning of the input.
+    """
+    if replace:
+        return df.sample(True, fraction, seed)
     return sample_draw(df, seed, key).filter(F.col("_u") < F.lit(fraction)).drop("_u")
 
 

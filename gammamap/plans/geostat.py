@@ -247,3 +247,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY distance_m, si
       FROM c WHERE distance_m <= 5000)
 SELECT point_id, CAST(rank AS INTEGER) AS rank, site_lat, site_lon, distance_m FROM r WHERE rank <= 24
 """
+
+
+def variogram_study(rows: DataFrame, region: Box, period: Period, fraction: float | None = None,
+                    seed: int = SAMPLE_SEED) -> DataFrame:
+    """Variogram bins with the fitted spherical model for one region and period.
+
+    ``rows`` are raw readings.  Without ``fraction`` the count cap applies;
+    with it, a seeded sample of the positive counts is taken instead.
+    """
+    from gammamap.operators.kriging import attach
+    if fraction is None:
+        chosen = clean_readings(rows, region, period=period, cap=COUNT_CAP)
+    else:
+        chosen = sample_rows(clean_readings(rows, region, period=period), fraction, seed)
+    sites = with_metres(sites_from_readings(chosen.select("lat", "lon", "gamma_cps")))
+    bins = variogram_bins(sites, MAX_DISTANCE_M, BINS)
+    model = fit_model(bins, candidate_ranges())
+    out = attach(bins, model, [], ["nugget", "partial_sill", "range_m"])
+    return out.withColumn("model_gamma", spherical("mean_distance", "nugget", "partial_sill", "range_m"))

@@ -110,3 +110,8 @@ def ingest_uploads(lines: DataFrame, readings_path: str, quarantine_path: str,
     parsed = parse_lines(lines)
     valid_readings(parsed).write.mode(mode).parquet(readings_path)
     quarantine(parsed).write.mode(mode).parquet(quarantine_path)
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Typed readings from raw upload files: valid lines only, channels in one array."""
+    return valid_readings(parse_lines(read_upload_files(spark, path)))

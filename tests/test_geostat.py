@@ -246,3 +246,22 @@ def test_detrend_equals_least_squares(spark, sf001_root):
 def test_detrend_too_few_sites_gives_nulls(spark):
     sites = _points(spark, [(i, 0.0, float(i), float(i * i), 1.0) for i in range(5)])
     assert all(r.trend is None for r in detrend(sites).collect())
+
+
+def test_kriging_without_a_model_fits_residuals(spark):
+    rng = np.random.default_rng(5)
+    xy = np.unique(np.round(rng.uniform(0, 60, size=(300, 2)), 2), axis=0)
+    z = 40 + 0.05 * xy[:, 0] + rng.normal(0, 2, size=len(xy))
+    sites = _points(spark, [(i, 0.0, x, y, zz) for i, ((x, y), zz) in enumerate(zip(xy, z))])
+    targets = spark.createDataFrame([(1, 30.0, 30.0)], ["tid", "x", "y"])
+    r = universal_kriging(targets, sites, None, ["tid"]).collect()[0]
+    assert r.status == "ok" and 30 < r.prediction < 50
+
+
+def test_variogram_study_matches_tile_variogram(spark, sf001_root):
+    from gammamap.presets import MARCH_20, SOUTHWEST_TILE
+    from gammamap.sources.tables import readings
+    study = geostat.variogram_study(readings(spark, sf001_root), SOUTHWEST_TILE, MARCH_20)
+    tile = geostat.tile_variogram(spark, sf001_root)
+    cols = tile.columns
+    assert sorted(map(tuple, study.select(*cols).collect())) == sorted(map(tuple, tile.collect()))
