@@ -46,32 +46,61 @@ def stddev_alarm_report(spark: SparkSession, root: str) -> DataFrame:
     return stddev_alarms(clean)
 
 
+def _histogram_stats(hist: DataFrame, by: list[str], k: float = 3.0) -> DataFrame:
+    """Rows, mean, population stddev and both triggers from a (group, count value) histogram.
+
+    The spread is the exact two-pass form: the mean first, then the weighted
+    sum of squared deviations.
+    """
+    f, g = F.col("freq"), F.col("gamma_cps")
+    means = hist.groupBy(*by).agg(F.sum(f).alias("readings"), (F.sum(f * g) / F.sum(f)).alias("mean_gamma"))
+    dev = (hist.join(means, by) if by else hist.select("*", means.select(
+        F.struct("readings", "mean_gamma").alias("_m")).scalar().alias("_m")).select(
+        "*", F.col("_m.readings").alias("readings"), F.col("_m.mean_gamma").alias("mean_gamma")).drop("_m"))
+    d = g - F.col("mean_gamma")
+    spread = dev.groupBy(*by, "readings", "mean_gamma").agg(
+        F.sqrt(F.sum(f * d * d) / F.col("readings")).alias("stddev_pop"))
+    return spread.withColumns({
+        "poisson_trigger": F.col("mean_gamma") + F.lit(k) * F.sqrt("mean_gamma"),
+        "stddev_trigger": F.col("mean_gamma") + F.lit(k) * F.col("stddev_pop")})
+
+
 def alarm_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Per detector: readings, Poisson and empirical alarms, and both campus triggers."""
-    clean = campus_clean(spark, root).select("detector_id", "gamma_cps")
-    pt = poisson_trigger(clean)
-    st = stddev_trigger(clean)
-    g = F.col("gamma_cps")
-    per = clean.groupBy("detector_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(g > pt).alias("poisson_alarms"),
-        F.count_if(g > st).alias("stddev_alarms"),
-    )
+    """Per detector: readings, Poisson and empirical alarms, and both campus triggers.
+
+    One scan builds a (detector, count value) histogram; the campus triggers
+    and every per-detector count come from that histogram.
+    """
+    hist = campus_clean(spark, root).groupBy("detector_id", "gamma_cps").agg(F.count(F.lit(1)).alias("freq"))
+    trig = _histogram_stats(hist.groupBy("gamma_cps").agg(F.sum("freq").alias("freq")), [])
+    packed = trig.select(F.struct("poisson_trigger", "stddev_trigger").alias("_t")).scalar()
+    pt, st = packed["poisson_trigger"], packed["stddev_trigger"]
+    g, f = F.col("gamma_cps"), F.col("freq")
+    per = hist.groupBy("detector_id").agg(
+        F.sum(f).alias("readings"),
+        F.sum(F.when(g > pt, f).otherwise(0)).cast("bigint").alias("poisson_alarms"),
+        F.sum(F.when(g > st, f).otherwise(0)).cast("bigint").alias("stddev_alarms"))
     return per.select("detector_id", "readings", "poisson_alarms", "stddev_alarms",
                       pt.alias("poisson_trigger"), st.alias("stddev_trigger"))
 
 
 def background_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Daily background on the wide campus box: mean, spread, triggers, alarm count."""
+    """Daily background on the wide campus box: mean, spread, triggers, alarm count.
+
+    Readings are reduced to a (day, count value) histogram in one scan; the
+    statistics and the alarm count per day are computed from it.
+    """
     clean = campus_clean(spark, root, good_times=True).select(
         utc_date("time_s").alias("day"), "gamma_cps")
-    stats = background_stats(clean, by=["day"])
-    alarms = (clean.join(stats.select("day", "poisson_trigger"), "day")
+    hist = clean.groupBy("day", "gamma_cps").agg(F.count(F.lit(1)).alias("freq"))
+    stats = _histogram_stats(hist, ["day"])
+    alarms = (hist.join(stats.select("day", "poisson_trigger"), "day")
               .groupBy("day")
-              .agg(F.count_if(F.col("gamma_cps") > F.col("poisson_trigger")).alias("poisson_alarms")))
+              .agg(F.sum(F.when(F.col("gamma_cps") > F.col("poisson_trigger"), F.col("freq")).otherwise(0))
+                   .cast("bigint").alias("poisson_alarms")))
     return stats.join(alarms, "day").select(
-        "day", "readings", "mean_gamma", "stddev_pop", "poisson_trigger", "stddev_trigger",
-        "poisson_alarms")
+        "day", F.col("readings").cast("bigint").alias("readings"), "mean_gamma", "stddev_pop",
+        "poisson_trigger", "stddev_trigger", "poisson_alarms")
 
 
 def alarms_by_detector_day(spark: SparkSession, root: str) -> DataFrame:
@@ -85,18 +114,23 @@ def alarms_by_detector_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alarm_density_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Poisson alarms per 0.0005-degree cell next to all clean readings there."""
-    clean = campus_clean(spark, root).select("lat", "lon", "gamma_cps")
-    trig = poisson_trigger(clean)
+    """Poisson alarms per 0.0005-degree cell next to all clean readings there.
+
+    One scan builds a (cell, count value) histogram; the campus trigger and the
+    per-cell counts both come from it.
+    """
     lat0, lon0 = CAMPUS_ORIGIN
-    keyed = clean.select(
+    keyed = campus_clean(spark, root).select(
         grid_key("lat", lat0, CELL_DEG, "floor").alias("lat_key"),
-        grid_key("lon", lon0, CELL_DEG, "floor").alias("lon_key"),
-        "gamma_cps", (F.col("gamma_cps") > trig).alias("is_alarm"))
-    return (keyed.groupBy("lat_key", "lon_key")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.count_if("is_alarm").alias("alarms"),
-                 F.max("gamma_cps").alias("max_gamma"))
+        grid_key("lon", lon0, CELL_DEG, "floor").alias("lon_key"), "gamma_cps")
+    hist = keyed.groupBy("lat_key", "lon_key", "gamma_cps").agg(F.count(F.lit(1)).alias("freq"))
+    trig = _histogram_stats(hist.groupBy("gamma_cps").agg(F.sum("freq").alias("freq")), []).select(
+        "poisson_trigger").scalar()
+    g, f = F.col("gamma_cps"), F.col("freq")
+    return (hist.groupBy("lat_key", "lon_key")
+            .agg(F.sum(f).alias("readings"),
+                 F.sum(F.when(g > trig, f).otherwise(0)).cast("bigint").alias("alarms"),
+                 F.max(g).alias("max_gamma"))
             .select("lat_key", "lon_key", "readings", "alarms",
                     (F.col("alarms") / F.col("readings")).alias("alarm_share"), "max_gamma"))
 
