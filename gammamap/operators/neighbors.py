@@ -46,29 +46,43 @@ def _lex_less(a: Sequence[str], b: Sequence[str]) -> Column:
     return cond
 
 
+# Own cell plus the four neighbours in the forward half-plane: every pair of
+# adjacent distinct cells is met from exactly one side.
+_FORWARD = ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))
+
+
 def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
                  by: Sequence[str] = (), x: str = "x", y: str = "y",
                  carry: Sequence[str] = ()) -> DataFrame:
     """Every unordered pair of points closer than ``max_distance``, each pair once.
 
     Output: ``by`` columns, ``<key>_a``, ``<key>_b`` (the smaller key first),
-    ``<carry>_a``, ``<carry>_b`` and ``distance``.
+    ``<carry>_a``, ``<carry>_b`` and ``distance``.  Cells have side
+    ``max_distance``; each point meets its own cell and four of its eight
+    neighbours, which halves the join compared with the full 3 x 3 block.
     """
     cols = list(key) + list(carry)
     base = points.select(*by, *cols, x, y).withColumns(
         {"_cx": _cell(x, max_distance), "_cy": _cell(y, max_distance)})
-    left = base.select(*by, *[F.col(c).alias(f"{c}_a") for c in cols],
-                       F.col(x).alias("_xa"), F.col(y).alias("_ya"), "_cx", "_cy")
-    right = _spread(base.select(*by, *[F.col(c).alias(f"{c}_b") for c in cols],
-                                F.col(x).alias("_xb"), F.col(y).alias("_yb"), "_cx", "_cy"), 1)
+    left = base.select(*by, *[F.col(c).alias(f"{c}_l") for c in cols],
+                       F.col(x).alias("_xl"), F.col(y).alias("_yl"), "_cx", "_cy")
+    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _FORWARD])
+    right = (base.select(*by, *[F.col(c).alias(f"{c}_r") for c in cols],
+                         F.col(x).alias("_xr"), F.col(y).alias("_yr"), "_cx", "_cy",
+                         F.explode(offs).alias("_o"))
+             .withColumns({"_cx": F.col("_cx") - F.col("_o.dx"), "_cy": F.col("_cy") - F.col("_o.dy"),
+                           "_same": (F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)})
+             .drop("_o"))
     joined = left.join(right, [*by, "_cx", "_cy"])
-    dx = F.col("_xa") - F.col("_xb")
-    dy = F.col("_ya") - F.col("_yb")
-    d = F.sqrt(dx * dx + dy * dy)
-    out = joined.withColumn("distance", d).filter(
-        _lex_less([f"{k}_a" for k in key], [f"{k}_b" for k in key])
-        & (F.col("distance") < F.lit(max_distance)))
-    return out.select(*by, *[f"{c}_a" for c in cols], *[f"{c}_b" for c in cols], "distance")
+    dx = F.col("_xl") - F.col("_xr")
+    dy = F.col("_yl") - F.col("_yr")
+    l_first = _lex_less([f"{k}_l" for k in key], [f"{k}_r" for k in key])
+    near = joined.withColumn("distance", F.sqrt(dx * dx + dy * dy)).filter(
+        (F.col("distance") < F.lit(max_distance)) & (~F.col("_same") | l_first))
+    near = near.withColumn("_lf", l_first)
+    out = [F.when(F.col("_lf"), F.col(f"{c}_l")).otherwise(F.col(f"{c}_r")).alias(f"{c}_a") for c in cols]
+    out += [F.when(F.col("_lf"), F.col(f"{c}_r")).otherwise(F.col(f"{c}_l")).alias(f"{c}_b") for c in cols]
+    return near.select(*by, *out, "distance")
 
 
 def _levels(base_cell: float, radius: float) -> list[float]:
