@@ -146,23 +146,29 @@ def tile_variogram(spark: SparkSession, root: str) -> DataFrame:
         spherical("mean_distance", "nugget", "partial_sill", "range_m").alias("model_gamma"))
 
 
-def sample_variogram(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
-    """Variogram and spherical fit of a seeded 1 % sample of the kriging day's readings.
+def sample_variogram(spark: SparkSession, root: str, fractions: tuple[float, ...] = (0.01,)) -> DataFrame:
+    """Variogram and spherical fit of seeded samples of the kriging day's readings.
 
-    Probes how large an input the fit takes: the bins carry the sample size
-    (rows and sites) next to the fitted model.
+    Probes how large an input the fit takes: every fraction is fitted in the
+    same job (the samples are nested, a smaller one inside each larger one),
+    and each bin row carries its sample's row and site counts next to the
+    fitted model.
     """
-    rows = sample_rows(day_rows(spark, root), fraction, SAMPLE_SEED)
-    rows = rows.select("lat", "lon", "gamma_cps")
-    sizes = rows.agg(F.count(F.lit(1)).alias("sample_rows"),
-                     F.count_distinct("lat", "lon").alias("sample_sites"))
-    sites = with_metres(sites_from_readings(rows))
-    bins = variogram_bins(sites, MAX_DISTANCE_M, BINS)
-    model = fit_model(bins, candidate_ranges())
     from gammamap.operators.kriging import attach
-    out = attach(bins, model, [], ["nugget", "partial_sill", "range_m"])
-    out = attach(out, sizes, [], ["sample_rows", "sample_sites"])
-    return out.select("bin", "pairs", "mean_distance", "gamma", "nugget", "partial_sill", "range_m",
+    from gammamap.operators.sampling import sample_draw
+    drawn = sample_draw(day_rows(spark, root).select("lat", "lon", "gamma_cps"), SAMPLE_SEED)
+    fr = F.array(*[F.lit(float(f)) for f in fractions])
+    rows = drawn.select("lat", "lon", "gamma_cps",
+                        F.explode(F.filter(fr, lambda f: F.col("_u") < f)).alias("fraction"))
+    by = ["fraction"]
+    sizes = rows.groupBy("fraction").agg(F.count(F.lit(1)).alias("sample_rows"),
+                                         F.count_distinct("lat", "lon").alias("sample_sites"))
+    sites = with_metres(sites_from_readings(rows, by=by))
+    bins = variogram_bins(sites, MAX_DISTANCE_M, BINS, by=by)
+    model = fit_model(bins, candidate_ranges(), by=by)
+    out = attach(attach(bins, model, by, ["nugget", "partial_sill", "range_m"]), sizes, by,
+                 ["sample_rows", "sample_sites"])
+    return out.select("fraction", "bin", "pairs", "mean_distance", "gamma", "nugget", "partial_sill", "range_m",
                       spherical("mean_distance", "nugget", "partial_sill", "range_m").alias("model_gamma"),
                       "sample_rows", "sample_sites")
 

@@ -265,3 +265,13 @@ def test_variogram_study_matches_tile_variogram(spark, sf001_root):
     tile = geostat.tile_variogram(spark, sf001_root)
     cols = tile.columns
     assert sorted(map(tuple, study.select(*cols).collect())) == sorted(map(tuple, tile.collect()))
+
+
+def test_sample_variogram_nests_samples(spark, sf001_root):
+    out = geostat.sample_variogram(spark, sf001_root, fractions=(0.2, 0.5, 1.0)).collect()
+    sizes = {r.fraction: r.sample_rows for r in out}
+    assert sizes[0.2] < sizes[0.5] < sizes[1.0]
+    full = {r.bin: r.gamma for r in geostat.empirical_variogram(spark, sf001_root).collect()}
+    got = {r.bin: r.gamma for r in out if r.fraction == 1.0}
+    assert got.keys() == full.keys()
+    assert all(math.isclose(got[b], full[b], rel_tol=1e-9) for b in full)
