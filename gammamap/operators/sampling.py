@@ -1,10 +1,13 @@
 """Reproducible Bernoulli sampling that does not depend on partitioning.
 
-Each row is kept when a 64-bit hash of the seed, its content and its
-occurrence number among identical rows falls below ``fraction``.  Identical
-rows therefore stay independent draws, and a rerun on another cluster size or
-after a lost executor keeps exactly the same rows.  With a key column the
-hash of the key alone decides and no shuffle is needed.
+Each row is kept when a 64-bit hash of the seed and the row's identity falls
+below ``fraction``.  For rows read from files the identity is the file name
+and the row's position in it (Spark's ``_metadata`` column), so every row,
+identical copies included, is an independent draw and no shuffle is needed.
+Other frames use the row's content plus its occurrence number among
+identical rows, which needs one grouping.  With a key column the hash of the
+key alone decides.  Either way a rerun on another cluster size or after a
+lost executor keeps exactly the same rows.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 _TWO_63 = float(2 ** 63)
 
@@ -29,10 +33,22 @@ def _with_occurrence(df: DataFrame) -> DataFrame:
     return copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_occ"))
 
 
+def _file_position(df: DataFrame) -> list[Column] | None:
+    try:
+        cols = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+        df.select(*cols).schema
+        return cols
+    except AnalysisException:
+        return None
+
+
 def sample_draw(df: DataFrame, seed: int, key: str | None = None) -> DataFrame:
     """Append ``_u``, a reproducible uniform draw per row (per key when given)."""
     if key is not None:
         return df.withColumn("_u", unit_hash(seed, F.col(key)))
+    position = _file_position(df)
+    if position is not None:
+        return df.withColumn("_u", unit_hash(seed, *position))
     occ = _with_occurrence(df)
     return occ.withColumn("_u", unit_hash(seed, *[F.col(c) for c in df.columns], F.col("_occ"))).drop("_occ")
 

@@ -232,3 +232,17 @@ def test_rectangle_coverage_matches_explicit_cells(spark):
 def test_box_is_frozen():
     with pytest.raises(Exception):
         Box(0, 1, 0, 1).lat_lo = 2
+
+
+def test_sampling_of_file_rows_uses_their_position(spark):
+    d = tempfile.mkdtemp(prefix="gammamap-sample-")
+    # Every row repeated three times, so only the position tells copies apart.
+    spark.range(3000).select((F.col("id") % 1000).alias("v")).coalesce(1).write.parquet(os.path.join(d, "t"))
+    t = spark.read.parquet(os.path.join(d, "t"))
+    a = sorted(r.v for r in sample_rows(t, 0.2, 1234).collect())
+    b = sorted(r.v for r in sample_rows(t.filter(F.col("v") >= 0), 0.2, 1234).collect())
+    assert a == b
+    assert abs(len(a) - 600) <= 4 * math.sqrt(0.16 * 3000)
+    assert len(set(a)) < len(a)
+    plan = sample_rows(t, 0.2, 1234)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
