@@ -1,8 +1,7 @@
 """Time expressions that never depend on the session time zone.
 
 Epoch seconds are turned into a wall-clock ``TIMESTAMP_NTZ`` in an explicit
-zone with ``convert_timezone``; labels, dates and hours are read from that
-value, so a job gives the same result whatever ``spark.sql.session.timeZone``
+zone; labels, dates and hours are read from that value, so a job gives the same result whatever ``spark.sql.session.timeZone``
 is set to.  Times outside the plausible window (clock resets, milliseconds)
 give nulls instead of errors.
 """
@@ -34,8 +33,14 @@ def good_time(time_s="time_s") -> Column:
 def epoch_to_local(time_s="time_s", tz: str = "UTC") -> Column:
     """Wall-clock time of ``time_s`` in zone ``tz`` as ``TIMESTAMP_NTZ``; null when implausible."""
     t = _col(time_s)
-    utc = F.timestamp_add("SECOND", t, _epoch_ntz())
-    local = utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    if tz == "UTC":
+        local = F.timestamp_add("SECOND", t, _epoch_ntz())
+    else:
+        # from_utc_timestamp shifts the instant by the zone's offset at that
+        # instant without consulting the session zone; the shifted microseconds
+        # are the wall clock, re-based onto a zone-free timestamp.
+        shifted = F.from_utc_timestamp(F.timestamp_seconds(t), tz)
+        local = F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _epoch_ntz())
     return F.when(good_time(t), local)
 
 
