@@ -15,7 +15,6 @@ level covers the whole search radius.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -167,9 +166,3 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius: float, point_key
         F.col("_d") < F.lit(radius))
     best = cand.groupBy(*point_key).agg(F.min_by(F.struct("_site", "_d"), F.struct("_d", "_site")).alias("_b"))
     return best.select(*point_key, F.col("_b._site").alias(site_key), F.col("_b._d").alias("distance"))
-
-
-def planar_scale(lat_ref: float) -> float:
-    """Metres per degree of longitude at ``lat_ref``."""
-    from gammamap.presets import METRES_PER_DEGREE
-    return METRES_PER_DEGREE * math.cos(math.radians(lat_ref))

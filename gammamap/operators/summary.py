@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammamap.functions.coords import grid_key, grid_offset
-from gammamap.functions.timefmt import utc_date
+from gammamap.functions.timefmt import local_date, utc_date
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "readings") -> DataFrame:
@@ -29,7 +29,6 @@ def count_by_detector(df: DataFrame) -> DataFrame:
 
 def count_by_day(df: DataFrame, tz: str = "UTC", time_col: str = "time_s") -> DataFrame:
     """Readings per calendar day of ``time_col`` in zone ``tz``."""
-    from gammamap.functions.timefmt import local_date
     return count_by(df.select(local_date(time_col, tz).alias("day")), ["day"])
 
 

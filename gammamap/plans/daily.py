@@ -9,7 +9,7 @@ from gammamap.functions.timefmt import day_label, utc_date
 from gammamap.operators import summary
 from gammamap.operators.filters import clean_readings
 from gammamap.operators.weather import station_conditions, weather_labels, with_weather
-from gammamap.presets import CAMPUS
+from gammamap.presets import CAMPUS, STATION_NORTH
 from gammamap.sources.tables import load_table, readings
 
 
@@ -41,7 +41,7 @@ def weather_background(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of clean campus counts over the days of each weather condition."""
     days = _campus_days(spark, root)
     labels = (weather_labels(load_table(spark, root, "weather_days"))
-              .filter(F.col("station") == "WX-NORTH").select("day", "condition"))
+              .filter(F.col("station") == STATION_NORTH).select("day", "condition"))
     joined = days.join(labels, "day", "left").withColumn(
         "condition", F.coalesce("condition", F.lit("unknown")))
     return joined.groupBy("condition").agg(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from gammamap.functions.coords import local_x, local_y
 from gammamap.functions.timefmt import utc_date
 from gammamap.operators.filters import clean_readings
-from gammamap.operators.kriging import detrend
+from gammamap.operators.kriging import attach, detrend
 from gammamap.operators.neighbors import nearest_neighbors, pairs_within
-from gammamap.operators.sampling import sample_rows
+from gammamap.operators.sampling import sample_draw, sample_rows
 from gammamap.operators.tiles import assign_tiles
 from gammamap.operators.variogram import (
     candidate_ranges,
@@ -128,7 +128,6 @@ def detrend_quadratic(spark: SparkSession, root: str) -> DataFrame:
 def _study(sites: DataFrame, by: list[str]) -> DataFrame:
     bins = variogram_bins(sites, MAX_DISTANCE_M, BINS, by=by)
     model = fit_model(bins, candidate_ranges(), by=by)
-    from gammamap.operators.kriging import attach
     joined = attach(bins, model, by, ["nugget", "partial_sill", "range_m"])
     return joined.withColumn("model_gamma", spherical("mean_distance", "nugget", "partial_sill", "range_m"))
 
@@ -139,7 +138,6 @@ def tile_variogram(spark: SparkSession, root: str) -> DataFrame:
     sites = with_metres(sites_from_readings(rows))
     bins = variogram_bins(sites, MAX_DISTANCE_M, BINS)
     model = fit_model(bins, candidate_ranges())
-    from gammamap.operators.kriging import attach
     joined = attach(bins, model, [], ["nugget", "partial_sill", "range_m"])
     return joined.filter(F.col("range_m").isNotNull()).select(
         "bin", "pairs", "mean_distance", "gamma", "nugget", "partial_sill", "range_m",
@@ -154,8 +152,6 @@ def sample_variogram(spark: SparkSession, root: str, fractions: tuple[float, ...
     and each bin row carries its sample's row and site counts next to the
     fitted model.
     """
-    from gammamap.operators.kriging import attach
-    from gammamap.operators.sampling import sample_draw
     drawn = sample_draw(day_rows(spark, root).select("lat", "lon", "gamma_cps"), SAMPLE_SEED)
     fr = F.array(*[F.lit(float(f)) for f in fractions])
     rows = drawn.select("lat", "lon", "gamma_cps",
@@ -262,7 +258,6 @@ def variogram_study(rows: DataFrame, region: Box, period: Period, fraction: floa
     ``rows`` are raw readings.  Without ``fraction`` the count cap applies;
     with it, a seeded sample of the positive counts is taken instead.
     """
-    from gammamap.operators.kriging import attach
     if fraction is None:
         chosen = clean_readings(rows, region, period=period, cap=COUNT_CAP)
     else:

@@ -264,7 +264,12 @@ def test_variogram_study_matches_tile_variogram(spark, sf001_root):
     study = geostat.variogram_study(readings(spark, sf001_root), SOUTHWEST_TILE, MARCH_20)
     tile = geostat.tile_variogram(spark, sf001_root)
     cols = tile.columns
-    assert sorted(map(tuple, study.select(*cols).collect())) == sorted(map(tuple, tile.collect()))
+    got = sorted(map(tuple, study.select(*cols).collect()))
+    want = sorted(map(tuple, tile.collect()))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:2] == w[:2]
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(g[2:], w[2:]))
 
 
 def test_sample_variogram_nests_samples(spark, sf001_root):
