@@ -102,9 +102,15 @@ def fit_variogram(bins: DataFrame, ranges: Sequence[float], by: Sequence[str] =
     best_per_range = sums.select(
         *by, "range_m", "bins",
         F.array_min(F.filter(cands, lambda s: s.isNotNull())).alias("best"))
-    # Lowest error first, then the smaller range; one aggregation per group.
-    top = best_per_range.groupBy(*by).agg(
-        F.min_by(F.struct("best", "range_m", "bins"), F.struct(F.col("best.sse"), F.col("range_m"))).alias("_t"))
+    # Ranges whose errors differ from the best only by rounding (summation order
+    # varies between runs) count as tied, and ties go to the smaller range.
+    mins = best_per_range.groupBy(*by).agg(F.min("best.sse").alias("_min"))
+    scored = best_per_range.join(mins, list(by)) if by else best_per_range.select(
+        "*", mins.select("_min").scalar().alias("_min"))
+    tol = F.lit(1e-9) * F.greatest(F.abs(F.col("_min")), F.lit(1e-12))
+    within = scored.filter(F.col("best.sse") <= F.col("_min") + tol)
+    top = within.groupBy(*by).agg(
+        F.min_by(F.struct("best", "range_m", "bins"), F.col("range_m")).alias("_t"))
     return top.select(*by, F.col("_t.best.c0").alias("nugget"), F.col("_t.best.c1").alias("partial_sill"),
                       F.col("_t.range_m").alias("range_m"),
                       F.greatest(F.col("_t.best.sse"), F.lit(0.0)).alias("sse"),
