@@ -49,6 +49,7 @@ def analyses() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the analysis and save it."""
     known = analyses()
     p = argparse.ArgumentParser(prog="gammamap", description=__doc__.splitlines()[0])
     p.add_argument("analysis", choices=sorted(known))
