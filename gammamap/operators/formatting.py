@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gammamap.functions.coords import round_coordinate
 from gammamap.functions.timefmt import day_label, time_label

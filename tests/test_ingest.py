@@ -1,7 +1,6 @@
 """Upload parsing against a plain-Python parser, sinks, the store loader and registry merges."""
 
 import math
-import os
 import re
 import tempfile
 
