@@ -58,11 +58,12 @@ def test_nearest_neighbors_by_group_keeps_groups_apart(spark):
     assert sorted((r.g, r.site_lat) for r in got) == [("a", 0.0), ("b", 1.0)]
 
 
-def test_pairs_within_equals_brute_force(spark):
+@pytest.mark.parametrize("max_cell_rows", [20000, 3])
+def test_pairs_within_equals_brute_force(spark, max_cell_rows):
     rng = np.random.default_rng(3)
     sites = _random_sites(rng, 300)
     sdf = _points(spark, sites)
-    got = pairs_within(sdf, 25.0, ["lat", "lon"]).collect()
+    got = pairs_within(sdf, 25.0, ["lat", "lon"], max_cell_rows=max_cell_rows).collect()
     got = sorted((r.lat_a, r.lon_a, r.lat_b, r.lon_b) for r in got)
     want = []
     for i, a in enumerate(sites):
