@@ -52,7 +52,7 @@ _FORWARD = ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))
 
 def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
                  by: Sequence[str] = (), x: str = "x", y: str = "y",
-                 carry: Sequence[str] = (), max_cell_rows: int = 20000) -> DataFrame:
+                 carry: Sequence[str] = (), max_cell_rows: int | None = None) -> DataFrame:
     """Every unordered pair of points closer than ``max_distance``, each pair once.
 
     Output: ``by`` columns, ``<key>_a``, ``<key>_b`` (the smaller key first),
@@ -60,22 +60,28 @@ def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
     ``max_distance``; each point meets its own cell and four of its eight
     neighbours, which halves the join compared with the full 3 x 3 block.
 
-    A cell holding more than ``max_cell_rows`` points is split: its own points
-    are spread over ``ceil(n / max_cell_rows)`` salts and the points meeting it
-    are copied to every salt, so no single task pairs up a whole hot cell.
+    Hot cells are left to adaptive execution, which splits an oversized join
+    partition across tasks.  With ``max_cell_rows`` set, a cell holding more
+    points is also salted explicitly: its own points are spread over
+    ``ceil(n / max_cell_rows)`` salts and the points meeting it are copied to
+    every salt, so no single task pairs up a whole hot cell.  That costs one
+    more aggregation over the points, so it is worth it for known-dense data.
     """
     cols = list(key) + list(carry)
     base = points.select(*by, *cols, x, y).withColumns(
         {"_cx": _cell(x, max_distance), "_cy": _cell(y, max_distance)})
     cells = [*by, "_cx", "_cy"]
-    salts = (base.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > max_cell_rows)
-             .select(*cells, F.ceil(F.col("_n") / F.lit(max_cell_rows)).cast("int").alias("_salts")))
-    left = (base.join(salts, cells, "left")
-            .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+    if max_cell_rows is None:
+        left = base.withColumn("_salt", F.lit(0))
+    else:
+        salts = (base.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") > max_cell_rows)
+                 .select(*cells, F.ceil(F.col("_n") / F.lit(max_cell_rows)).cast("int").alias("_salts")))
+        left = base.join(salts, cells, "left").withColumn(
+            "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
                 F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.col("_salts")).cast("int")))
-            .select(*by, *[F.col(c).alias(f"{c}_l") for c in cols],
-                    F.col(x).alias("_xl"), F.col(y).alias("_yl"), "_cx", "_cy", "_salt"))
+    left = left.select(*by, *[F.col(c).alias(f"{c}_l") for c in cols],
+                       F.col(x).alias("_xl"), F.col(y).alias("_yl"), "_cx", "_cy", "_salt")
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _FORWARD])
     right = (base.select(*by, *[F.col(c).alias(f"{c}_r") for c in cols],
                          F.col(x).alias("_xr"), F.col(y).alias("_yr"), "_cx", "_cy",
@@ -83,9 +89,12 @@ def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
              .withColumns({"_cx": F.col("_cx") - F.col("_o.dx"), "_cy": F.col("_cy") - F.col("_o.dy"),
                            "_same": (F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)})
              .drop("_o"))
-    right = (right.join(salts, cells, "left")
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-             .drop("_salts"))
+    if max_cell_rows is None:
+        right = right.withColumn("_salt", F.lit(0))
+    else:
+        right = (right.join(salts, cells, "left")
+                 .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+                 .drop("_salts"))
     joined = left.join(right, [*cells, "_salt"])
     dx = F.col("_xl") - F.col("_xr")
     dy = F.col("_yl") - F.col("_yr")

@@ -58,7 +58,7 @@ def test_nearest_neighbors_by_group_keeps_groups_apart(spark):
     assert sorted((r.g, r.site_lat) for r in got) == [("a", 0.0), ("b", 1.0)]
 
 
-@pytest.mark.parametrize("max_cell_rows", [20000, 3])
+@pytest.mark.parametrize("max_cell_rows", [None, 20000, 3])
 def test_pairs_within_equals_brute_force(spark, max_cell_rows):
     rng = np.random.default_rng(3)
     sites = _random_sites(rng, 300)
