@@ -11,16 +11,14 @@ keeps every group whole with one row per member.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gammamap.llm.common import documents, words_of
+from gammamap.llm.common import documents, map_texts, words_of
 from gammamap.llm.components import components
 from gammamap.session import materialize
 
@@ -49,10 +47,7 @@ def fingerprint(words: list[bytes], shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int = 5) -> DataFrame:
     """Return (doc_id, fp) for every row of ``docs`` (doc_id, text)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b.doc_id, "fp": [fingerprint(words_of(t), shingle) for t in b.text]})
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fp long")
+    return map_texts(docs, {"fp": "long"}, lambda: lambda texts: ([fingerprint(words_of(t), shingle) for t in texts],))
 
 
 def _signed(mask: int) -> int:
@@ -116,3 +111,9 @@ def simhash_groups(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> Data
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, at most 2 differing bits."""
     return simhash_groups(documents(spark, root), shingle=3, max_bits=2)
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
+    """Rows of ``docs`` with one document, the one with the smallest doc_id, kept of each near-duplicate group."""
+    groups = simhash_groups(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id")
+    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
