@@ -3,7 +3,7 @@
 A bare distance predicate plans as a nested-loop join.  Here every point gets
 an integer cell, one side is replicated to the neighbouring cells, and Spark
 runs an ordinary hash or sort-merge join on the cell key, followed by the
-exact distance test.  Hot cells are split by adaptive skew-join handling.
+exact distance test.  Dense cells are split by their number of points.
 
 ``nearest_neighbors`` is exact: a pyramid of site counts per cell at doubling
 cell sizes picks, per target, the finest level whose 3 x 3 block of cells
@@ -20,6 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gammamap.session import materialize
+
+#: Points of a cell that one part of it pairs up.
+PART_POINTS = 64
+
 
 def _cell(c: str, size: float) -> Column:
     return F.floor(F.col(c) / F.lit(size)).cast("long")
@@ -52,7 +57,7 @@ _FORWARD = ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))
 
 def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
                  by: Sequence[str] = (), x: str = "x", y: str = "y",
-                 carry: Sequence[str] = (), max_cell_rows: int | None = None) -> DataFrame:
+                 carry: Sequence[str] = ()) -> DataFrame:
     """Every unordered pair of points closer than ``max_distance``, each pair once.
 
     Output: ``by`` columns, ``<key>_a``, ``<key>_b`` (the smaller key first),
@@ -60,28 +65,22 @@ def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
     ``max_distance``; each point meets its own cell and four of its eight
     neighbours, which halves the join compared with the full 3 x 3 block.
 
-    Hot cells are left to adaptive execution, which splits an oversized join
-    partition across tasks.  With ``max_cell_rows`` set, a cell holding more
-    points is also salted explicitly: its own points are spread over
-    ``ceil(n / max_cell_rows)`` salts and the points meeting it are copied to
-    every salt, so no single task pairs up a whole hot cell.  That costs one
-    more aggregation over the points, so it is worth it for known-dense data.
+    A cell of n points is met in ``ceil(n / 64)`` parts: its own points are
+    spread over them, and the points that meet it are copied to each.  The
+    parts are dealt to a fixed number of partitions, because adaptive execution
+    merges partitions by their bytes and can't see how many pairs they make.
+    The points are written once, so counting them doesn't compute them again.
     """
     cols = list(key) + list(carry)
-    base = points.select(*by, *cols, x, y).withColumns(
-        {"_cx": _cell(x, max_distance), "_cy": _cell(y, max_distance)})
+    base = materialize(points.select(*by, *cols, x, y).withColumns(
+        {"_cx": _cell(x, max_distance), "_cy": _cell(y, max_distance)}), "pair-points")
     cells = [*by, "_cx", "_cy"]
-    if max_cell_rows is None:
-        left = base.withColumn("_salt", F.lit(0))
-    else:
-        salts = (base.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") > max_cell_rows)
-                 .select(*cells, F.ceil(F.col("_n") / F.lit(max_cell_rows)).cast("int").alias("_salts")))
-        left = base.join(salts, cells, "left").withColumn(
-            "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.col("_salts")).cast("int")))
+    parts = base.groupBy(*cells).agg(F.ceil(F.count(F.lit(1)) / F.lit(PART_POINTS)).cast("int").alias("_parts")).filter(
+        F.col("_parts") > 1)
+    left = base.join(parts, cells, "left").withColumn(
+        "_part", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.coalesce(F.col("_parts"), F.lit(1))).cast("int"))
     left = left.select(*by, *[F.col(c).alias(f"{c}_l") for c in cols],
-                       F.col(x).alias("_xl"), F.col(y).alias("_yl"), "_cx", "_cy", "_salt")
+                       F.col(x).alias("_xl"), F.col(y).alias("_yl"), "_cx", "_cy", "_part")
     offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _FORWARD])
     right = (base.select(*by, *[F.col(c).alias(f"{c}_r") for c in cols],
                          F.col(x).alias("_xr"), F.col(y).alias("_yr"), "_cx", "_cy",
@@ -89,13 +88,11 @@ def pairs_within(points: DataFrame, max_distance: float, key: Sequence[str],
              .withColumns({"_cx": F.col("_cx") - F.col("_o.dx"), "_cy": F.col("_cy") - F.col("_o.dy"),
                            "_same": (F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)})
              .drop("_o"))
-    if max_cell_rows is None:
-        right = right.withColumn("_salt", F.lit(0))
-    else:
-        right = (right.join(salts, cells, "left")
-                 .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-                 .drop("_salts"))
-    joined = left.join(right, [*cells, "_salt"])
+    right = (right.join(parts, cells, "left")
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)))
+             .drop("_parts"))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = left.repartition(tasks, *cells, "_part").join(right.repartition(tasks, *cells, "_part"), [*cells, "_part"])
     dx = F.col("_xl") - F.col("_xr")
     dy = F.col("_yl") - F.col("_yr")
     l_first = _lex_less([f"{k}_l" for k in key], [f"{k}_r" for k in key])
@@ -117,7 +114,7 @@ def _levels(base_cell: float, radius: float) -> list[float]:
 def nearest_neighbors(targets: DataFrame, sites: DataFrame, k: int, radius: float,
                       target_key: Sequence[str], site_cols: Sequence[str],
                       tie_break: Sequence[str], by: Sequence[str] = (),
-                      base_cell: float = 8.0, x: str = "x", y: str = "y") -> DataFrame:
+                      base_cell: float = 0.25, x: str = "x", y: str = "y") -> DataFrame:
     """The ``k`` nearest sites within ``radius`` (inclusive) of every target.
 
     ``targets`` has ``target_key``, ``by``, ``x``, ``y``; ``sites`` has

@@ -58,12 +58,11 @@ def test_nearest_neighbors_by_group_keeps_groups_apart(spark):
     assert sorted((r.g, r.site_lat) for r in got) == [("a", 0.0), ("b", 1.0)]
 
 
-@pytest.mark.parametrize("max_cell_rows", [None, 20000, 3])
-def test_pairs_within_equals_brute_force(spark, max_cell_rows):
+def test_pairs_within_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     sites = _random_sites(rng, 300)
     sdf = _points(spark, sites)
-    got = pairs_within(sdf, 25.0, ["lat", "lon"], max_cell_rows=max_cell_rows).collect()
+    got = pairs_within(sdf, 25.0, ["lat", "lon"]).collect()
     got = sorted((r.lat_a, r.lon_a, r.lat_b, r.lon_b) for r in got)
     want = []
     for i, a in enumerate(sites):
@@ -75,6 +74,21 @@ def test_pairs_within_equals_brute_force(spark, max_cell_rows):
     assert got == sorted(want)
 
 
+def test_a_dense_cell_is_shared_between_tasks(spark):
+    rng = np.random.default_rng(5)
+    points = _points(spark, [(i, 0, float(x), float(y), 1) for i, (x, y) in enumerate(rng.random((3000, 2)) * 20)])
+    pairs = pairs_within(points, 25.0, ["lat", "lon"])
+    by_task = [r[1] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3000 * 2999 // 2 - _far_pairs(points, 25.0)
+    assert max(by_task) <= sum(by_task) / 4
+
+
+def _far_pairs(points, limit):
+    xy = np.array([(r.x, r.y) for r in points.collect()])
+    apart = np.hypot(*(xy[:, None] - xy[None]).transpose(2, 0, 1))
+    return int((np.triu(apart, 1) >= limit).sum())
+
+
 def test_pairs_within_plans_an_equi_join(spark):
     sdf = _points(spark, [(0, 0, 0, 0, 1), (1, 1, 1, 1, 2)])
     plan = pairs_within(sdf, 30.0, ["lat", "lon"])._jdf.queryExecution().executedPlan().toString()
