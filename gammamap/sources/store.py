@@ -1,22 +1,22 @@
 """The day-partitioned readings store, its incremental loader, and versioned tables.
 
 Writes are idempotent: a rerun over the same input leaves the same table.
-The incremental loader appends whole upload batches in arrival order and
-records each committed batch in a ledger; on restart it treats batches found
-in either the ledger or the store as done, so a stop between writing rows
-and recording them neither loses nor repeats a batch.
+The incremental loader writes whole upload batches in arrival order, each load
+to a folder of its own, and then records the batches in a ledger.  Only loads
+in the ledger are part of the store, so what a stopped run left behind is
+never seen, and its batches are loaded again.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gammamap.functions.timefmt import utc_date
-from gammamap.session import materialize
+from gammamap.session import materialize, path_exists
 
 
 def with_day(df: DataFrame, time_col: str = "time_s") -> DataFrame:
@@ -35,7 +35,8 @@ def write_store(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     ``overwrite`` replaces the whole table, so rerunning gives the same table;
     ``append`` adds partitions' files.
     """
-    rows.write.mode(mode).partitionBy("day").parquet(path)
+    # One task writes a day, or several where the day is large.
+    rows.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -43,11 +44,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).withColumn("day", F.col("day").cast("date"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_loaded(spark: SparkSession, store_path: str, ledger_path: str) -> DataFrame:
+    """The rows of all loads that the ledger records."""
+    loads = [r[0] for r in spark.read.parquet(ledger_path).select("load").distinct().collect()]
+    return spark.read.option("basePath", store_path).parquet(*[f"{store_path}/load={x}" for x in sorted(loads)]).withColumn(
+        "day", F.col("day").cast("date")).drop("load")
 
 
 def batch_order(readings: DataFrame) -> DataFrame:
@@ -59,29 +60,22 @@ def load_increment(spark: SparkSession, readings: DataFrame, store_path: str, le
                    max_batches: int | None = None) -> int:
     """Append the next ``max_batches`` pending batches (all when None); return how many.
 
-    Batches are taken in arrival order.  Rows of a batch are deduplicated
-    before the append; the ledger then records the batch ids.
+    Batches are taken in arrival order and their rows deduplicated.  The ledger
+    then records the batches, which is what makes the load part of the store.
     """
-    ledger = _read_or_none(spark, ledger_path)
-    store = _read_or_none(spark, store_path)
     pending = batch_order(readings)
-    if ledger is not None:
-        pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
-    if store is not None:
-        written = store.select("batch_id").distinct()
-        missing = written.join(ledger.select("batch_id"), "batch_id", "left_anti") if ledger is not None else written
-        missing.write.mode("append").parquet(ledger_path)
-        pending = pending.join(written, "batch_id", "left_anti")
+    if path_exists(spark, ledger_path):
+        pending = pending.join(spark.read.parquet(ledger_path).select("batch_id"), "batch_id", "left_anti")
     if max_batches is not None:
         pending = pending.orderBy("first_upload", "batch_id").limit(max_batches)
-    # The chosen batch ids are written down first: the store append below
-    # changes what ``pending`` would compute, so it must not be re-derived.
     chosen = materialize(pending.select("batch_id"), "load-plan")
     n = chosen.count()
     if n:
+        load = uuid.uuid4().hex
         rows = readings.join(chosen, "batch_id", "left_semi")
-        write_store(store_rows(rows).select(*readings.columns, "day"), store_path, "append")
-        chosen.write.mode("append").parquet(ledger_path)
+        write_store(store_rows(rows).select(*readings.columns, "day"), f"{store_path}/load={load}")
+        # One file, so that the load becomes visible whole or not at all.
+        chosen.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(ledger_path)
     return n
 
 

@@ -13,8 +13,8 @@ from gammamap.sources.store import read_latest
 from gammamap.sources.tables import load_table, readings
 from gammamap.sources.uploads import ingest_uploads
 
-INT = re.compile(r"^[+-]?[0-9]+$")
-DBL = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+INT = re.compile(r"^[+-]?[0-9]+\Z")
+DBL = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\Z")
 
 
 def _field(f):
@@ -101,19 +101,21 @@ def test_incremental_load_resumes_and_skips_seen_batches(spark, odd_root):
     assert first == min(3, n_batches)
     store.load_all(spark, r, f"{d}/store", f"{d}/ledger", batches_per_run=max(1, n_batches // 3))
     assert store.load_increment(spark, r, f"{d}/store", f"{d}/ledger") == 0
-    got = store.read_store(spark, f"{d}/store").drop("day")
+    got = store.read_loaded(spark, f"{d}/store", f"{d}/ledger").drop("day")
     assert got.count() == r.distinct().count()
     assert got.exceptAll(r.distinct()).count() == 0
 
 
-def test_incremental_load_recovers_batches_written_but_not_recorded(spark, odd_root):
+def test_incremental_load_ignores_what_a_stopped_run_left(spark, odd_root):
     d = tempfile.mkdtemp(prefix="gammamap-inc2-")
     r = readings(spark, odd_root)
     store.load_increment(spark, r, f"{d}/store", f"{d}/ledger", max_batches=2)
-    # A stop after the rows were written but before the ledger was looks like a fresh ledger.
-    store.load_all(spark, r, f"{d}/store", f"{d}/ledger-new")
-    got = store.read_store(spark, f"{d}/store").drop("day")
+    # Half of the remaining rows, written by a load that never reached the ledger.
+    store.write_store(store.store_rows(r.filter("batch_id % 2 = 0")), f"{d}/store/load=stopped")
+    store.load_all(spark, r, f"{d}/store", f"{d}/ledger")
+    got = store.read_loaded(spark, f"{d}/store", f"{d}/ledger").drop("day")
     assert got.count() == r.distinct().count()
+    assert got.exceptAll(r.distinct()).count() == 0
 
 
 def test_registry_upsert_is_idempotent_and_keeps_others(spark, odd_root):
