@@ -35,11 +35,11 @@ def quadratic_drift(x, y) -> Column:
 
 
 def normalize_condition(c, default=None) -> Column:
-    """Trim and match a weather condition case-insensitively to its canonical spelling.
+    """Strip white space and match a weather condition case-insensitively to its canonical spelling.
 
     Anything unmatched, and null, becomes ``default``.
     """
-    key = F.lower(F.trim(_col(c)))
+    key = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""))
     expr = None
     for name in CONDITIONS:
         expr = (F.when(key == F.lit(name.lower()), F.lit(name)) if expr is None

@@ -40,11 +40,6 @@ def within_period(df: DataFrame, period: Period, time_col: str = "time_s") -> Da
     return df.filter((t > F.lit(period.start_s)) & (t < F.lit(period.end_s)))
 
 
-def with_good_time(df: DataFrame, time_col: str = "time_s") -> DataFrame:
-    """Keep rows whose time lies in the plausible window [2000, 2100)."""
-    return df.filter(good_time(time_col))
-
-
 def for_detector(df: DataFrame, detector_id: str, col: str = "detector_id") -> DataFrame:
     """Keep one detector, compared exactly (case and spaces matter)."""
     return df.filter(F.col(col) == F.lit(detector_id))

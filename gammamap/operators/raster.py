@@ -169,3 +169,23 @@ def raster_tiles(pixels: DataFrame, tile_size: int = 256) -> DataFrame:
 def write_raster_tiles(tiles: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Save a tile table, one row per tile, as Parquet."""
     tiles.write.mode(mode).parquet(path)
+
+
+def image_tiles(pixels: DataFrame, image: str, width: int, height: int, tile_size: int = 256) -> DataFrame:
+    """Cut an image into tiles that hold its colours: one row per tile, transparent ones included.
+
+    ``rgba`` lists r, g, b and a of each pixel, row by row from the upper left; tiles at
+    the right and lower edge are smaller.
+    """
+    def side(tile, full):
+        return F.least(F.lit(tile_size), F.lit(full) - F.col(tile) * tile_size).cast("int")
+    tiles = pixels.sparkSession.range(1).select(
+        F.lit(image).alias("image"), F.explode(F.sequence(F.lit(0), F.lit((width - 1) // tile_size))).alias("tile_x")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit((height - 1) // tile_size))).alias("tile_y")).withColumns(
+        {"width": side("tile_x", width), "height": side("tile_y", height)})
+    slots = tiles.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1))).withColumns({
+        "px": (F.col("tile_x") * tile_size + F.col("at") % F.col("width")).cast("int"),
+        "py": (F.col("tile_y") * tile_size + F.floor(F.col("at") / F.col("width"))).cast("int")})
+    colour = F.array(*[F.coalesce(c, F.lit(0)) for c in "rgba"])
+    return slots.join(pixels.select("px", "py", *"rgba"), ["px", "py"], "left").groupBy(*tiles.columns).agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", colour.alias("c")))), lambda p: p["c"])).alias("rgba"))

@@ -1,8 +1,8 @@
 """Reproducible Bernoulli sampling that does not depend on partitioning.
 
 Each row is kept when a 64-bit hash of the seed and the row's identity falls
-below ``fraction``.  For rows read from files the identity is the file name
-and the row's position in it (Spark's ``_metadata`` column), so every row,
+below ``fraction``.  For rows read from files the identity is the file name,
+with its partition folders, and the row's position in it (Spark's ``_metadata`` column), so every row,
 identical copies included, is an independent draw and no shuffle is needed.
 Other frames use the row's content plus its occurrence number among
 identical rows, which needs one grouping.  With a key column the hash of the
@@ -35,7 +35,9 @@ def _with_occurrence(df: DataFrame) -> DataFrame:
 
 def _file_position(df: DataFrame) -> list[Column] | None:
     try:
-        cols = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+        # Files in different partition folders can share a name.
+        below_root = F.regexp_extract("_metadata.file_path", r"((?:[^/]+=[^/]*/)*[^/]+)$", 1)
+        cols = [below_root, F.col("_metadata.row_index")]
         df.select(*cols).schema
         return cols
     except AnalysisException:

@@ -144,8 +144,3 @@ def position_mean(df: DataFrame, origin: tuple[float, float], cell: float,
         F.count(F.lit(1)).alias("readings"), F.avg(value).alias("avg_gamma")).select(
         "lat", "lon", grid_offset("lat", origin[0], cell).alias("lat_offset"),
         grid_offset("lon", origin[1], cell).alias("lon_offset"), "readings", "avg_gamma")
-
-
-def daily_counts(df: DataFrame, time_col: str = "time_s") -> DataFrame:
-    """Readings per UTC day of ``time_col``."""
-    return count_by(df.select(utc_date(time_col).alias("day")), ["day"])

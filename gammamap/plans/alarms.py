@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gammamap.functions.coords import grid_key, local_x, local_y, round_coordinate
-from gammamap.functions.timefmt import utc_date
+from gammamap.functions.timefmt import good_time, utc_date
 from gammamap.operators.anomaly import poisson_alarms, stddev_alarms
-from gammamap.operators.filters import clean_readings
+from gammamap.operators.filters import clean_readings, inside_box
 from gammamap.operators.neighbors import nearest_within
 from gammamap.presets import CAMPUS_ORIGIN, CAMPUS_WIDE, CELL_DEG
 from gammamap.sources.sinks import write_rows_text
 from gammamap.sources.tables import load_table, readings
+from gammamap.sources.uploads import CHANNELS
 
 
 def campus_clean(spark: SparkSession, root: str, good_times: bool = False) -> DataFrame:
@@ -178,6 +179,37 @@ def unexplained_hot_cells(spark: SparkSession, root: str, min_alarms: int = 5) -
     return cells.filter(F.col("unexplained") >= min_alarms)
 
 
+def alarm_episodes(spark: SparkSession, root: str, gap: int = 60) -> DataFrame:
+    """Campus alarms merged into encounters: one detector's alarms at most ``gap`` seconds apart.
+
+    Alarms of one second are merged first, so a session only ever spans distinct seconds.
+    """
+    alarms = _campus_alarms(spark, root).filter(good_time("time_s"))
+    strongest = F.min(F.struct((-F.col("gamma_cps")).alias("g"), "time_s", "lat", "lon")).alias("top")
+    seconds = alarms.groupBy("detector_id", "time_s").agg(F.count(F.lit(1)).alias("n"), strongest)
+    session = F.session_window(F.timestamp_seconds("time_s"), f"{gap + 1} seconds").alias("s")
+    merged = seconds.groupBy("detector_id", session).agg(
+        F.min("time_s").alias("start_s"), F.max("time_s").alias("end_s"), F.sum("n").alias("alarms"), F.min("top").alias("top"))
+    return merged.select("detector_id", "start_s", "end_s", "alarms", (-F.col("top.g")).alias("max_gamma"), "top.lat", "top.lon")
+
+
+def source_spectra(spark: SparkSession, root: str) -> DataFrame:
+    """Summed spectrum within 50 m of each known site, and of the rest of the campus (``site_id`` null)."""
+    rows = readings(spark, root).filter(F.col("spectrum").isNotNull() & inside_box(CAMPUS_WIDE)).select("lat", "lon", "spectrum")
+    near = _nearest_site(spark, root, rows.select("lat", "lon"))
+    placed = rows.join(near, ["lat", "lon"], "left").select("site_id", F.slice("spectrum", 1, CHANNELS).alias("spectrum"))
+    # Channel -1 counts the rows; every slot exists, so sites without spectra appear too.
+    sums = placed.select("site_id", F.posexplode(F.concat(F.array(F.lit(1)), "spectrum")).alias("channel", "n")).groupBy(
+        F.col("site_id").alias("of"), (F.col("channel") - 1).alias("at")).agg(F.sum("n").alias("n"))
+    sites = load_table(spark, root, "source_sites").select("site_id").union(spark.createDataFrame([(None,)], "site_id long"))
+    slots = sites.withColumn("channel", F.explode(F.sequence(F.lit(-1), F.lit(CHANNELS - 1))))
+    full = slots.join(sums, F.col("site_id").eqNullSafe(F.col("of")) & (F.col("channel") == F.col("at")), "left")
+    listed = full.groupBy("site_id").agg(F.sort_array(F.collect_list(
+        F.struct("channel", F.coalesce("n", F.lit(0)).alias("n")))).alias("all"))
+    return listed.select("site_id", F.col("all")[0]["n"].alias("spectra"),
+                         F.slice("all.n", 2, CHANNELS).alias("spectrum"))
+
+
 # Reference SQL (DuckDB dialect) stating each result independently of the
 # Spark plan; the tests run it over the same tables and compare.
 CAMPUS_CLEAN_SQL = """

@@ -54,11 +54,6 @@ def weather_daily_labels(spark: SparkSession, root: str) -> DataFrame:
     return weather_labels(load_table(spark, root, "weather_days"))
 
 
-def day_labels(df: DataFrame, time_col: str = "time_s") -> DataFrame:
-    """Append the UTC ``day_label`` of ``time_col``."""
-    return df.withColumn("day_label", day_label(time_col))
-
-
 # Reference SQL (DuckDB dialect); the tests compare.
 _CAMPUS_DAYS = """(SELECT CAST(to_timestamp(time_s) AT TIME ZONE 'UTC' AS DATE) AS day, gamma_cps FROM readings
   WHERE gamma_cps > 0 AND lat > 40.109028 AND lat < 40.116430 AND lon > -88.230338 AND lon < -88.223750

@@ -125,13 +125,6 @@ def detrend_quadratic(spark: SparkSession, root: str) -> DataFrame:
     return detrend(kriging_sites(spark, root)).select("lat", "lon", "x", "y", "z", "trend", "residual")
 
 
-def _study(sites: DataFrame, by: list[str]) -> DataFrame:
-    bins = variogram_bins(sites, MAX_DISTANCE_M, BINS, by=by)
-    model = fit_model(bins, candidate_ranges(), by=by)
-    joined = attach(bins, model, by, ["nugget", "partial_sill", "range_m"])
-    return joined.withColumn("model_gamma", spherical("mean_distance", "nugget", "partial_sill", "range_m"))
-
-
 def tile_variogram(spark: SparkSession, root: str) -> DataFrame:
     """Variogram study of the south-west tile on 20 March 2016: bins with the fitted model."""
     rows = day_rows(spark, root, SOUTHWEST_TILE, MARCH_20).select("lat", "lon", "gamma_cps")

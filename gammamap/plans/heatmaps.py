@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gammamap.functions.coords import distance_m, round_coordinate
@@ -26,9 +26,11 @@ from gammamap.sources.sinks import write_rows_text
 from gammamap.sources.tables import readings
 
 
-def _rounded_campus(spark: SparkSession, root: str) -> DataFrame:
-    """Readings rounded to 5 decimals, then kept when 0 < count < 91 inside the wide box."""
-    r = readings(spark, root).filter((F.col("gamma_cps") > 0) & (F.col("gamma_cps") < COUNT_CAP))
+def _rounded_campus(spark: SparkSession, root: str, cap: int | None = COUNT_CAP) -> DataFrame:
+    """Readings rounded to 5 decimals, then kept when 0 < count < ``cap`` inside the wide box."""
+    r = readings(spark, root).filter(F.col("gamma_cps") > 0)
+    if cap is not None:
+        r = r.filter(F.col("gamma_cps") < cap)
     r = r.select("detector_id", "gamma_cps", "time_s",
                  round_coordinate("lat").alias("lat"), round_coordinate("lon").alias("lon"))
     return r.filter(inside_box(CAMPUS_WIDE))
@@ -53,6 +55,17 @@ def heat_map_by_day(spark: SparkSession, root: str) -> DataFrame:
         "day", "lat_key", "lon_key", "readings", "avg_gamma")
 
 
+def cell_background_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's counts of a day against the mean of all its earlier days, uncapped so that strong sources stay in."""
+    rows = _rounded_campus(spark, root, cap=None).withColumn("day", utc_date("time_s")).filter(F.col("day").isNotNull())
+    cells = summary.grid_mean(rows, CAMPUS_ORIGIN, CELL_DEG, by=["day"]).select(
+        "day", "lat_key", "lon_key", "readings", F.round(F.col("avg_gamma") * F.col("readings")).cast("long").alias("counts"))
+    earlier = Window.partitionBy("lat_key", "lon_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    expected = F.col("readings") * (F.sum("counts").over(earlier) / F.sum("readings").over(earlier))
+    return cells.withColumn("expected", expected).withColumn(
+        "raised", F.col("counts") > F.col("expected") + 3 * F.sqrt("expected"))
+
+
 def _campus_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_readings(readings(spark, root), CAMPUS_WIDE)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gammamap.operators.dedupe import first_uploads
 from gammamap.session import run_folder
 from gammamap.sources import store
+from gammamap.sources.csv import read_reading_lines, write_reading_lines
 from gammamap.sources.tables import load_table, readings
 from gammamap.sources.uploads import parse_lines, quarantine, valid_readings
 
@@ -47,7 +48,14 @@ def readings_incremental_load(spark: SparkSession, root: str, batches_per_run: i
     """
     base = run_folder(spark, "readings-store")
     store.load_all(spark, readings(spark, root), f"{base}/store", f"{base}/ledger", batches_per_run)
-    return store.read_store(spark, f"{base}/store").select(*READINGS_ORDER, "day")
+    return store.read_loaded(spark, f"{base}/store", f"{base}/ledger").select(*READINGS_ORDER, "day")
+
+
+def raw_csv_archive(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Archive all readings as headerless CSV files and return what the files give back."""
+    path = out_path or run_folder(spark, "reading-lines")
+    write_reading_lines(readings(spark, root), path)
+    return read_reading_lines(spark, path)
 
 
 # Reference SQL (DuckDB dialect); the tests compare.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gammamap.operators import raster
 from gammamap.presets import CAMPUS_EXTENT, COUNT_CAP, US_MAINLAND
+from gammamap.session import run_folder
 from gammamap.sources.tables import load_table, readings
 
 POINTS_SIZE = (1000, 600)
@@ -51,6 +54,11 @@ def colorize_layer(spark: SparkSession, root: str) -> DataFrame:
     return raster.colorize(blur_layer(spark, root))
 
 
+def scatter_image(spark: SparkSession, root: str) -> DataFrame:
+    """The scatter layer as opaque white pixels."""
+    return rasterize_points(spark, root).select("px", "py", *[F.lit(255).alias(c) for c in "rgba"])
+
+
 def density_map(spark: SparkSession, root: str) -> DataFrame:
     """Blurred, colored footprint density on the campus with the readings scatter laid over it."""
     w, h = POINTS_SIZE
@@ -58,10 +66,7 @@ def density_map(spark: SparkSession, root: str) -> DataFrame:
     dens = raster.rasterize_rectangles(spark, rects, CAMPUS_EXTENT, w, h)
     back = raster.colorize(raster.blur(dens.select("px", "py", F.col("rectangles").alias("value")),
                                        w, h, BLUR_RADIUS))
-    front = rasterize_points(spark, root).select(
-        "px", "py", F.lit(255).alias("r"), F.lit(255).alias("g"), F.lit(255).alias("b"),
-        F.lit(255).alias("a"))
-    return raster.overlay(back, front)
+    return raster.overlay(back, scatter_image(spark, root))
 
 
 def raster_tiles(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +74,15 @@ def raster_tiles(spark: SparkSession, root: str) -> DataFrame:
     return raster.raster_tiles(density_map(spark, root))
 
 
+def map_image_tiles(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Save the scatter image and the density map as tiles with their colours, and return the saved table."""
+    path = out_path or run_folder(spark, "image-tiles")
+    images = {"scatter": scatter_image(spark, root), "density": density_map(spark, root)}
+    tiles = reduce(DataFrame.union, [raster.image_tiles(p, name, *POINTS_SIZE) for name, p in images.items()])
+    raster.write_raster_tiles(tiles, path)
+    return spark.read.parquet(path)
+
+
 def write_density_tiles(spark: SparkSession, root: str, out_path: str) -> None:
     """Render the density map and save it as a table of tiles."""
     raster.write_raster_tiles(raster_tiles(spark, root), out_path)

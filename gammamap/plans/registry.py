@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gammamap.operators.registry import current_registry, merge_registry, registry_history
+from gammamap.functions.timefmt import good_time
+from gammamap.operators.registry import clean_action, current_registry, merge_registry, registry_history, unique_events
 from gammamap.sources.store import read_latest, write_next
-from gammamap.sources.tables import load_table
+from gammamap.sources.tables import load_table, readings
 
 
 def detector_registry_current(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +37,25 @@ def write_registry_history(spark: SparkSession, root: str, path: str) -> str:
     return write_next(detector_registry_history(spark, root), path)
 
 
+def readings_with_detector_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with the registry state that its detector had when it measured.
+
+    A detector's events are few, so they travel as one sorted array per id: readings
+    are neither multiplied nor sorted, and a busy detector is split like any other.
+    """
+    told = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+\z", ""))
+    events = unique_events(load_table(spark, root, "detector_events")).select(
+        told("detector_id").alias("told"), F.struct("event_ts", "event_id", "model", "firmware", "gain",
+                                                   (clean_action() == "retire").alias("retired")).alias("event"))
+    log = events.groupBy("told").agg(F.sort_array(F.collect_list("event")).alias("log"))
+    rows = readings(spark, root).select("detector_id", "lat", "lon", "gamma_cps", "time_s", told("detector_id").alias("told"))
+    until = F.when(good_time("time_s"), F.timestamp_seconds("time_s"))
+    state = F.try_element_at(F.filter("log", lambda e: e["event_ts"] <= F.col("until")), F.lit(-1))
+    return rows.withColumn("until", until).join(log, "told", "left").withColumn("state", state).select(
+        "detector_id", "lat", "lon", "gamma_cps", "time_s", "state.event_id", "state.model", "state.firmware", "state.gain",
+        "state.retired")
+
+
 # Reference SQL (DuckDB dialect); the tests compare.
 _EVENTS = "(SELECT DISTINCT ON (event_id) * FROM detector_events)"
 

@@ -175,13 +175,16 @@ def reading_quality_report(spark: SparkSession, root: str, late_after_s: int = 8
     """
     r = readings(spark, root)
     cols = r.columns
-    copies = r.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # A spectrum is told by its hash, so that its channels are never shuffled.
+    told = [F.xxhash64("spectrum").alias("spectrum_hash") if c == "spectrum" else F.col(c) for c in cols]
+    copies = r.select(*told).groupBy(*[c.replace("spectrum", "spectrum_hash") for c in cols]).agg(
+        F.count(F.lit(1)).alias("copies"))
     g, lat, lon = F.col("gamma_cps"), F.col("lat"), F.col("lon")
     no_pos = lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))
     inside = ((lat > CAMPUS_WIDE.lat_lo) & (lat < CAMPUS_WIDE.lat_hi)
               & (lon > CAMPUS_WIDE.lon_lo) & (lon < CAMPUS_WIDE.lon_hi))
     good = good_time("time_s")
-    lag = F.unix_seconds("upload_ts") - F.col("time_s")
+    lag_us = F.unix_micros("upload_ts") - F.col("time_s") * 1_000_000
     n = F.col("copies")
 
     def rows_where(cond):
@@ -195,7 +198,7 @@ def reading_quality_report(spark: SparkSession, root: str, late_after_s: int = 8
         rows_where(~no_pos & ~F.coalesce(inside, F.lit(False))).alias("off_campus"),
         rows_where(~good).alias("bad_time"),
         F.sum(n - 1).cast("bigint").alias("repeats"),
-        rows_where(good & (lag > late_after_s)).alias("late"))
+        rows_where(good & (lag_us > late_after_s * 1_000_000)).alias("late"))
 
 
 # Reference SQL (DuckDB dialect) for the exact profiles; the tests compare.

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gammamap.functions.values import to_double
+
 READING_CSV = T.StructType([
     T.StructField("detector_id", T.StringType()),
     T.StructField("lat", T.DoubleType()),
@@ -41,6 +43,29 @@ def typed_projection(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def write_reading_lines(readings: DataFrame, path: str) -> None:
+    """Archive readings as headerless CSV: six fields, then the channels of a spectrum, if any.
+
+    The detector id is percent-encoded, so that any text fits in a field and a line.
+    Nulls become empty fields.
+    """
+    fields = [F.url_encode("detector_id"), *[F.col(c).cast("string") for c in READING_CSV.names[1:]]]
+    channels = F.coalesce(F.transform("spectrum", lambda c: F.coalesce(c.cast("string"), F.lit(""))), F.array())
+    line = F.concat(F.array(*[F.coalesce(f, F.lit("")) for f in fields]), channels)
+    readings.select(F.array_join(line, ",").alias("value")).write.text(path)
+
+
+def read_reading_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read archived lines back by position, labelled and typed; ``spectrum`` is null for lines of six fields."""
+    n = len(READING_CSV)
+    fields = spark.read.text(path).select(F.split("value", ",", -1).alias("f"))
+    spectrum = F.when(F.size("f") > n, F.transform(F.slice("f", n + 1, F.size("f")), lambda c: c.try_cast("int")))
+    raw = fields.select(*[F.col("f")[i] for i in range(n)], spectrum.alias("spectrum"))
+    named = label_columns(raw, range(n + 1), [*READING_CSV.names, "spectrum"]).withColumn("detector_id", F.url_decode("detector_id"))
+    return named.select(*[to_double(c, strict=False).alias(c) if c in ("lat", "lon") else F.col(c).try_cast(
+        READING_CSV[c].dataType).alias(c) for c in READING_CSV.names], "spectrum")
+
+
 def read_points(spark: SparkSession, path: str, offset: int = 2) -> DataFrame:
     """Points ``x`` (longitude), ``y`` (latitude) from two adjacent CSV columns starting at ``offset``.
 

@@ -21,8 +21,8 @@ CHANNELS = 4097
 BASE_FIELDS = 6
 FULL_FIELDS = BASE_FIELDS + CHANNELS
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def clean_field(c: Column) -> Column:
@@ -49,7 +49,7 @@ def parse_double(c: Column) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Append typed fields, ``valid`` and ``reason`` to every raw line."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     parts = F.transform(F.split(text, ",", -1), clean_field)
     staged = lines.withColumns({"_text": text, "_f": parts})
     f = F.col("_f")
@@ -113,5 +113,9 @@ def ingest_uploads(lines: DataFrame, readings_path: str, quarantine_path: str,
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings from raw upload files: valid lines only, channels in one array."""
-    return valid_readings(parse_lines(read_upload_files(spark, path)))
+    """Typed readings from raw upload files of any size: valid lines only, channels in one array.
+
+    Lines are read one by one, so Spark splits a large file over many tasks.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return valid_readings(parse_lines(lines), keys=("file_path",))
