@@ -116,7 +116,8 @@ def decode(data: bytes) -> np.ndarray:
         parts.append(np.frombuffer(data, kind, blocks, at))
         at += parts[-1].nbytes
     sums, x, counts = parts[0], parts[1].astype(np.uint64), parts[2]
-    words = np.append(np.frombuffer(data, "<u4", offset=at), np.uint32(0)).astype(np.uint64)
+    # Damaged blocks may read on past their end, by one word for each id at most.
+    words = np.pad(np.frombuffer(data, "<u4", offset=at), (0, BLOCK)).astype(np.uint64)
     read = np.concatenate([[0], np.cumsum(counts[:-1], dtype=np.int64)])
 
     lanes = np.arange(blocks)

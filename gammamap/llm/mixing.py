@@ -2,7 +2,7 @@
 
 Every source's documents are dealt into blocks of about equal size.  A target is met
 by whole passes over a source, then by its blocks in permuted order, then by single
-documents of the next block.  How many blocks of each source a shard gets is drawn by
+documents of the next block, to within half of the longest document.  How many blocks of each source a shard gets is drawn by
 a splitting tree: at every node the blocks at hand are divided without replacement
 in proportion to the shards below, which makes the counts multivariate
 hypergeometric, and all quotas add up exactly.  Each shard then takes the next

@@ -60,8 +60,9 @@ class Reader:
             held.append([END, *words_of(text), END])
             size += len(held[-1])
             if size > SLICE or i == len(texts) - 1:
-                numbers: dict[bytes, int] = {}
-                flat = np.fromiter((numbers.setdefault(w, len(numbers)) for words in held for w in words), np.int64, size)
+                every = [w for words in held for w in words]
+                numbers = dict(zip(dict.fromkeys(every), range(size)))
+                flat = np.fromiter(map(numbers.__getitem__, every), np.int64, size)
                 ids, counts = self.words.find(np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64))
                 lengths = np.array([len(w) for w in held])
                 yield ids[flat], counts[flat], np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
