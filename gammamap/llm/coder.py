@@ -19,6 +19,8 @@ import numpy as np
 BLOCK = 1024
 #: Contexts that a block remembers for each order.
 SLOTS = 2048
+#: Blocks encoded together: enough to fill NumPy's steps, few enough for the processor's cache.
+TOGETHER = 256
 TOTAL, FREQ = 24, 20
 LOW = np.uint64(1 << 31)
 _U = np.uint64
@@ -56,17 +58,9 @@ def _table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return names, share
 
 
-def encode(ids: np.ndarray) -> bytes:
-    """Encode ids below 2**20 (uint32); :func:`decode` gives them back."""
-    if not len(ids):
-        return struct.pack("<III", 0, 0, 0)
-    blocks = -(-len(ids) // BLOCK)
-    names, share = _table(ids)
-    padded = np.full(blocks * BLOCK, names[0], np.uint32)
-    padded[:len(ids)] = ids
-    grid = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
-    sums = np.array([zlib.crc32(b) for b in padded.astype("<u4").reshape(blocks, BLOCK)], "<u4")
-
+def _encode_blocks(grid: np.ndarray, names: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Final states, numbers of words and words of the blocks in the columns of ``grid``."""
+    blocks = grid.shape[1]
     last = np.vstack([np.zeros((1, blocks), np.uint32), grid[:-1]])
     before = np.vstack([np.zeros((1, blocks), np.uint32), last[:-1]])
     two, one = (_last_seen(grid, s) == grid for s in _slots(before, last))
@@ -76,13 +70,10 @@ def encode(ids: np.ndarray) -> bytes:
     for s in range(3):
         at = state == s
         for out, hit in ((seen, at), (right1, at & (by == 1)), (right2, at & (by == 2))):
-            count = np.cumsum(hit, axis=0, dtype=np.uint64) - hit
-            out[at] = count[at]
+            np.copyto(out, np.cumsum(hit, axis=0, dtype=np.uint64) - hit, where=at)
     width1, width2 = _widths(right1, seen), _widths(right2, seen)
-    del seen, right1, right2, two, one, last, before, state
     rest = _U(1 << TOTAL) - width1 - width2
     place = np.searchsorted(names, grid)
-    ends = np.concatenate([[0], np.cumsum(share)]).astype(np.uint64)
     start = ends[place] * rest >> _U(FREQ)
     size = (ends[place + 1] * rest >> _U(FREQ)) - start
     start = np.where(by == 0, start, np.where(by == 1, rest, rest + width1))
@@ -96,30 +87,30 @@ def encode(ids: np.ndarray) -> bytes:
         x = np.where(full, x >> _U(32), x)
         whole = x // size[i]
         x = (whole << _U(TOTAL)) + x - whole * size[i] + start[i]
-    header = zlib.compress(np.concatenate([np.diff(names, prepend=np.uint32(0)), share]).astype("<u4").tobytes(), 1)
-    return b"".join([struct.pack("<III", len(ids), len(names), len(header)), header, sums.tobytes(), x.astype("<u8").tobytes(),
-                     put.sum(axis=0).astype("<u2").tobytes(), words.T[put.T].tobytes()])
+    return x, put.sum(axis=0), words.T[put.T]
 
 
-def decode(data: bytes) -> np.ndarray:
-    """The ids that :func:`encode` was given; ValueError if a block fails its checksum."""
-    n, kinds, size = struct.unpack_from("<III", data)
-    if not n:
-        return np.zeros(0, np.uint32)
-    header = np.frombuffer(zlib.decompress(data[12:12 + size]), "<u4")
-    names, share = np.cumsum(header[:kinds], dtype=np.uint32), header[kinds:]
+def encode(ids: np.ndarray) -> bytes:
+    """Encode ids below 2**20 (uint32); :func:`decode` gives them back."""
+    if not len(ids):
+        return struct.pack("<III", 0, 0, 0)
+    blocks = -(-len(ids) // BLOCK)
+    names, share = _table(ids)
     ends = np.concatenate([[0], np.cumsum(share)]).astype(np.uint64)
-    place_of = np.repeat(np.arange(kinds, dtype=np.uint32), share)
-    blocks, at = -(-n // BLOCK), 12 + size
-    parts = []
-    for kind in ("<u4", "<u8", "<u2"):
-        parts.append(np.frombuffer(data, kind, blocks, at))
-        at += parts[-1].nbytes
-    sums, x, counts = parts[0], parts[1].astype(np.uint64), parts[2]
-    # Damaged blocks may read on past their end, by one word for each id at most.
-    words = np.pad(np.frombuffer(data, "<u4", offset=at), (0, BLOCK)).astype(np.uint64)
-    read = np.concatenate([[0], np.cumsum(counts[:-1], dtype=np.int64)])
+    padded = np.full((blocks, BLOCK), names[0], np.uint32)
+    padded.ravel()[:len(ids)] = ids
+    sums = np.array([zlib.crc32(b) for b in padded.astype("<u4")], "<u4")
+    coded = [_encode_blocks(np.ascontiguousarray(padded[at:at + TOGETHER].T), names, ends) for at in range(0, blocks, TOGETHER)]
+    states, counts, words = map(np.concatenate, zip(*coded))
+    header = zlib.compress(np.concatenate([np.diff(names, prepend=np.uint32(0)), share]).astype("<u4").tobytes(), 1)
+    return b"".join([struct.pack("<III", len(ids), len(names), len(header)), header, sums.tobytes(),
+                     states.astype("<u8").tobytes(), counts.astype("<u2").tobytes(), words.astype("<u4").tobytes()])
+
 
+def _decode_blocks(x: np.ndarray, read: np.ndarray, words: np.ndarray, names: np.ndarray, ends: np.ndarray,
+                   place_of: np.ndarray) -> np.ndarray:
+    """Ids of the blocks, a row each, from their states and the places of their first words."""
+    blocks = len(x)
     lanes = np.arange(blocks)
     tables = np.zeros((2, blocks * SLOTS), np.uint32)
     base = (lanes * SLOTS).astype(np.int64)
@@ -144,13 +135,35 @@ def decode(data: bytes) -> np.ndarray:
         x = width * (x >> _U(TOTAL)) + point - start
         short = x < LOW
         x = np.where(short, x << _U(32) | words[read], x)
-        read += short
+        read = read + short
         tables[0, slot2], tables[1, slot1] = ids, ids
         tally[0, cell] += _U(1)
         tally[1, cell] += by == 1
         tally[2, cell] += by == 2
         grid[i], before, last, state = ids, last, ids, by
-    padded = np.ascontiguousarray(grid.T).astype("<u4")
+    return np.ascontiguousarray(grid.T)
+
+
+def decode(data: bytes) -> np.ndarray:
+    """The ids that :func:`encode` was given; ValueError if a block fails its checksum."""
+    n, kinds, size = struct.unpack_from("<III", data)
+    if not n:
+        return np.zeros(0, np.uint32)
+    header = np.frombuffer(zlib.decompress(data[12:12 + size]), "<u4")
+    names, share = np.cumsum(header[:kinds], dtype=np.uint32), header[kinds:]
+    ends = np.concatenate([[0], np.cumsum(share)]).astype(np.uint64)
+    place_of = np.repeat(np.arange(kinds, dtype=np.uint32), share)
+    blocks, at = -(-n // BLOCK), 12 + size
+    parts = []
+    for kind in ("<u4", "<u8", "<u2"):
+        parts.append(np.frombuffer(data, kind, blocks, at))
+        at += parts[-1].nbytes
+    sums, x, counts = parts[0], parts[1].astype(np.uint64), parts[2]
+    # Damaged blocks may read on past their end, by one word for each id at most.
+    words = np.pad(np.frombuffer(data, "<u4", offset=at), (0, BLOCK)).astype(np.uint64)
+    read = np.concatenate([[0], np.cumsum(counts[:-1], dtype=np.int64)])
+
+    padded = _decode_blocks(x, read, words, names, ends, place_of).astype("<u4")
     if any(zlib.crc32(b) != s for b, s in zip(padded, sums)):
         raise ValueError("a block of token ids is damaged")
     return padded.ravel()[:n].astype(np.uint32)

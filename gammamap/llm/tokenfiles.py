@@ -39,7 +39,7 @@ class WordIds(dict):
             self.clear()
             new = list(words)
         else:
-            new = [w for w in words if w not in self]
+            new = list(words - self.keys())
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             coded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
