@@ -36,23 +36,25 @@ def _slots(before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _last_seen(ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """For each id of (steps, blocks), the id that came last in the same slot of its block; 0 if none did."""
     steps, blocks = ids.shape
-    key = (slots + np.arange(blocks, dtype=np.uint32) * np.uint32(SLOTS)).T.ravel()
-    order = np.argsort(key, kind="stable")
-    flat, found = ids.T.ravel(), np.zeros(ids.size, np.uint32)
-    same = key[order[1:]] == key[order[:-1]]
+    # Each block is sorted by slot on its own; 16-bit numbers are sorted without comparisons.
+    key = np.ascontiguousarray(slots.T, np.uint16)
+    order = (np.argsort(key, axis=1, kind="stable") + np.arange(blocks)[:, None] * steps).ravel()
+    flat, key, found = ids.T.ravel(), key.ravel()[order], np.zeros(ids.size, np.uint32)
+    same = key[1:] == key[:-1]
+    same[steps - 1::steps] = False
     found[order[1:][same]] = flat[order[:-1][same]]
     return found.reshape(blocks, steps).T
 
 
-def _widths(right: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Range of the order-1 and order-2 predictions, from how often (order 1, 2) was right in ``seen`` cases."""
-    spare = _U((1 << TOTAL) - (1 << FREQ))
-    return (right + _U(1)) * spare // (seen + _U(3))
+#: Coding range for each time that a prediction was right, by the number of cases.
+SHARE = ((1 << TOTAL) - (1 << FREQ)) // np.arange(3, BLOCK + 4, dtype=np.uint64)
 
 
 def _table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, at least 1 each and 2**FREQ in all."""
-    names, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    names = np.flatnonzero(counts).astype(np.uint32)
+    counts = counts[names]
     share = 1 + counts * ((1 << FREQ) - len(names)) // counts.sum()
     share[np.argmax(counts)] += (1 << FREQ) - share.sum()
     return names, share
@@ -66,14 +68,19 @@ def _encode_blocks(grid: np.ndarray, names: np.ndarray, ends: np.ndarray) -> tup
     two, one = (_last_seen(grid, s) == grid for s in _slots(before, last))
     by = np.where(two, 2, one.astype(np.uint8)).astype(np.uint8)
     state = np.vstack([np.zeros((1, blocks), np.uint8), by[:-1]])
-    seen, right1, right2 = (np.zeros(grid.shape, np.uint64) for _ in range(3))
+    # Cases, hits of order 1 and hits of order 2 are counted in one number, 16 bits each.
+    step = np.array([1, 1 | 1 << 16, 1 | 1 << 32], np.uint64)[by]
+    tally = np.zeros(grid.shape, np.uint64)
     for s in range(3):
-        at = state == s
-        for out, hit in ((seen, at), (right1, at & (by == 1)), (right2, at & (by == 2))):
-            np.copyto(out, np.cumsum(hit, axis=0, dtype=np.uint64) - hit, where=at)
-    width1, width2 = _widths(right1, seen), _widths(right2, seen)
+        mine = step * (state == s)
+        tally += (np.cumsum(mine, axis=0) - mine) * (state == s)
+    seen, right1, right2 = tally & _U(0xFFFF), tally >> _U(16) & _U(0xFFFF), tally >> _U(32)
+    share = SHARE[seen]
+    width1, width2 = (right1 + _U(1)) * share, (right2 + _U(1)) * share
     rest = _U(1 << TOTAL) - width1 - width2
-    place = np.searchsorted(names, grid)
+    place_of = np.zeros(int(names[-1]) + 1, np.uint32)
+    place_of[names] = np.arange(len(names))
+    place = place_of[grid]
     start = ends[place] * rest >> _U(FREQ)
     size = (ends[place + 1] * rest >> _U(FREQ)) - start
     start = np.where(by == 0, start, np.where(by == 1, rest, rest + width1))
@@ -112,35 +119,37 @@ def _decode_blocks(x: np.ndarray, read: np.ndarray, words: np.ndarray, names: np
     """Ids of the blocks, a row each, from their states and the places of their first words."""
     blocks = len(x)
     lanes = np.arange(blocks)
-    tables = np.zeros((2, blocks * SLOTS), np.uint32)
-    base = (lanes * SLOTS).astype(np.int64)
-    tally = np.zeros((3, 3 * blocks), np.uint64)  # by what was right last: cases, order 1 right, order 2 right
+    base = lanes * SLOTS
+    after2, after1 = np.zeros((2, blocks * SLOTS), np.uint32)
+    # By what was right last: cases, and one more than order 1 and order 2 were right.
+    seen, right1, right2 = np.zeros(3 * blocks, np.int64), *np.ones((2, 3 * blocks), np.uint64)
     before = last = np.zeros(blocks, np.uint32)
-    state = np.zeros(blocks, np.int64)
+    cell = lanes
     grid = np.empty((BLOCK, blocks), np.uint32)
     for i in range(BLOCK):
         slot2, slot1 = (base + s for s in _slots(before, last))
-        cell = state * blocks + lanes
-        seen = tally[0, cell]
-        width1, width2 = _widths(tally[1, cell], seen), _widths(tally[2, cell], seen)
+        cases = seen[cell]
+        share, often1, often2 = SHARE[cases], right1[cell], right2[cell]
+        width1, width2 = often1 * share, often2 * share
         rest = _U(1 << TOTAL) - width1 - width2
         point = x & _U((1 << TOTAL) - 1)
-        by = (point >= rest).astype(np.int64) + (point >= rest + width1)
-        place = place_of[np.minimum((((point + _U(1)) << _U(FREQ)) - _U(1)) // rest, _U((1 << FREQ) - 1)).astype(np.int64)]
-        low = ends[place] * rest >> _U(FREQ)
-        high = ends[place + 1] * rest >> _U(FREQ)
-        start = np.choose(by, (low, rest, rest + width1))
-        width = np.choose(by, (high - low, width1, width2))
-        ids = np.choose(by, (names[place], tables[1, slot1], tables[0, slot2]))
+        one, two = point >= rest, point >= rest + width1
+        one ^= two
+        # Both numbers stay below 2**53 and quotients below 2**21, so this division rounds down exactly.
+        at = (((point + _U(1)) << _U(FREQ)) - _U(1)).view(np.int64) / rest.view(np.int64)
+        place = place_of[np.minimum(at, (1 << FREQ) - 1).astype(np.int64)]
+        start = ends[place] * rest >> _U(FREQ)
+        width = (ends[place + 1] * rest >> _U(FREQ)) - start
+        start = np.where(two, rest + width1, np.where(one, rest, start))
+        width = np.where(two, width2, np.where(one, width1, width))
+        ids = np.where(two, after2[slot2], np.where(one, after1[slot1], names[place]))
         x = width * (x >> _U(TOTAL)) + point - start
         short = x < LOW
         x = np.where(short, x << _U(32) | words[read], x)
         read = read + short
-        tables[0, slot2], tables[1, slot1] = ids, ids
-        tally[0, cell] += _U(1)
-        tally[1, cell] += by == 1
-        tally[2, cell] += by == 2
-        grid[i], before, last, state = ids, last, ids, by
+        after2[slot2], after1[slot1] = ids, ids
+        seen[cell], right1[cell], right2[cell] = cases + 1, often1 + one, often2 + two
+        grid[i], before, last, cell = ids, last, ids, lanes + blocks * (one + 2 * two)
     return np.ascontiguousarray(grid.T)
 
 

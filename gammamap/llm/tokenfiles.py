@@ -8,10 +8,13 @@ decode on their own, so a lost task repeats only its part.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,24 +37,26 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
 
-    def add(self, words: set[bytes]) -> None:
+    def of(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each of the distinct ``words``."""
         if len(self) > REMEMBERED:
             self.clear()
-            new = list(words)
-        else:
-            new = list(words - self.keys())
+        new = [w for w in words if w not in self]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            self.update(zip(part, (np.array(c.ids, "<u4").tobytes() for c in coded)))
+            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.update(zip(part, (array("I", c.ids).tobytes() for c in coded)))
+        return list(map(self.__getitem__, words))
 
 
-def token_packer(path: str, words_apart: bool) -> Callable[[list[str | None]], list[bytes]]:
+@cache
+def token_packer(path: str, words_apart: bool) -> Callable[[pa.Array], list[bytes]]:
     """A function from texts to their token ids, packed as little-endian 32-bit numbers.
 
     ``words_apart`` says that the tokenizer drops white space and never joins
     across it; each distinct word is then tokenized once.  Special strings in a
-    text are handled as the tokenizer does by default.
+    text are handled as the tokenizer does by default.  A Python worker keeps the function, and the
+    words it knows, from task to task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task is the unit of parallel work
     tokenizer = Tokenizer.from_file(path)
@@ -59,13 +64,20 @@ def token_packer(path: str, words_apart: bool) -> Callable[[list[str | None]], l
     tokenizer.no_padding()
     if not words_apart:
         return lambda texts: [np.array(c.ids, "<u4").tobytes() for c in tokenizer.encode_batch_fast(
-            [t or "" for t in texts], add_special_tokens=False)]
+            [t or "" for t in texts.to_pylist()], add_special_tokens=False)]
     known = WordIds(tokenizer)
 
-    def pack(texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
-        known.add(set().union(*split))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    def pack(texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        packed, which = known.of(words.dictionary.to_pylist()), words.indices.to_numpy()
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        first, each = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        data = np.frombuffer(b"".join(packed), "<u4")[
+            np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], each)].tobytes()
+        cuts = 4 * ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return [data[a:z] for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
     return pack
 
 
@@ -107,9 +119,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
         held = 0
         for b in batches:
             # Few texts at a time, so that one group never holds much more than it should.
-            for at in range(0, b.num_rows, 256):
-                some = b.slice(at, 256)
-                for doc, packed in zip(some.column(0).to_pylist(), pack(some.column(1).to_pylist())):
+            for at in range(0, b.num_rows, 1024):
+                some = b.slice(at, 1024)
+                for doc, packed in zip(some.column(0).to_pylist(), pack(some.column(1))):
                     ids.append(-1 << 63 if doc is None else doc)
                     texts.append(packed + end)
                     held += len(texts[-1]) // 4
