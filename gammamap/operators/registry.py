@@ -40,11 +40,19 @@ def current_registry(events: DataFrame) -> DataFrame:
 
 
 def merge_registry(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert: rows of updated detectors replace theirs, new ones are added, others stay."""
+    """Upsert: a detector keeps the state of its later event, from ``updates`` on a tie.
+
+    ``updates`` may come from a part of the log.  ``events`` is then the larger of
+    both counts, as the two parts may share events.
+    """
     if existing is None:
         return updates
-    kept = existing.join(updates.select("detector_id"), "detector_id", "left_anti")
-    return kept.unionByName(updates)
+    both = existing.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)))
+    latest = F.max_by(F.struct(*STATE, "retired"), F.struct("last_event_ts", "_new"))
+    return both.groupBy("detector_id").agg(
+        latest.alias("_l"), F.min("first_registered").alias("first_registered"),
+        F.max("last_event_ts").alias("last_event_ts"), F.max("events").alias("events")).select(
+        *[F.col(f"_l.{c}").alias(c) if c in (*STATE, "retired") else F.col(c) for c in updates.columns])
 
 
 def registry_history(events: DataFrame) -> DataFrame:
@@ -57,12 +65,17 @@ def registry_history(events: DataFrame) -> DataFrame:
                      is_last.alias("is_current"))
 
 
-def merge_history(existing: DataFrame | None, existing_events: DataFrame | None,
-                  new_events: DataFrame) -> DataFrame:
-    """Fold late events into a history: detectors with new events are recomputed, others kept."""
-    if existing is None or existing_events is None:
-        return registry_history(new_events)
-    touched = new_events.select("detector_id").distinct()
-    kept = existing.join(touched, "detector_id", "left_anti")
-    redo = existing_events.join(touched, "detector_id", "left_semi").unionByName(new_events)
-    return kept.unionByName(registry_history(redo))
+def merge_history(existing: DataFrame | None, events: DataFrame) -> DataFrame:
+    """Fold new events, late ones included, into a history.
+
+    Detectors with new events are recomputed from their own history, others are
+    kept as they are.  Copies of events that the history holds add nothing.
+    """
+    if existing is None:
+        return registry_history(events)
+    touched = events.select(F.col("detector_id").alias("_id")).distinct()
+    same = F.col("detector_id").eqNullSafe(F.col("_id"))
+    columns = ["event_id", "detector_id", "action", *STATE, "event_ts"]
+    earlier = existing.join(touched, same, "left_semi").withColumnRenamed("valid_from", "event_ts")
+    return existing.join(touched, same, "left_anti").unionByName(
+        registry_history(earlier.select(columns).union(events.select(columns))))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gammamap.functions.timefmt import good_time
-from gammamap.operators.registry import clean_action, current_registry, merge_registry, registry_history, unique_events
+from gammamap.operators.registry import (clean_action, current_registry, merge_history, merge_registry, registry_history,
+                                         unique_events)
+from gammamap.session import run_folder
 from gammamap.sources.store import read_latest, write_next
 from gammamap.sources.tables import load_table, readings
 
@@ -37,6 +39,22 @@ def write_registry_history(spark: SparkSession, root: str, path: str) -> str:
     return write_next(detector_registry_history(spark, root), path)
 
 
+def registry_history_merge(spark: SparkSession, root: str, path: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge the change log into a saved history in ``batches`` ranges of event ids, and return the history.
+
+    ``path`` is a versioned table, a new one by default.  Every merge writes one version, so a
+    stopped run leaves the last whole version, and offering the log again completes it.
+    """
+    path = path or run_folder(spark, "registry-history")
+    events = load_table(spark, root, "detector_events")
+    first, last = events.agg(F.min("event_id"), F.max("event_id")).first()
+    span = ((last or 0) - (first or 0)) // batches + 1
+    for i in range(batches):
+        part = events.where(F.floor((F.col("event_id") - F.lit(first or 0)) / span) == i)
+        write_next(merge_history(read_latest(spark, path), part), path)
+    return read_latest(spark, path)
+
+
 def readings_with_detector_state(spark: SparkSession, root: str) -> DataFrame:
     """Every reading with the registry state that its detector had when it measured.
 

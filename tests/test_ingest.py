@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from gammamap.operators.registry import merge_history, registry_history
+from gammamap.operators.registry import current_registry, merge_history, merge_registry, registry_history
 from gammamap.plans import alarms, heatmaps, ingest, registry
 from gammamap.sources import store
 from gammamap.sources.store import read_latest
@@ -137,6 +137,23 @@ def test_history_merge_of_late_events_equals_full_history(spark, odd_root):
     events = load_table(spark, odd_root, "detector_events")
     early = events.filter(F.col("event_id") % 2 == 0)
     late = events.filter(F.col("event_id") % 2 == 1)
-    merged = merge_history(registry_history(early), early, late)
+    merged = merge_history(registry_history(early), late)
     full = registry_history(events)
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, full.select(*merged.columns).collect()))
+
+
+def test_history_merge_resumes_and_ignores_copies(spark, odd_root, tmp_path):
+    full = sorted(map(repr, registry.detector_registry_history(spark, odd_root).collect()))
+    for batches in (1, 4):
+        # The second run offers the whole log again to a history that has it.
+        for _ in range(2):
+            merged = registry.registry_history_merge(spark, odd_root, f"{tmp_path}/history-{batches}", batches)
+            assert sorted(map(repr, merged.collect())) == full
+
+
+def test_registry_merge_keeps_newer_state(spark, odd_root):
+    events = load_table(spark, odd_root, "detector_events")
+    whole = current_registry(events)
+    middle = events.agg(F.percentile_approx("event_ts", 0.5)).first()[0]
+    merged = merge_registry(whole, current_registry(events.where(F.col("event_ts") < middle)))
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, whole.collect()))

@@ -15,6 +15,7 @@ CASES = [
     (ingest.readings_incremental_load, ingest.READINGS_STORE_SQL),
     (registry.detector_registry_current, registry.DETECTOR_REGISTRY_CURRENT_SQL),
     (registry.detector_registry_history, registry.DETECTOR_REGISTRY_HISTORY_SQL),
+    (registry.registry_history_merge, registry.DETECTOR_REGISTRY_HISTORY_SQL),
 ]
 
 
