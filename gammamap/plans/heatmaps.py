@@ -16,6 +16,7 @@ from gammamap.presets import (
     CAMPUS_WIDE,
     CELL_DEG,
     COUNT_CAP,
+    GOOD_TIME_HI,
     MARCH_11,
     NORTH_QUAD,
     NORTH_QUAD_ORIGIN,
@@ -106,10 +107,21 @@ def write_detector_position_means(spark: SparkSession, root: str, out_path: str)
 TRACK_ORDER = ["time_s", "lat", "lon", "gamma_cps", "neutron_cps", "upload_ts", "batch_id"]
 
 
+def _track_bucket(t):
+    """Hour of a time in seconds; later times are taken for milli- or microseconds, so that they open no more buckets.
+
+    Never falls as the time grows.
+    """
+    seconds, millis = GOOD_TIME_HI, 1000 * GOOD_TIME_HI
+    return F.when(t < seconds, F.floor(t / 3600)).when(
+        t < millis, seconds // 3600 + F.floor((t - seconds) / 3_600_000)).otherwise(
+        (seconds + millis // 1000) // 3600 + F.floor((t - millis) / 3_600_000_000))
+
+
 def detector_track(spark: SparkSession, root: str) -> DataFrame:
     """Time-ordered track of the busiest detector with step distance and elapsed time."""
     rows = _busiest_rows(spark, root).distinct()
-    seq = sequence_rows(rows, TRACK_ORDER, F.floor(F.col("time_s") / 3600), ["time_s", "lat", "lon"])
+    seq = sequence_rows(rows, TRACK_ORDER, _track_bucket(F.col("time_s")), ["time_s", "lat", "lon"])
     return seq.select(
         "seq", "time_s", "lat", "lon", "gamma_cps",
         (F.col("time_s") - F.col("prev_time_s")).alias("dt_s"),
