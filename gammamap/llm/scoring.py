@@ -1,8 +1,7 @@
 """Score texts with an n-gram language model learned from the corpus.
 
 Counting is one pass per order: each task sums its own n-grams and Spark adds them
-up.  N-grams are kept from two occurrences on, and only those whose parts were kept are
-counted at all.  A word's probability is its discounted share after the longest known
+up.  Every n-gram is kept, from one occurrence on.  A word's probability is its discounted share after the longest known
 context plus the weight left over times the probability after the shorter one; at the
 bottom are add-one word frequencies, which also give unknown words a chance.
 """
@@ -104,10 +103,9 @@ def _ngram_counts(texts: DataFrame, model: NgramModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, length = Reader(model), len(model.levels) + 1
         for b in batches:
-            for ids, counts, place in reader.tokens(b.column(0).to_pylist()):
+            for ids, _, place in reader.tokens(b.column(0).to_pylist()):
                 _, node = reader.walk(ids, place, np.ones(len(ids)))
-                good = (node >= 0) & (counts > 1)
-                at = np.flatnonzero(good[1:] & good[:-1] & (place[1:] >= length)) + 1
+                at = np.flatnonzero(place >= length)
                 pairs = np.stack([node[at - 1], ids[at]], axis=1)
                 pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
                 first = np.ones(len(pairs), bool)
@@ -115,7 +113,7 @@ def _ngram_counts(texts: DataFrame, model: NgramModel) -> DataFrame:
                 n = np.diff(np.flatnonzero(first), append=len(pairs))
                 yield pa.RecordBatch.from_arrays([*map(pa.array, (pairs[first, 0], pairs[first, 1], n))], ["context", "word", "n"])
     return texts.select("text").mapInArrow(run, "context long, word long, n long").groupBy("context", "word").agg(
-        F.sum("n").alias("n")).where("n > 1")
+        F.sum("n").alias("n"))
 
 
 def _shard(rows: DataFrame, sort: list[str], write) -> dict[int, int]:
