@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: What may be a secret: a run of at least 16 characters that keys, tokens and hashes are written in.
 CANDIDATE = r"[A-Za-z0-9+/=_\-]{16,}"
+#: A name and its sign at the end of what stands before a candidate in the same word.
+NAMED = r"([A-Za-z][A-Za-z0-9_\-]*)[\"']*([=:])[^A-Za-z0-9]*$"
 #: Places whose findings are usually made up for show.
 SAMPLE_PATH = r"(?i)(^|[/_.\-])(test|tests|example|examples|sample|samples|fixture|fixtures|doc|docs|mock)([/_.\-]|$)"
 #: Documents that a word must occur in to count as ordinary.
@@ -29,6 +31,8 @@ NUMBERS = ["length", "digits", "letter_digit", "lower_upper", "vowel_consonant",
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Every candidate in ``docs`` (doc_id, text): one row each with its word's place and its neighbours.
 
+    ``part`` numbers the candidates of a word from 0.  Where the word itself names
+    the candidate, as in ``"name":"value"``, that name and sign stand before it.
     ``path`` names the column with the document's path, if it has one.  Null and
     empty texts have no candidates.
     """
@@ -37,10 +41,16 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
                          words.alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("word"))),
                       lambda x: (F.length(x["word"]) >= 16) & x["word"].rlike(CANDIDATE))
-    return listed.withColumn("at", F.explode(places)).select(
-        "doc_id", "path", F.col("at.place").alias("place"), F.regexp_extract("at.word", CANDIDATE, 0).alias("value"),
+    split = listed.withColumn("at", F.explode(places)).select(
+        "doc_id", "path", F.col("at.place").alias("place"), F.split("at.word", CANDIDATE).alias("between"),
+        F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0)).alias("values"),
         F.slice("words", F.greatest(F.col("at.place") - 1, F.lit(1)), F.least(F.col("at.place"), F.lit(2))).alias("before"),
         F.slice("words", F.col("at.place") + 2, F.lit(1)).alias("after"))
+    lead = F.concat(F.when(F.col("part") > 0, F.get("values", F.col("part") - 1)).otherwise(""), F.get("between", F.col("part")))
+    named = F.array(F.regexp_extract("lead", NAMED, 1), F.regexp_extract("lead", NAMED, 2))
+    return split.select("*", F.posexplode("values").alias("part", "value")).withColumn("lead", lead).select(
+        "doc_id", "path", "place", "part", "value",
+        F.when(F.col("lead").rlike(NAMED), named).otherwise(F.col("before")).alias("before"), "after")
 
 
 def ordinary_words(docs: DataFrame, documents: int = COMMON) -> DataFrame:
@@ -74,7 +84,7 @@ def _features(found: DataFrame, words: DataFrame) -> DataFrame:
 
 def train_forest(findings: DataFrame, words: DataFrame, trees: int = 20, sample: int = SAMPLE) -> PipelineModel | None:
     """Grow the forest from ``findings``: columns of :func:`candidates` and ``real`` (0/1).  None without both labels."""
-    labelled = findings.where("real in (0, 1)").orderBy(F.xxhash64("value", "doc_id", "place"), "value", "doc_id", "place").limit(sample)
+    labelled = findings.where("real in (0, 1)").orderBy(F.xxhash64("value", "doc_id", "place"), "value", "doc_id", "place", "part").limit(sample)
     inputs = _features(labelled, words).select(F.col("real").cast("double").alias("real"), "neighbours", *NUMBERS)
     if inputs.select("real").distinct().count() < 2:
         return None
@@ -88,11 +98,11 @@ def train_forest(findings: DataFrame, words: DataFrame, trees: int = 20, sample:
 def scan_secrets(found: DataFrame, words: DataFrame, forest: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
     """Judge ``found`` (columns of :func:`candidates`).
 
-    Returns ``doc_id``, ``place`` (the word's number in the text, from 0), ``value``,
-    ``probability`` that it is a secret, and ``secret``.  Without a forest every
+    Returns ``doc_id``, ``place`` (the word's number in the text, from 0), ``part``
+    (the candidate's number in the word), ``value``, ``probability`` that it is a secret, and ``secret``.  Without a forest every
     candidate counts as a secret, with an unknown probability.
     """
     if forest is None:
-        return found.select("doc_id", "place", "value", F.lit(None).cast("double").alias("probability"), F.lit(True).alias("secret"))
+        return found.select("doc_id", "place", "part", "value", F.lit(None).cast("double").alias("probability"), F.lit(True).alias("secret"))
     judged = forest.transform(_features(found, words)).withColumn("probability", vector_to_array("probability")[1])
-    return judged.select("doc_id", "place", "value", "probability", (F.col("probability") >= threshold).alias("secret"))
+    return judged.select("doc_id", "place", "part", "value", "probability", (F.col("probability") >= threshold).alias("secret"))
