@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gammamap.llm.common import documents, fold, keep_texts, map_texts
@@ -28,6 +28,10 @@ SHORTEST = 4
 #: Labelled documents of each class that the model is fitted on at most; others are left out by hash.
 SAMPLE = 8000
 DICTIONARY_BYTES = 4096
+#: Evidence (log-likelihood ratio) from which a word start marks toxic text.
+EVIDENCE = 15.0
+#: Share of the best start's evidence that is enough where labels are few.
+BEST = 0.6
 #: Probability from which a text counts as toxic.
 THRESHOLD = 0.3
 MARGINS = range(3, 13)
@@ -116,23 +120,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     """Fit on the documents that ``labels`` (doc_id, toxic 0/1) names; None without both classes.
 
     At most ``sample`` documents of each class are used, chosen by a hash of
-    their id.  Three quarters train the dictionaries, the rest calibrates them.
+    their id.  Three quarters of each class train the dictionaries, the rest
+    calibrates them; the only document of a class does both.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw"))
     chosen = labels.where("toxic = 1").orderBy("draw", "doc_id").limit(sample).union(
         labels.where("toxic = 0").orderBy("draw", "doc_id").limit(sample))
     texts = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
-    calibrates = F.pmod(F.xxhash64("draw"), F.lit(4)) == 0
-    train = texts.where(~calibrates)
+    ranks = texts.select("doc_id", "toxic", "draw").distinct().withColumns({
+        "rank": F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "doc_id")),
+        "alone": F.count("*").over(Window.partitionBy("toxic")) == 1})
+    texts = materialize(texts.join(F.broadcast(ranks.drop("draw")), ["doc_id", "toxic"]), "ranked")
+    train = texts.where("rank % 4 <> 2")
+    calibrates = (F.col("rank") % 4 == 2) | F.col("alone")
     size = {r[0]: r[1] for r in train.groupBy("toxic").count().collect()}
     if len(size) < 2:
         return None
     counts = materialize(_fragment_counts(train), "starts")
-    expected = F.col("ordinary") * (size[1] / size[0])
-    marks = {r[0] for r in counts.where(~F.col("whole") & (F.col("toxic") >= 6) & (F.col("toxic") > 3 * expected) & (
-        F.col("toxic") - expected > 3 * F.sqrt(F.col("toxic") + expected + 1))).orderBy(
-        F.desc("toxic"), "start").limit(5000).select("start").collect()}
+    share = size[1] / (size[0] + size[1])
+    term = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+    holders = F.col("toxic") + F.col("ordinary")
+    ranked = counts.where(~F.col("whole") & (F.col("toxic") * size[0] > 3 * F.col("ordinary") * size[1])).withColumn(
+        "evidence", 2 * (term(F.col("toxic"), holders * share) + term(F.col("ordinary"), holders * (1 - share))))
+    # Few labels give little evidence for any start: then the best ones count.
+    best = ranked.agg(F.max("evidence")).first()[0] or 0.0
+    marks = {r[0] for r in ranked.where(F.col("evidence") >= min(EVIDENCE, BEST * best)).orderBy(
+        F.desc("evidence"), "start").limit(5000).select("start").collect()}
     whole = counts.where("whole")
     marked = lambda s: any(s[:k] in marks for k in range(SHORTEST, len(s) + 1))
     toxic = [(s, n) for s, n in whole.where("toxic > 0").orderBy(F.desc("toxic"), "start").limit(200_000).select(
