@@ -1,11 +1,11 @@
 """Phrase collocations: word sequences that occur together more often than their parts would by chance.
 
-Phrases are counted by prefix-free parsing.  Each piece of text between punctuation is
-cut into chunks wherever a word's content triggers a cut, so equal passages give equal
-chunks wherever they stand.  Equal chunks are first added up into a dictionary, and the
-phrases inside each distinct chunk then count as often as the chunk occurs.  A chunk
-also holds the first words of the next one, after a line feed; a phrase counts in the
-chunk that it begins in, so each occurrence counts once.
+Phrases are counted by prefix-free parsing.  Each text is cut into chunks wherever a
+word's content triggers a cut, so equal passages give equal chunks wherever they stand.
+Equal chunks are first added up into a dictionary, and the phrases inside each distinct
+chunk then count as often as the chunk occurs.  A chunk also holds the first words of
+the next one, after a mark; a phrase counts in the chunk that it begins in, so each
+occurrence counts once.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gammamap.llm.common import documents
+from gammamap.llm.common import by_size, documents
 from gammamap.session import materialize
 
 #: Every how many words, on average, a word triggers a cut.
-CUT_EVERY = 13
+CUT_EVERY = 53
 #: Bytes of chunks whose phrases a task adds up at once.
-HELD_BYTES = 16 << 20
-SPACE, BREAK = 0x20, 0x0A
+HELD_BYTES = 2 << 20
+#: Separators inside chunks: of words, of pieces, of the words that the next chunk begins with, and of chunks.
+SPACE, BREAK, NEXT, END = b" \n\t\v"
 
 
 def _plain_bytes() -> np.ndarray:
@@ -37,44 +38,42 @@ def _plain_bytes() -> np.ndarray:
     return table
 
 
-def _joined(texts: pa.Array) -> bytes:
-    """The texts' bytes, each with a line feed after it."""
-    return b"".join([part for t in pc.fill_null(texts, "").cast(pa.binary()).to_pylist() for part in (t, b"\n")])
-
-
 def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where words begin and end in ``data``, which ends with a separator."""
-    apart = (data == SPACE) | (data == BREAK)
+    apart = (data == SPACE) | (data == BREAK) | (data == NEXT) | (data == END)
     edges = np.flatnonzero(np.diff(apart, prepend=True))
     return edges[::2], edges[1::2]
 
 
+def _starts_of(groups: np.ndarray) -> np.ndarray:
+    """Whether each element begins a new run of equal ones."""
+    return np.append(True, groups[1:] != groups[:-1])
+
+
 def _chunks(texts: pa.Array, overlap: int) -> tuple[list[bytes], np.ndarray]:
     """The chunks of ``texts``, and the number of the text that each is from."""
-    data = _plain_bytes()[np.frombuffer(_joined(texts), np.uint8)]
+    texts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+    data = _plain_bytes()[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     starts, ends = _word_bounds(data)
     if not len(starts):
         return [], starts
-    piece = np.cumsum(data == BREAK)[starts]
+    source = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    piece = _starts_of(np.cumsum(data == BREAK)[starts])
     content = np.add.reduceat(np.append(data, 0).astype(np.int64) ** 3, np.stack([starts, ends], 1).ravel())[::2]
-    first = np.append(True, piece[1:] != piece[:-1])
-    begin = np.flatnonzero(first | (content % CUT_EVERY == 0))
+    begin = np.flatnonzero(_starts_of(source) | (content % CUT_EVERY == 0))
     after = np.append(begin[1:], len(starts))  # the word after the chunk
-    last = np.append(np.flatnonzero(first)[1:], len(starts))[np.cumsum(first)[begin] - 1]  # the word after its piece
-    beyond = np.minimum(after + overlap, last)
-    text = data.tobytes()
-    made = [text[a:b] + b"\n" + text[b:c] if c > b else text[a:b] for a, b, c in zip(
-        starts[begin].tolist(), ends[after - 1].tolist(), ends[beyond - 1].tolist())]
-    sizes = pc.binary_length(pc.fill_null(texts, "").cast(pa.binary())).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    return made, np.searchsorted(np.cumsum(sizes), starts[begin], side="right")
+    piece_end = np.append(np.flatnonzero(piece)[1:], len(starts))[np.cumsum(piece)[after - 1] - 1]
+    beyond = np.minimum(after + overlap, piece_end)
+    plain, mark = data.tobytes(), bytes([NEXT])
+    return [plain[a:b] + mark + plain[b:c] if c > b else plain[a:b] for a, b, c in zip(
+        starts[begin].tolist(), ends[after - 1].tolist(), ends[beyond - 1].tolist())], source[begin]
 
 
 def chunk_dictionary(docs: DataFrame, longest: int = 3) -> DataFrame:
     """Distinct chunks of ``docs`` (lang, text) for phrases of up to ``longest`` words: lang, chunk, times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, b.num_rows, 1024):
-                some = b.slice(at, 1024)
+            for some in by_size(b, 1):
                 made, source = _chunks(some.column(1), longest - 1)
                 found = pa.table({"lang": some.column(0).take(pa.array(source)), "chunk": pa.array(made, pa.binary())})
                 counted = found.group_by(["lang", "chunk"]).aggregate([([], "count_all")])
@@ -85,15 +84,13 @@ def chunk_dictionary(docs: DataFrame, longest: int = 3) -> DataFrame:
 
 def _phrases(found: pa.Table, longest: int) -> pa.Table:
     """Add up the phrases of a table of chunks: lang, phrase, times.  The empty phrase counts all words."""
-    data = np.frombuffer(b"".join([part for c in found["chunk"].to_pylist() for part in (c, b"\n\n")]), np.uint8)
+    data = np.frombuffer(b"\v".join([*found["chunk"].to_pylist(), b""]), np.uint8)
     starts, ends = _word_bounds(data)
-    # A chunk ends with two line feeds; a single one stands before the words of the next chunk.
-    breaks = data == BREAK
-    closed = np.cumsum(breaks & np.append(breaks[1:], False))
-    chunk = closed[starts]
-    opened = np.cumsum(breaks)
-    first = np.append(True, chunk[1:] != chunk[:-1])
-    own = opened[starts] == opened[starts[first]][np.cumsum(first) - 1]
+    chunk = np.cumsum(data == END)[starts]
+    piece = np.cumsum((data == END) | (data == BREAK))[starts]
+    marks = np.cumsum(data == NEXT)[starts]
+    first = _starts_of(chunk)
+    own = marks == marks[first][np.cumsum(first) - 1]
     sizes = ends - starts
     packed = data[np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())]
     offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
@@ -102,7 +99,7 @@ def _phrases(found: pa.Table, longest: int) -> pa.Table:
     parts = []
     for n in range(1, min(longest, len(sizes)) + 1):
         count = len(sizes) - n + 1
-        whole = np.flatnonzero(own[:count] & (chunk[:count] == chunk[n - 1:]))
+        whole = np.flatnonzero(own[:count] & (piece[:count] == piece[n - 1:]))
         several = [words.take(pa.array(whole + k)) for k in range(n)]
         phrase = pc.binary_join_element_wise(*several, b" ") if n > 1 else several[0]
         of = pa.array(chunk[whole])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "bin
          "array<long>": pa.list_(pa.int64())}
 
 
+def by_size(batch: pa.RecordBatch, column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Split ``batch`` so that the texts of a part have about ``most`` bytes, or are one text."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(upto // most)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def map_texts(docs: DataFrame, fields: dict[str, str], start: Callable[[], Callable[[list], tuple]]) -> DataFrame:
     """Return doc_id and ``fields`` (name: type) computed from the text of every row of ``docs``.
 
