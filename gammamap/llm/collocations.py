@@ -6,6 +6,11 @@ Equal chunks are first added up into a dictionary, and the phrases inside each d
 chunk then count as often as the chunk occurs.  A chunk also holds the first words of
 the next one, after a mark; a phrase counts in the chunk that it begins in, so each
 occurrence counts once.
+
+Only frequent phrases are wanted, and a phrase is no more frequent than its parts.  So
+words are counted first, then pairs of frequent words, and so on.  Which parts are
+frequent is told by a bit table of fixed size.  It may let rare phrases through, which
+are then counted for nothing, but never holds a frequent one back.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from gammamap.session import materialize
 CUT_EVERY = 53
 #: Bytes of chunks whose phrases a task adds up at once.
 HELD_BYTES = 2 << 20
+#: Bits, as a power of two, of the table of frequent phrases, and of one of its segments.
+TABLE_BITS, SEGMENT_BITS = 27, 16
 #: Separators inside chunks: of words, of pieces, of the words that the next chunk begins with, and of chunks.
 SPACE, BREAK, NEXT, END = b" \n\t\v"
 
@@ -82,8 +89,47 @@ def chunk_dictionary(docs: DataFrame, longest: int = 3) -> DataFrame:
         run, "lang string, chunk binary, times long").groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
 
 
-def _phrases(found: pa.Table, longest: int) -> pa.Table:
-    """Add up the phrases of a table of chunks: lang, phrase, times.  The empty phrase counts all words."""
+def _places(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The place in the bit table of the phrase of ``size`` words that begins at each word."""
+    if len(starts) < size:
+        return np.zeros(0, np.int64)
+    sizes = ends - starts
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    letters = (data[np.repeat(starts, sizes) + within].astype(np.uint64) + np.uint64(7)) ** 3
+    word = np.add.reduceat(letters * (within.astype(np.uint64) * np.uint64(2) + np.uint64(1)) ** 5, np.cumsum(sizes) - sizes)
+    mixed = np.zeros(len(starts) - size + 1, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ word[k:len(word) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed * np.uint64(0xD1342543DE82EF95) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def _bit_table(often: DataFrame, size: int) -> np.ndarray:
+    """The bit table of the phrases of ``size`` words in ``often`` (phrase), as bytes."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            data = np.frombuffer(b"\n".join([*b.column(0).to_pylist(), b""]), np.uint8)
+            found = np.unique(_places(data, *_word_bounds(data), size)[::size])
+            yield pa.RecordBatch.from_arrays([pa.array(found >> SEGMENT_BITS), pa.array(found)], ["segment", "place"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments: dict[int, np.ndarray] = {}
+        for b in batches:
+            place = b.column(1).to_numpy()
+            for segment in np.unique(place >> SEGMENT_BITS).tolist():
+                bits = segments.setdefault(segment, np.zeros(1 << SEGMENT_BITS, bool))
+                bits[place[place >> SEGMENT_BITS == segment] - (segment << SEGMENT_BITS)] = True
+        for segment, bits in segments.items():
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([np.packbits(bits).tobytes()])], ["segment", "bits"])
+    table = np.zeros((1 << TABLE_BITS - SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
+    for segment, bits in often.select("phrase").mapInArrow(place, "segment long, place long").repartition("segment").mapInArrow(
+            pack, "segment long, bits binary").collect():
+        table[segment] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
+def _phrases(found: pa.Table, size: int, parts: np.ndarray | None) -> pa.Table:
+    """Add up the phrases of ``size`` words whose parts are in the bit table ``parts``: lang, phrase, times."""
     data = np.frombuffer(b"\v".join([*found["chunk"].to_pylist(), b""]), np.uint8)
     starts, ends = _word_bounds(data)
     chunk = np.cumsum(data == END)[starts]
@@ -91,49 +137,63 @@ def _phrases(found: pa.Table, longest: int) -> pa.Table:
     marks = np.cumsum(data == NEXT)[starts]
     first = _starts_of(chunk)
     own = marks == marks[first][np.cumsum(first) - 1]
-    sizes = ends - starts
-    packed = data[np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())]
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
-    lang, times = found["lang"].combine_chunks(), found["times"].combine_chunks()
-    parts = []
-    for n in range(1, min(longest, len(sizes)) + 1):
-        count = len(sizes) - n + 1
-        whole = np.flatnonzero(own[:count] & (piece[:count] == piece[n - 1:]))
-        several = [words.take(pa.array(whole + k)) for k in range(n)]
-        phrase = pc.binary_join_element_wise(*several, b" ") if n > 1 else several[0]
-        of = pa.array(chunk[whole])
-        parts.append(pa.table({"lang": lang.take(of), "phrase": phrase, "times": times.take(of)}).group_by(
-            ["lang", "phrase"]).aggregate([("times", "sum")]))
-    total = parts[0].group_by("lang").aggregate([("times_sum", "sum")])
-    parts.append(pa.table({"lang": total["lang"], "phrase": pa.array([b""] * len(total)), "times_sum": total["times_sum_sum"]}))
-    return pa.concat_tables(p.select(["lang", "phrase", "times_sum"]) for p in parts).rename_columns(["lang", "phrase", "times"])
-
-
-def phrase_counts(chunks: DataFrame, longest: int = 3) -> DataFrame:
-    """How often each phrase of 1 to ``longest`` words occurs: lang, phrase, times.  The empty phrase counts all words."""
+    count = max(len(starts) - size + 1, 0)
+    wanted = own[:count] & (piece[:count] == piece[size - 1:])
+    if parts is not None:
+        place = _places(data, starts, ends, size - 1)
+        often = parts[place >> 3] >> (7 - (place & 7)) & 1 == 1
+        wanted &= often[:count] & often[1:count + 1]
+    whole = np.flatnonzero(wanted)
+    text = data.tobytes()
+    words = pa.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+    phrase = pc.binary_join_element_wise(*(words.take(pa.array(whole + k)) for k in range(size)), b" ")
+    lang, times, of = found["lang"].combine_chunks(), found["times"].combine_chunks(), pa.array(chunk[whole])
+    return pa.table({"lang": lang.take(of), "phrase": phrase, "times": times.take(of)}).group_by(
+        ["lang", "phrase"]).aggregate([("times", "sum")]).select(["lang", "phrase", "times_sum"]).rename_columns(["lang", "phrase", "times"])
+
+
+def _counted(chunks: DataFrame, size: int, parts: np.ndarray | None) -> DataFrame:
+    """How often each phrase of ``size`` words occurs, if its parts are in the bit table ``parts``: lang, phrase, times."""
+    table = None if parts is None else chunks.sparkSession.sparkContext.broadcast(parts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, nbytes = [], 0
         for b in batches:
             held.append(b)
-            size += b.nbytes
-            if size >= HELD_BYTES:
-                yield from _phrases(pa.Table.from_batches(held), longest).to_batches(max_chunksize=100_000)
-                held, size = [], 0
-        if size:
-            yield from _phrases(pa.Table.from_batches(held), longest).to_batches(max_chunksize=100_000)
+            nbytes += b.nbytes
+            if nbytes >= HELD_BYTES:
+                yield from _phrases(pa.Table.from_batches(held), size, table and table.value).to_batches()
+                held, nbytes = [], 0
+        if nbytes:
+            yield from _phrases(pa.Table.from_batches(held), size, table and table.value).to_batches()
     return chunks.mapInArrow(run, "lang string, phrase binary, times long").groupBy("lang", "phrase").agg(
         F.sum("times").alias("times"))
 
 
+def frequent_phrases(chunks: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
+    """Phrases of 1 to ``longest`` words that occur at least ``least`` times: lang, phrase, times.
+
+    The empty phrase stands for all words of a language, frequent or not.
+    """
+    chunks = materialize(chunks, "chunks")
+    words = materialize(_counted(chunks, 1, None), "words")
+    levels = [words.where(F.col("times") >= least)]
+    for size in range(2, longest + 1):
+        levels.append(materialize(_counted(chunks, size, _bit_table(levels[-1], size - 1)).where(F.col("times") >= least), "phrases"))
+    found = words.groupBy("lang").agg(F.sum("times").alias("times")).select("lang", F.lit(b"").alias("phrase"), "times")
+    for level in levels:
+        found = found.unionByName(level)
+    return found.withColumn("phrase", F.col("phrase").cast("string"))
+
+
 def _parts(words: Column) -> Column:
     """The shorter phrases, of two words and more, that lie in ``words``."""
     of_size = lambda n: F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.array_join(F.slice(words, i, n), " "))
     return F.flatten(F.transform(F.sequence(F.lit(2), F.size(words) - 1), of_size))
 
 
-def collocations(counts: DataFrame, least: int = 10, inside: int = 50, top: int = 2000) -> DataFrame:
-    """Rank the phrases in ``counts`` (lang, phrase, times) that occur at least ``least`` times.
+def collocations(often: DataFrame, inside: int = 50, top: int = 2000) -> DataFrame:
+    """Rank the phrases of two words and more in ``often``, as :func:`frequent_phrases` gives them.
 
     A phrase of ``a`` occurrences scores 1,000,000 a² / (l r), rounded down, at the cut
     into parts of l and r occurrences where this is lowest, ties to the earliest cut.
@@ -141,8 +201,6 @@ def collocations(counts: DataFrame, least: int = 10, inside: int = 50, top: int
     their occurrences.  Returns the first ``top`` of each language: lang, rank, phrase,
     a, l, r, n (the language's words) and score.
     """
-    often = materialize(counts.where((F.col("times") >= least) | (F.octet_length("phrase") == 0)).select(
-        "lang", F.col("phrase").cast("string").alias("phrase"), "times"), "phrase-counts")
     found = often.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
     cut = lambda k: F.struct(k.alias("k"), F.array_join(F.slice("words", F.lit(1), k), " ").alias("left"), F.array_join(
         F.slice("words", k + 1, F.size("words") - k), " ").alias("right"))
@@ -165,4 +223,4 @@ def collocations(counts: DataFrame, least: int = 10, inside: int = 50, top: int
 
 def phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words in each language of the documents."""
-    return collocations(phrase_counts(chunk_dictionary(documents(spark, root))))
+    return collocations(frequent_phrases(chunk_dictionary(documents(spark, root))))

@@ -49,22 +49,22 @@ def plain_ranking(counts, longest, least, top):
 def test_phrases_equal_plain_counting(spark, longest):
     rows = [t and t.replace(" b", ", b").replace("a ", "a\t ") for t in texts(5)]
     rows += ["The red fox. The red fox; of THE red fox"] * 6 + ["\x1c odd\x00 word", " , . ", "one two three four five six seven eight " * 40]
-    counts = collocations.phrase_counts(collocations.chunk_dictionary(table(spark, rows), longest), longest)
-    counts = counts.persist()
+    chunks = collocations.chunk_dictionary(table(spark, rows), longest)
     want = plain_counts(rows, longest)
-    assert {(r.lang, bytes(r.phrase).decode()): r.times for r in counts.collect()} == want
-    for least, top in ((10, 2000), (3, 5)):
-        got = collocations.collocations(counts, least=least, top=top)
+    for least, top in ((10, 2000), (2, 5)):
+        often = collocations.frequent_phrases(chunks, longest, least)
+        assert {(r.lang, r.phrase): r.times for r in often.collect()} == {k: v for k, v in want.items() if v >= least or not k[1]}
+        got = collocations.collocations(often, top=top)
         assert sorted(map(tuple, got.collect())) == plain_ranking(want, longest, least, top)
 
 
 def test_no_texts_give_no_phrases(spark):
     for rows in ([], [None, "", " .\n"]):
-        counts = collocations.phrase_counts(collocations.chunk_dictionary(table(spark, rows)))
-        assert collocations.collocations(counts).count() == 0
+        often = collocations.frequent_phrases(collocations.chunk_dictionary(table(spark, rows)))
+        assert collocations.collocations(often).count() == 0
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, b = 4_000_000_007, 4_000_000_009
-    counts = spark.createDataFrame([("en", b"", 9 * b), ("en", b"x", b), ("en", b"y", b), ("en", b"x y", a)], "lang string, phrase binary, times long")
+    counts = spark.createDataFrame([("en", "", 9 * b), ("en", "x", b), ("en", "y", b), ("en", "x y", a)], "lang string, phrase string, times long")
     assert collocations.collocations(counts).first().score == 1_000_000 * a * a // (b * b)
