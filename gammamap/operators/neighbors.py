@@ -17,6 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,6 +172,18 @@ def nearest_neighbors(targets: DataFrame, sites: DataFrame, k: int, radius: floa
                          *[f"site_{c}" for c in site_cols], "site_x", "site_y", "distance")
 
 
+def nearest_others(sites: DataFrame, k: int, radius: float, key: Sequence[str] = ("lat", "lon"),
+                   site_cols: Sequence[str] = ("lat", "lon", "z")) -> DataFrame:
+    """The ``k`` nearest *other* sites of every site, in the columns of :func:`nearest_neighbors`.
+
+    One neighbour more is looked up, because a site is its own nearest one.
+    """
+    found = nearest_neighbors(sites.select(*key, "x", "y"), sites, k + 1, radius, list(key), list(site_cols), list(key))
+    own = reduce(and_, [F.col(c) == F.col(f"site_{c}") for c in key])
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("rank"))
+    return found.filter(~own).withColumn("rank", place).filter(F.col("rank") <= k)
+
+
 def nearest_within(points: DataFrame, sites: DataFrame, radius: float, point_key: Sequence[str],
                    site_key: str, x: str = "x", y: str = "y") -> DataFrame:
     """For each point, the single nearest site closer than ``radius`` (ties to the smaller key).

@@ -12,6 +12,7 @@ lost executor keeps exactly the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -55,16 +56,38 @@ def sample_draw(df: DataFrame, seed: int, key: str | None = None) -> DataFrame:
     return occ.withColumn("_u", unit_hash(seed, *[F.col(c) for c in df.columns], F.col("_occ"))).drop("_occ")
 
 
+def poisson_copies(draw, mean: float) -> Column:
+    """How often a row with the uniform ``draw`` is taken: Poisson distributed with ``mean``."""
+    shares, total, k = [], 0.0, 0
+    while total < 1 - 2 ** -53 and k < mean + 12 * math.sqrt(mean) + 20:
+        total += math.exp(-mean + k * math.log(mean) - math.lgamma(k + 1))
+        shares.append(total)
+        k += 1
+    u = F.col(draw) if isinstance(draw, str) else draw
+    return F.size(F.filter(F.array(*map(F.lit, shares)), lambda s: s <= u))
+
+
+def bootstrap_copies(df: DataFrame, sets: int, seed: int, mean: float = 1.0) -> DataFrame:
+    """How often each row of ``df`` is drawn into each of ``sets`` samples with replacement.
+
+    Adds ``set_no`` from 0 and ``copies``.  A draw depends on the row's content and its
+    number among equal rows only, so files and partitions don't matter.
+    """
+    each = _with_occurrence(df).withColumn("set_no", F.explode(F.sequence(F.lit(0), F.lit(sets - 1))))
+    draw = unit_hash(seed, F.col("set_no"), *[F.col(c) for c in df.columns], F.col("_occ"))
+    return each.withColumn("copies", poisson_copies(draw, mean)).drop("_occ")
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int = 1234, key: str | None = None,
                 replace: bool = False) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly.
 
-    ``replace=True`` draws with replacement through ``DataFrame.sample``
-    (Poisson copies per row), which is reproducible only for the same
-    partitioning of the input.
+    ``replace=True`` draws with replacement: each row comes out a number of times
+    that is Poisson distributed with mean ``fraction``.
     """
     if replace:
-        return df.sample(True, fraction, seed)
+        copies = sample_draw(df, seed, key).withColumn("_copies", poisson_copies("_u", fraction)).filter(F.col("_copies") > 0)
+        return copies.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(df.columns)
     return sample_draw(df, seed, key).filter(F.col("_u") < F.lit(fraction)).drop("_u")
 
 

@@ -13,8 +13,10 @@ the non-negativity edges checked, all as Column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,54 @@ def fit_variogram(bins: DataFrame, ranges: Sequence[float], by: Sequence[str] =
                       F.col("_t.range_m").alias("range_m"),
                       F.greatest(F.col("_t.best.sse"), F.lit(0.0)).alias("sse"),
                       F.col("_t.bins").cast("bigint").alias("bins"))
+
+
+#: Sites up to which a long-range variogram meets every pair, and the side in metres of the cells beyond.
+PAIRED_SITES = 5000
+LAG_CELL = 0.5
+
+
+def _lag_sums(cells: pd.DataFrame, cell: float, max_distance: float, bins: int) -> pd.DataFrame:
+    """Variogram bins from cells (cx, cy, n, s, q) whose pairs at equal offsets are added up by Fourier transform."""
+    cx, cy = (cells[c].to_numpy() - cells[c].min() for c in ("cx", "cy"))
+    reach = int(max_distance / cell) + 1
+    shape = cx.max() + 1 + reach, cy.max() + 1 + reach  # room for every offset up to the distance without wrapping
+
+    def transform(values: pd.Series) -> np.ndarray:
+        grid = np.zeros(shape)
+        grid[cx, cy] = values
+        return np.fft.rfft2(grid)
+    n, s, q = (transform(cells[c]) for c in "nsq")
+    pairs = np.rint(np.fft.irfft2(np.abs(n) ** 2, shape))
+    pairs[0, 0] -= cells.n.sum()  # no site pairs with itself
+    squares = np.fft.irfft2(2 * (np.conj(n) * q).real - 2 * np.abs(s) ** 2, shape)
+    steps = [np.minimum(np.arange(size), size - np.arange(size)) * cell for size in shape]
+    distance = np.hypot(steps[0][:, None], steps[1][None, :])
+    distance[0, 0] = 0.5214 * cell  # the mean distance of two points in a square
+    near = (distance < max_distance) & (pairs > 0)
+    at = (distance[near] / (max_distance / bins)).astype(int)
+    count, length, square = (np.bincount(at, w, bins) / 2 for w in (pairs[near], pairs[near] * distance[near], squares[near]))
+    found = np.flatnonzero(count)
+    return pd.DataFrame({"bin": found.astype("int32"), "pairs": count[found].astype("int64"),
+                         "mean_distance": length[found] / count[found], "gamma": np.maximum(square[found], 0) / (2 * count[found])})
+
+
+def long_range_variogram(sites: DataFrame, max_distance: float, bins: int) -> DataFrame:
+    """Variogram bins for distances at which the pairs of ``sites`` (lat, lon, x, y, z) are too many to meet.
+
+    Few sites are paired one by one.  More are first added up in cells of half a metre;
+    the pairs of cells at each offset then follow from a Fourier transform of the area,
+    so work grows with the area, not with the sites.  That moves a pair by less than a
+    cell, which matters only in bins of few pairs.  The cells of the area must fit a task.
+    """
+    if sites.count() <= PAIRED_SITES:
+        return empirical_variogram(sites, max_distance, bins)
+    mean = sites.agg(F.avg("z")).scalar()
+    cells = sites.select(*[F.floor(F.col(c) / LAG_CELL).alias(f"c{c}") for c in "xy"], (F.col("z") - mean).alias("z")).groupBy(
+        "cx", "cy").agg(F.count("*").alias("n"), F.sum("z").alias("s"), F.sum(F.col("z") ** 2).alias("q"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            yield _lag_sums(pd.concat(parts), LAG_CELL, max_distance, bins)
+    return cells.repartition(1).mapInPandas(run, "bin int, pairs long, mean_distance double, gamma double")

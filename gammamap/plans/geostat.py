@@ -21,6 +21,7 @@ from gammamap.operators.variogram import (
     candidate_ranges,
     empirical_variogram as variogram_bins,
     fit_variogram as fit_model,
+    long_range_variogram as long_range_bins,
     sites_from_readings,
     spherical,
 )
@@ -37,6 +38,7 @@ from gammamap.presets import (
     Box,
     Period,
 )
+from gammamap.session import materialize
 from gammamap.sources.tables import load_table, readings
 
 MAX_DISTANCE_M = 30.0
@@ -91,6 +93,12 @@ def empirical_variogram(spark: SparkSession, root: str) -> DataFrame:
         "bin", "pairs", "mean_distance", "gamma")
 
 
+def long_range_variogram(spark: SparkSession, root: str, max_distance: float = 500.0, bins: int = 50) -> DataFrame:
+    """Semivariogram of the kriging day up to 500 m: over what distance the background stays alike."""
+    sites = materialize(kriging_sites(spark, root), "kriging-sites")
+    return long_range_bins(sites, max_distance, bins).select("bin", "pairs", "mean_distance", "gamma")
+
+
 def variogram_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Semivariogram of the kriging area for every UTC day, one job for all days."""
     rows = clean_readings(readings(spark, root), KRIGING_AREA, cap=COUNT_CAP, good_times=True)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gammamap.functions.coords import round_coordinate
 from gammamap.functions.timefmt import day_label, time_label
 from gammamap.operators.filters import clean_readings
+from gammamap.operators.sampling import bootstrap_copies, sample_rows
 from gammamap.operators.sampling import sample_counts as count_samples
-from gammamap.operators.sampling import sample_rows
 from gammamap.presets import CAMPUS, MARCH_11, SAMPLE_SEED
 from gammamap.sources.tables import readings
 
@@ -35,3 +35,9 @@ def training_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> Da
 def training_sample_report(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
     """The eligible and sampled row counts of the training sample."""
     return count_samples(eligible_day(spark, root), [fraction], SAMPLE_SEED)
+
+
+def bootstrap_training_sets(spark: SparkSession, root: str, sets: int = 10, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Training sets drawn with replacement from the day's readings; rows drawn no times are a set's test data."""
+    rows = eligible_day(spark, root).select("detector_id", "lat", "lon", "gamma_cps", "time_s")
+    return bootstrap_copies(rows, sets, seed).select("set_no", *rows.columns, "copies")
