@@ -36,7 +36,7 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``path`` names the column with the document's path, if it has one.  Null and
     empty texts have no candidates.
     """
-    words = F.split("text", r"[\x20\x09-\x0D]+")
+    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
     listed = docs.select("doc_id", (F.col(path).cast("string") if path else F.lit(None).cast("string")).alias("path"),
                          words.alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("word"))),
