@@ -12,7 +12,10 @@ or column, whose size is bounded by the image width or height.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,20 +113,28 @@ def gaussian_weights(radius: int) -> list[float]:
     return [w / total for w in raw]
 
 
-def _blur_pass(pixels: DataFrame, axis: str, limit: int, weights: list[float], radius: int) -> DataFrame:
-    offs = F.array(*[F.struct(F.lit(o).alias("o"), F.lit(w).alias("w"))
-                     for o, w in zip(range(-radius, radius + 1), weights)])
-    spread = pixels.select("px", "py", "value", F.explode(offs).alias("_k"))
-    spread = spread.withColumn(axis, F.col(axis) + F.col("_k.o")).filter(
-        (F.col(axis) >= 0) & (F.col(axis) < limit))
-    return spread.groupBy("px", "py").agg(F.sum(F.col("value") * F.col("_k.w")).alias("value"))
+def _blur_pass(pixels: DataFrame, axis: str, limit: int, weights: list[float]) -> DataFrame:
+    """Blur along ``axis``: each image row or column is one list, so a pixel is shuffled once."""
+    line = "py" if axis == "px" else "px"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for at, places, values in zip(b["line"], b["places"], b["values"]):
+                full = np.zeros(limit)
+                full[places] = values
+                full = np.convolve(full, weights)[len(weights) // 2:][:limit]
+                kept = np.flatnonzero(full)
+                yield pd.DataFrame({line: np.full(len(kept), at, np.int32), axis: kept.astype(np.int32), "value": full[kept]})
+    lines = pixels.groupBy(F.col(line).alias("line")).agg(F.collect_list(F.struct(axis, "value")).alias("all"))
+    return lines.select("line", F.col(f"all.{axis}").alias("places"), F.col("all.value").alias("values")).mapInPandas(
+        run, f"{line} int, {axis} int, value double")
 
 
 def blur(pixels: DataFrame, width: int, height: int, radius: int = 5, floor: float = 1e-12) -> DataFrame:
     """Separable Gaussian blur with zero padding; keeps pixels with ``value > floor``."""
     w = gaussian_weights(radius)
-    once = _blur_pass(pixels.select("px", "py", F.col("value").cast("double")), "px", width, w, radius)
-    twice = _blur_pass(once, "py", height, w, radius)
+    once = _blur_pass(pixels.select("px", "py", F.col("value").cast("double")), "px", width, w)
+    twice = _blur_pass(once, "py", height, w)
     return twice.filter(F.col("value") > floor)
 
 

@@ -15,8 +15,8 @@ STATE = ["model", "firmware", "phone_model", "owner", "gain"]
 
 
 def clean_action(c="action"):
-    """Action trimmed and lower-cased."""
-    return F.lower(F.trim(F.col(c)))
+    """Action in lower case without surrounding white space."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def unique_events(events: DataFrame) -> DataFrame:

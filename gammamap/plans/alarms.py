@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from gammamap.functions.coords import grid_key, local_x, local_y, round_coordinate
 from gammamap.functions.timefmt import good_time, utc_date
-from gammamap.operators.anomaly import poisson_alarms, stddev_alarms
+from gammamap.operators.anomaly import poisson_alarms, poisson_trigger, stddev_alarms
+from gammamap.operators.cells import connected_cells
 from gammamap.operators.filters import clean_readings, inside_box
 from gammamap.operators.neighbors import nearest_within
 from gammamap.presets import CAMPUS_ORIGIN, CAMPUS_WIDE, CELL_DEG
+from gammamap.session import materialize
 from gammamap.sources.sinks import write_rows_text
 from gammamap.sources.tables import load_table, readings
 from gammamap.sources.uploads import CHANNELS
@@ -183,16 +185,44 @@ def alarm_episodes(spark: SparkSession, root: str, gap: int = 60) -> DataFrame:
     """Campus alarms merged into encounters: one detector's alarms at most ``gap`` seconds apart.
 
     Alarms of one second are merged first, so a session only ever spans distinct seconds.
+    Sessions that touch are merged too, so they last half a second beyond the gap.
     """
     alarms = _campus_alarms(spark, root).filter(good_time("time_s"))
     strongest = F.min(F.struct((-F.col("gamma_cps")).alias("g"), "time_s", "lat", "lon")).alias("top")
     seconds = alarms.groupBy("detector_id", "time_s").agg(F.count(F.lit(1)).alias("n"), strongest)
-    session = F.session_window(F.timestamp_seconds("time_s"), f"{gap + 1} seconds").alias("s")
+    session = F.session_window(F.timestamp_seconds("time_s"), f"{1000 * gap + 500} milliseconds").alias("s")
     merged = seconds.groupBy("detector_id", session).agg(
         F.min("time_s").alias("start_s"), F.max("time_s").alias("end_s"), F.sum("n").alias("alarms"), F.min("top").alias("top"))
     return merged.select("detector_id", "start_s", "end_s", "alarms", (-F.col("top.g")).alias("max_gamma"), "top.lat", "top.lon")
 
 
+SOURCE_CELL_DEG = 0.0001
+
+
+def candidate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate sources: touching cells whose median count is above the alarm trigger, with the nearest known site.
+
+    Readings are added up by cell, detector and count first; medians, totals and
+    positions all follow from that table.
+    """
+    lat0, lon0 = CAMPUS_ORIGIN
+    clean, cell = campus_clean(spark, root), ["lat_key", "lon_key"]
+    counts = materialize(clean.groupBy(
+        grid_key("lat", lat0, SOURCE_CELL_DEG, "floor").alias("lat_key"), grid_key("lon", lon0, SOURCE_CELL_DEG, "floor").alias("lon_key"),
+        "detector_id", "gamma_cps").agg(F.count("*").alias("n"), F.sum("lat").alias("lats"), F.sum("lon").alias("lons")), "cell-counts")
+    medians = counts.groupBy(*cell).agg(F.percentile("gamma_cps", F.lit(0.5), F.col("n")).alias("median_gamma"))
+    hot = materialize(connected_cells(medians.filter(F.col("median_gamma") > poisson_trigger(clean)), *cell), "hot-cells")
+    top = hot.groupBy("part").agg(F.min(F.struct((-F.col("median_gamma")).alias("m"), *cell)).alias("top"), F.count("*").alias("cells"))
+    weight = F.sum(F.col("gamma_cps") * F.col("n"))
+    found = counts.join(hot, cell).groupBy("part").agg(
+        F.sum("n").alias("readings"), F.count_distinct("detector_id").alias("detectors"),
+        (F.sum(F.col("gamma_cps") * F.col("lats")) / weight).alias("lat"), (F.sum(F.col("gamma_cps") * F.col("lons")) / weight).alias("lon"))
+    placed = materialize(found.join(top, "part").select(
+        "top.lat_key", "top.lon_key", (-F.col("top.m")).alias("median_gamma"), "cells", "readings", "detectors", "lat", "lon"), "candidates")
+    return placed.join(_nearest_site(spark, root, placed), ["lat", "lon"], "left").select(
+        *cell, "median_gamma", "cells", "readings", "detectors", "lat", "lon", "site_id", F.col("distance").alias("distance_m"))
+
+
 def source_spectra(spark: SparkSession, root: str) -> DataFrame:
     """Summed spectrum within 50 m of each known site, and of the rest of the campus (``site_id`` null)."""
     rows = readings(spark, root).filter(F.col("spectrum").isNotNull() & inside_box(CAMPUS_WIDE)).select("lat", "lon", "spectrum")

@@ -9,8 +9,10 @@ from gammamap.functions.coords import distance_m, round_coordinate
 from gammamap.functions.timefmt import utc_date
 from gammamap.operators import summary
 from gammamap.operators.filters import clean_readings, inside_box
+from gammamap.operators.sensitivity import relative_sensitivity
 from gammamap.operators.tiles import assign_tiles
 from gammamap.operators.track import sequence_rows
+from gammamap.plans.ingest import clean_readings as cleaned
 from gammamap.presets import (
     CAMPUS_ORIGIN,
     CAMPUS_WIDE,
@@ -29,7 +31,11 @@ from gammamap.sources.tables import readings
 
 def _rounded_campus(spark: SparkSession, root: str, cap: int | None = COUNT_CAP) -> DataFrame:
     """Readings rounded to 5 decimals, then kept when 0 < count < ``cap`` inside the wide box."""
-    r = readings(spark, root).filter(F.col("gamma_cps") > 0)
+    return _rounded(readings(spark, root), cap)
+
+
+def _rounded(r: DataFrame, cap: int | None = COUNT_CAP) -> DataFrame:
+    r = r.filter(F.col("gamma_cps") > 0)
     if cap is not None:
         r = r.filter(F.col("gamma_cps") < cap)
     r = r.select("detector_id", "gamma_cps", "time_s",
@@ -37,17 +43,24 @@ def _rounded_campus(spark: SparkSession, root: str, cap: int | None = COUNT_CAP)
     return r.filter(inside_box(CAMPUS_WIDE))
 
 
-def campus_heat_map(spark: SparkSession, root: str) -> DataFrame:
-    """Mean clean count per 0.0005-degree cell over the wide campus box, all detectors."""
-    rows = _rounded_campus(spark, root)
-    keyed = rows.withColumns({
+def _in_cells(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({
         "lat_key": ((F.col("lat") - F.lit(CAMPUS_ORIGIN[0])) / F.lit(CELL_DEG)).cast("int"),
         "lon_key": ((F.col("lon") - F.lit(CAMPUS_ORIGIN[1])) / F.lit(CELL_DEG)).cast("int")})
-    return keyed.groupBy("lat_key", "lon_key").agg(
+
+
+def campus_heat_map(spark: SparkSession, root: str) -> DataFrame:
+    """Mean clean count per 0.0005-degree cell over the wide campus box, all detectors."""
+    return _in_cells(_rounded_campus(spark, root)).groupBy("lat_key", "lon_key").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("gamma_cps").alias("avg_gamma"),
         F.count_distinct("detector_id").alias("detectors"))
 
 
+def detector_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Each detector's sensitivity relative to those that it shares heat map cells with, from repaired readings."""
+    return relative_sensitivity(_in_cells(_rounded(cleaned(spark, root))), ["lat_key", "lon_key"])
+
+
 def heat_map_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily campus heat maps: mean clean count per cell and UTC day."""
     rows = _rounded_campus(spark, root).withColumn("day", utc_date("time_s")).filter(

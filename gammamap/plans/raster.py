@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gammamap.operators import raster
 from gammamap.presets import CAMPUS_EXTENT, COUNT_CAP, US_MAINLAND
 from gammamap.session import run_folder
+from gammamap.sources.csv import read_points, read_rectangles
 from gammamap.sources.tables import load_table, readings
 
 POINTS_SIZE = (1000, 600)
@@ -54,19 +55,37 @@ def colorize_layer(spark: SparkSession, root: str) -> DataFrame:
     return raster.colorize(blur_layer(spark, root))
 
 
+def _white(pixels: DataFrame) -> DataFrame:
+    return pixels.select("px", "py", *[F.lit(255).alias(c) for c in "rgba"])
+
+
 def scatter_image(spark: SparkSession, root: str) -> DataFrame:
     """The scatter layer as opaque white pixels."""
-    return rasterize_points(spark, root).select("px", "py", *[F.lit(255).alias(c) for c in "rgba"])
+    return _white(rasterize_points(spark, root))
+
+
+def density_image(rects: DataFrame) -> DataFrame:
+    """The blurred, colored density of normalized rectangles on the campus."""
+    w, h = POINTS_SIZE
+    dens = raster.rasterize_rectangles(rects.sparkSession, rects, CAMPUS_EXTENT, w, h)
+    return raster.colorize(raster.blur(dens.select("px", "py", F.col("rectangles").alias("value")), w, h, BLUR_RADIUS))
 
 
 def density_map(spark: SparkSession, root: str) -> DataFrame:
     """Blurred, colored footprint density on the campus with the readings scatter laid over it."""
-    w, h = POINTS_SIZE
     rects = raster.normalize_rectangles(load_table(spark, root, "footprints"))
-    dens = raster.rasterize_rectangles(spark, rects, CAMPUS_EXTENT, w, h)
-    back = raster.colorize(raster.blur(dens.select("px", "py", F.col("rectangles").alias("value")),
-                                       w, h, BLUR_RADIUS))
-    return raster.overlay(back, scatter_image(spark, root))
+    return raster.overlay(density_image(rects), scatter_image(spark, root))
+
+
+def density_map_of_files(spark: SparkSession, points_path: str, rectangles_path: str) -> DataFrame:
+    """The density map drawn from headerless CSV files, read by column position.
+
+    Points are detector, latitude, longitude and count, of which positive ones are
+    drawn; rectangles are two corners, x before y.  Further columns are ignored.
+    """
+    points = read_points(spark, points_path, offset=1, value=3).filter(F.col("value") > 0)
+    return raster.overlay(density_image(read_rectangles(spark, rectangles_path)), _white(
+        raster.rasterize_points(points, CAMPUS_EXTENT, *POINTS_SIZE, x="x", y="y")))
 
 
 def raster_tiles(spark: SparkSession, root: str) -> DataFrame:

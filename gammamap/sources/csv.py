@@ -66,20 +66,28 @@ def read_reading_lines(spark: SparkSession, path: str) -> DataFrame:
         READING_CSV[c].dataType).alias(c) for c in READING_CSV.names], "spectrum")
 
 
-def read_points(spark: SparkSession, path: str, offset: int = 2) -> DataFrame:
+def _quoted_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless CSV whose quoted fields may hold commas, doubled quotes and line breaks; all columns are text."""
+    return spark.read.options(header="false", multiLine="true", quote='"', escape='"').csv(path)
+
+
+def read_points(spark: SparkSession, path: str, offset: int = 1, value: int | None = None) -> DataFrame:
     """Points ``x`` (longitude), ``y`` (latitude) from two adjacent CSV columns starting at ``offset``.
 
-    The record order is latitude then longitude, so column ``offset`` is ``y``.
+    Latitude comes before longitude, as in the network's own files, where the
+    detector stands first.  ``value`` is the place of a number to keep with each point.
     """
-    raw = spark.read.option("header", "false").csv(path)
-    cols = raw.columns
-    return raw.select(F.col(cols[offset + 1]).try_cast("double").alias("x"),
-                      F.col(cols[offset]).try_cast("double").alias("y"))
+    raw = _quoted_csv(spark, path)
+    number = lambda place, name: F.col(raw.columns[place]).try_cast("double").alias(name)
+    return raw.select(number(offset + 1, "x"), number(offset, "y"), *([] if value is None else [number(value, "value")]))
 
 
 def read_rectangles(spark: SparkSession, path: str, offset: int = 0) -> DataFrame:
-    """Rectangles from four CSV columns ``x1, y1, x2, y2`` at ``offset``, corners ordered."""
-    raw = spark.read.option("header", "false").csv(path)
-    c = [F.col(raw.columns[offset + i]).try_cast("double") for i in range(4)]
-    return raw.select(F.least(c[0], c[2]).alias("min_x"), F.least(c[1], c[3]).alias("min_y"),
-                      F.greatest(c[0], c[2]).alias("max_x"), F.greatest(c[1], c[3]).alias("max_y"))
+    """Rectangles from four CSV columns ``x1, y1, x2, y2`` at ``offset``, corners ordered.
+
+    Lines that repeat another one count once, and those without all four numbers are left out.
+    """
+    raw = _quoted_csv(spark, path).distinct()
+    corners = raw.select(*[F.col(raw.columns[offset + i]).try_cast("double").alias(c) for i, c in enumerate(("x1", "y1", "x2", "y2"))])
+    return corners.dropna().select(F.least("x1", "x2").alias("min_x"), F.least("y1", "y2").alias("min_y"),
+                                   F.greatest("x1", "x2").alias("max_x"), F.greatest("y1", "y2").alias("max_y"))

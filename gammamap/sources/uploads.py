@@ -12,10 +12,11 @@ whole-stage generated code with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gammamap.presets import GOOD_TIME_HI, GOOD_TIME_LO
+from gammamap.session import materialize
 
 CHANNELS = 4097
 BASE_FIELDS = 6
@@ -104,6 +105,26 @@ def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_path", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
 
+def import_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Import raw CSV files of any size with line numbers: one row per line, typed, with the reason if it is invalid.
+
+    A line ends at a line feed only.  A large file is read in many pieces; each numbers
+    its own lines, and then starts after the lines of the pieces before it.  The typed
+    lines are written once, so the file itself is read only once.  Columns:
+    file_path, line_no from 1, the reading (null for invalid lines) and reason.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    typed = materialize(parse_lines(lines).drop("line"), "imported-lines")
+    pieces = typed.groupBy("file_path", "piece").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("piece")) - F.col("n")
+    starts = pieces.select("file_path", "piece", (before + 1 - F.col("first")).alias("shift"))
+    return typed.join(starts, ["file_path", "piece"]).select(
+        "file_path", (F.col("at") + F.col("shift")).alias("line_no"),
+        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in READING_COLUMNS], "reason")
+
+
 def ingest_uploads(lines: DataFrame, readings_path: str, quarantine_path: str,
                    mode: str = "overwrite") -> None:
     """Write valid lines to a readings table and invalid ones to a quarantine table."""
