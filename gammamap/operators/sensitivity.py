@@ -42,7 +42,7 @@ def _sums(detectors: DataFrame, logs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _groups(linked: np.ndarray) -> np.ndarray:
     """A number for each cell that is the same for all cells linked with it, directly or through others."""
-    group = np.arange(len(linked))
+    group, linked = np.arange(len(linked)), linked | np.eye(len(linked), dtype=bool)
     while True:
         least = np.where(linked, group[None, :], len(group)).min(axis=1)
         if (least == group).all():
