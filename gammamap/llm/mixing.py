@@ -67,16 +67,19 @@ def _split(units: DataFrame, shards: int, seed: int) -> DataFrame:
     return units.select("source_no", "unit", "shard")
 
 
-def mixture(docs: DataFrame, weigh=cycled_weights, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
+def mixture(docs: DataFrame, weigh=cycled_weights, share: float = 1.5, most: float = 2.0, seed: int = 7,
+            row: str = "doc_id") -> DataFrame:
     """Plan a mix of ``docs`` (doc_id, text, source).
 
     Returns one row per document and copy that the mix takes, and one row with
     ``copy`` null for each document that it leaves out: ``doc_id``, ``size`` (words),
     ``source_size``, ``target``, ``copy`` (from 0), ``shard`` and ``place``, a
     random key that orders a shard.  Null texts have size 0; null is a source of
-    its own.  ``weigh`` adds a column ``weight`` to the table of sources.
+    its own.  ``weigh`` adds a column ``weight`` to the table of sources.  Where ids may
+    repeat or be null, ``row`` names a column that tells rows apart; the result has it too.
     """
-    sized = materialize(docs.select("doc_id", "source", F.coalesce(
+    ids = list(dict.fromkeys(["doc_id", row]))
+    sized = materialize(docs.select(*ids, "source", F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = targets(weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), share, most)
     sources = materialize(sources.withColumns({
@@ -88,7 +91,7 @@ def mixture(docs: DataFrame, weigh=cycled_weights, share: float = 1.5, most: flo
     shards = max(1, ceil(total / SHARD_WORDS))
 
     dealt = sized.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", "source_no", "passes", "rest",
+        *ids, "size", "source_size", "target", "source_no", "passes", "rest",
         F.pmod(_draw(seed, "doc_id"), F.col("blocks")).alias("block"), _draw(seed + 1, "doc_id").alias("order"))
     dealt = materialize(dealt, "dealt")
     permuted = Window.partitionBy("source_no").orderBy(_draw(seed, "source_no", "block"), "block")
@@ -110,27 +113,31 @@ def mixture(docs: DataFrame, weigh=cycled_weights, share: float = 1.5, most: flo
                        ["source_no", "block"])
     part = dealt.join(plan.where("last and taken = 'part'").select("source_no", "block", "copy", "shard", "gap"),
                       ["source_no", "block"])
-    filling = Window.partitionBy("source_no").orderBy("order", "doc_id")
+    filling = Window.partitionBy("source_no").orderBy("order", *ids)
     part = materialize(part.withColumn("upto", F.sum("size").over(filling)), "part")
     fits = part.where("upto <= gap")
     # What is then missing is closed by the one document of the block whose size comes nearest.
     beyond = part.where("upto > gap").join(fits.groupBy("source_no").agg(F.max("upto").alias("filled")), "source_no", "left")
     missing = F.col("gap") - F.coalesce("filled", F.lit(0))
-    last = Window.partitionBy("source_no").orderBy(F.abs(F.col("size") - missing), "order", "doc_id")
+    last = Window.partitionBy("source_no").orderBy(F.abs(F.col("size") - missing), "order", *ids)
     closing = beyond.withColumn("nearest", F.row_number().over(last)).where(
         (F.col("nearest") == 1) & (F.abs(F.col("size") - missing) < missing))
-    shape = ["doc_id", "size", "source_size", "target", "copy", "shard"]
+    shape = [*ids, "size", "source_size", "target", "copy", "shard"]
     taken = whole.select(shape).union(fits.select(shape)).union(closing.select(shape))
-    left = dealt.join(taken.select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *shape[:4], F.lit(None).cast("int").alias("copy"), F.lit(None).cast("int").alias("shard"))
+    left = dealt.join(taken.select(row).distinct(), row, "left_anti").select(
+        *shape[:-2], F.lit(None).cast("int").alias("copy"), F.lit(None).cast("int").alias("shard"))
     return taken.union(left).withColumn("place", _draw(seed + 2, "doc_id", "copy"))
 
 
 def mixed(docs: DataFrame, **how) -> DataFrame:
-    """Rows of ``docs``, all columns kept, as often as the mix takes them, shard by shard in random order."""
-    plan = mixture(docs, **how).where("copy is not null").select(F.col("doc_id").alias("_id"), "shard", "place")
-    return docs.join(plan, F.col("doc_id") == F.col("_id")).repartition("shard").sortWithinPartitions(
-        "shard", "place").select(docs.columns)
+    """Rows of ``docs``, all columns kept, as often as the mix takes them, shard by shard in random order.
+
+    Rows are numbered once, so each counts by itself, also if ids repeat or are null.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*docs.columns).alias("row")), "rows")
+    plan = mixture(rows.select("at", "row.doc_id", "row.text", "row.source"), row="at", **how).where("copy is not null")
+    return rows.join(plan.select("at", "shard", "place"), "at").repartition("shard").sortWithinPartitions(
+        "shard", "place", "at").select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

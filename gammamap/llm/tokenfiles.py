@@ -1,6 +1,6 @@
 """Write the token ids of a corpus as compressed files, and read them back.
 
-Documents are ordered by id over the whole table.  A file is a Parquet part whose
+Documents are ordered by id over the whole table, or stay in the order that they are stored in.  A file is a Parquet part whose
 rows are groups of whole documents: their ids, lengths and coded tokens.  Groups
 decode on their own, so a lost task repeats only its part.
 """
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gammamap.llm.coder import decode, encode
-from gammamap.llm.common import documents
+from gammamap.llm.common import by_size, documents
 from gammamap.session import run_folder
 
 #: Token ids in a group, and coded together.
 GROUP = 1 << 20
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 FILES = "part int, seq int, n_ids long, doc_ids binary, lengths binary, coded binary"
 
 
@@ -96,9 +96,11 @@ def _decoded(coded: bytes) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None,
-                      words_apart: bool = False) -> None:
+                      words_apart: bool = False, by_id: bool = True) -> None:
     """Write the token ids of ``docs`` (doc_id long, text) to the new folder ``path`` in ascending doc_id order.
 
+    Without ``by_id`` the documents of each file stay in their order, as for a shuffled mix.
+
     ``end_id`` is appended to every document.  Null texts count as empty, and a
     null doc_id as the smallest.  ``tokenizer`` is a file that all executors can read.
     """
@@ -118,9 +120,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
                 ["part", "seq", "n_ids", "doc_ids", "lengths", "coded"])
         held = 0
         for b in batches:
-            # Few texts at a time, so that one group never holds much more than it should.
-            for at in range(0, b.num_rows, 1024):
-                some = b.slice(at, 1024)
+            # Few bytes at a time, so that one group never holds much more than it should.
+            for some in by_size(b, 1):
                 for doc, packed in zip(some.column(0).to_pylist(), pack(some.column(1))):
                     ids.append(-1 << 63 if doc is None else doc)
                     texts.append(packed + end)
@@ -130,8 +131,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
                         ids, texts, held, seq = [], [], 0, seq + 1
         if ids:
             yield group()
-    docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        run, FILES).write.parquet(path)
+    texts = docs.select("doc_id", "text")
+    if by_id:
+        texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    texts.mapInArrow(run, FILES).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -159,9 +162,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encoded_tokens(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
-    """Encode all documents with the word tokenizer of TOKENIZER_DIR and an end id of 1, and digest what the files give back."""
+    """Encode all documents, or ``docs`` in their stored order, with the word tokenizer of TOKENIZER_DIR and an end id of 1, and digest what the files give back."""
     path = run_folder(spark, "token-files")
     write_token_files(documents(spark, root) if docs is None else docs, path,
-                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, words_apart=True)
+                      os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, words_apart=True, by_id=docs is None)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

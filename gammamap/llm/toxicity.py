@@ -1,17 +1,21 @@
 """Toxicity by compression distance: which of two dictionaries makes a text shorter.
 
-One Zstandard dictionary is trained on what marks toxic text and one on ordinary
-text.  Each word is a window of its own, spelled out as its growing prefixes, so
-that words which only begin alike still share a long run of bytes.  A window
-counts as a hit when the toxic dictionary compresses it shorter by a calibrated
+One Zstandard dictionary is made from the word starts that mark toxic text and one from
+those of ordinary text.  Each start of a word is a window, and in scripts without spaces
+a window begins at every character.  Windows are spelled with several bytes a letter, so
+that a known one compresses to almost nothing, and one that is only partly known doesn't.
+A word counts as a hit when the toxic dictionary compresses it shorter by a calibrated
 number of bytes; the hits of a text, against its length, give its probability.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,41 +26,56 @@ from pyspark.sql import functions as F
 from gammamap.llm.common import documents, fold, keep_texts, map_texts
 from gammamap.session import materialize
 
-#: Letters of a word that a window spells out.
+#: Letters of a word's longest window, and bytes that a window is spelled with.
 REACH = 7
+SPELLED = 28
 SHORTEST = 4
 #: Labelled documents of each class that the model is fitted on at most; others are left out by hash.
 SAMPLE = 8000
-DICTIONARY_BYTES = 4096
-#: Evidence (log-likelihood ratio) from which a word start marks toxic text.
-EVIDENCE = 15.0
+#: Compression level: faster ones know only every few bytes of a dictionary.
+LEVEL = 5
+#: Size of each dictionary, which holds the strongest starts that fit.
+DICTIONARY_BYTES = 112_640
+#: Evidence (log-likelihood ratio) from which a word start marks toxic text, beyond what the best of so many starts has by chance.
+EVIDENCE = 10.0
+#: How much more common a mark is in toxic texts than in others, at least.
+RATIO = 3
 #: Share of the best start's evidence that is enough where labels are few.
 BEST = 0.6
 #: Probability from which a text counts as toxic.
 THRESHOLD = 0.3
-MARGINS = range(3, 13)
+MARGINS = range(4, 18)
 #: Windows whose result a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
+
+
+@cache
+def _letter(letter: str, place: int, size: int) -> bytes:
+    """A letter's bytes, which differ by its place and the size of its window."""
+    return blake2b(f"{size} {place} {letter}".encode("utf-8", "replace"), digest_size=-(-SPELLED // size)).digest()
 
 
 def _spell(start: str) -> bytes:
-    return "".join(" " + start[:k] for k in range(3, max(len(start), 3) + 1)).encode("utf-8", "replace") + b" "
+    return b"".join(_letter(c, i, len(start)) for i, c in enumerate(start))[:SPELLED]
+
+
+#: A word, or what follows a character of a script that is written without spaces (Thai to Khmer, kana and Han).
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+_START = re.compile(rf"(?=([{_UNSPACED}]{{1,{REACH}}}))[{_UNSPACED}]|([^\W\d_{_UNSPACED}]+)")
 
 
 def _starts(text: str | None) -> list[str]:
-    return [w[:REACH] for w in (text or "").lower().split()]
+    """The first letters of each word; what stands between letters parts words."""
+    return [a or b[:REACH] for a, b in _START.findall((text or "").lower())]
 
 
-def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples)
-    except zstandard.ZstdError:  # too few samples to train on: their text itself is the dictionary
-        return zstandard.ZstdCompressionDict(b"".join(samples)[-DICTIONARY_BYTES:] or b" " * 8,
-                                             dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _dictionary(starts: list[str]) -> bytes:
+    """The spelled ``starts``, strongest first, as far as they fit; the strongest stand last, where matches are cheapest."""
+    return b"".join(map(_spell, reversed(starts[:DICTIONARY_BYTES // SPELLED]))) or bytes(8)
 
 
 class _Distance(dict):
-    """Bytes that the toxic dictionary saves on a window against the ordinary one."""
+    """Bytes that the toxic dictionary saves on the best window at a word's start; none where the ordinary one saves as much."""
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
         self.toxic, self.ordinary = map(self._compressor, (toxic, ordinary))
@@ -64,14 +83,16 @@ class _Distance(dict):
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         plain = zstandard.ZstdCompressionParameters.from_level(
-            3, write_content_size=0, write_dict_id=0, write_checksum=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
-        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content), compression_params=plain)
+            LEVEL, write_content_size=0, write_dict_id=0, write_checksum=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
+        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=plain)
 
     def __missing__(self, start: str) -> int:
         if len(self) > REMEMBERED:
             self.clear()
         window = _spell(start)
-        self[start] = saved = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
+        toxic = len(self.toxic.compress(window))
+        saved = SPELLED - toxic if toxic < len(self.ordinary.compress(window)) else 0
+        self[start] = saved = max(saved, self[start[:-1]]) if len(start) > SHORTEST else saved
         return saved
 
 
@@ -141,22 +162,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     share = size[1] / (size[0] + size[1])
     term = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
     holders = F.col("toxic") + F.col("ordinary")
-    ranked = counts.where(~F.col("whole") & (F.col("toxic") * size[0] > 3 * F.col("ordinary") * size[1])).withColumn(
+    ranked = counts.where(~F.col("whole") & (F.col("toxic") * size[0] > RATIO * F.col("ordinary") * size[1])).withColumn(
         "evidence", 2 * (term(F.col("toxic"), holders * share) + term(F.col("ordinary"), holders * (1 - share))))
     # Few labels give little evidence for any start: then the best ones count.
     best = ranked.agg(F.max("evidence")).first()[0] or 0.0
-    marks = {r[0] for r in ranked.where(F.col("evidence") >= min(EVIDENCE, BEST * best)).orderBy(
-        F.desc("evidence"), "start").limit(5000).select("start").collect()}
-    whole = counts.where("whole")
-    marked = lambda s: any(s[:k] in marks for k in range(SHORTEST, len(s) + 1))
-    toxic = [(s, n) for s, n in whole.where("toxic > 0").orderBy(F.desc("toxic"), "start").limit(200_000).select(
-        "start", "toxic").collect() if marked(s)]
-    ordinary = [(s, n) for s, n in whole.where("ordinary > 0").orderBy(F.desc("ordinary"), "start").limit(
-        50_000).select("start", "ordinary").collect() if not marked(s)]
-    if not toxic:
+    enough = EVIDENCE + 2 * np.log(max(counts.where("not whole").count(), 1))
+    fit = DICTIONARY_BYTES // SPELLED  # no dictionary holds more starts
+    marks = [r[0] for r in ranked.where(F.col("evidence") >= min(enough, BEST * best)).orderBy(
+        F.desc("evidence"), "start").limit(fit).select("start").collect()]
+    if not marks:
         return None
-    content = [_dictionary([_spell(s) for s, n in part for _ in range(min(n, 50))]).as_bytes()
-               for part in (toxic, ordinary)]
+    known = set(marks)
+    # The shortest mark of a family of words stands for all of them.
+    toxic = [s for s in marks if not any(s[:k] in known for k in range(SHORTEST, len(s)))]
+    ordinary = [r[0] for r in counts.where(F.col("whole") & (F.col("ordinary") * size[1] >= F.col("toxic") * size[0])).orderBy(
+        F.desc("ordinary"), "start").limit(fit).select("start").collect()]
+    content = [_dictionary(toxic), _dictionary(ordinary)]
 
     held = map_texts(texts.where(calibrates), {"words": "long", "hits": "array<long>"},
                      lambda: _counter(content, list(MARGINS))).join(F.broadcast(chosen), "doc_id").toPandas()
