@@ -5,7 +5,8 @@ After some bytes, all that the future depends on is which recent positions can
 still begin a token, what token ended at each, and how many tokens came before it.
 These facts are a state.  A transition reads one byte and emits the change in the
 number of tokens, so a piece costs one table look-up per byte however long it is.
-States are compiled when a text first needs them.
+New pieces of many texts advance together, a byte a step, with their states in
+arrays.  Long pieces run alone, through states that are numbered and remembered.
 
 Pieces end where the split pattern ends them.  A long text is cut into chunks, and
 each chunk is summed up as a map: a head that continues whatever came before, a count,
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,12 @@ from gammamap.llm.common import documents, map_texts
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters that are split at a time.
 CHUNK = 1 << 16
-#: Pieces and transitions that a Python worker remembers.
-REMEMBERED = 2_000_000
+#: Pieces, and transitions of long pieces, that a Python worker remembers.
+REMEMBERED, TRANSITIONS = 1_000_000, 200_000
+#: Characters of the longest pieces that advance together.
+SHORT = 24
+#: Characters of texts whose new pieces are counted together.
+TOGETHER = 4 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -38,6 +44,87 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Table:
+    """Whole numbers by whole-number key, looked up for many keys at once."""
+
+    def __init__(self, items: dict[int, int]) -> None:
+        self.keys = np.array(sorted(items), np.int64)
+        self.values = np.array([items[k] for k in self.keys.tolist()] + [0], np.int64)
+        self.keys = np.append(self.keys, np.iinfo(np.int64).max)
+
+    def get(self, keys: np.ndarray, default: int) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.values[at], default)
+
+
+class Merges:
+    """Counts the tokens of many short byte strings at once.  Merges must come after those that make their halves.
+
+    The state of a string is a set of live starts: for each position that can still
+    begin a token, the trie node of the bytes since, the token that ended there and the
+    number of tokens before it.
+    """
+
+    NEVER = 1 << 40
+
+    def __init__(self, transducer: Transducer) -> None:
+        tokens = {t: i for i, t in enumerate(sorted(transducer.tokens), 1)}  # 0 stands for no token
+        node = {s: i for i, s in enumerate(sorted(transducer.starts))}
+        self.child = Table({node[s[:-1]] << 8 | s[-1]: i for s, i in node.items() if s})
+        self.token = np.zeros(len(node), np.int64)
+        # How each token comes about: its halves, and the rank of the merge that joins them.
+        self.left, self.right, self.born = (np.full(len(tokens) + 1, v, np.int64) for v in (0, 0, -1))
+        for token, i in tokens.items():
+            halves = transducer.halves(token)
+            if len(halves) == 2 and halves in transducer.rank:
+                self.left[i], self.right[i], self.born[i] = tokens[halves[0]], tokens[halves[1]], transducer.rank[halves]
+            if len(token) == 1 or self.born[i] >= 0:
+                self.token[node[token]] = i
+        self.pair = Table({tokens[a] << 32 | tokens[b]: r for (a, b), r in transducer.rank.items()})
+
+    def _apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether each token of ``b`` can follow that of ``a``: no merge ever joins bytes across their border.
+
+        Merges are undone from the last one, which shows every pair that ever met at the
+        border and until when.  Of equal merges the left one comes first.
+        """
+        apart = np.ones(len(a), bool)
+        row = np.flatnonzero(a)
+        a, b = a[row], b[row]
+        a_until, b_until = np.full(len(row), self.NEVER), np.full(len(row), self.NEVER)
+        while len(row):
+            rank = self.pair.get(a << 32 | b, self.NEVER)
+            joined = (rank < a_until) & (rank <= b_until)
+            apart[row[joined]] = False
+            a_born, b_born = self.born[a], self.born[b]
+            undo = a_born > b_born
+            a_until, b_until = np.where(undo, a_born, a_until), np.where(undo, b_until, b_born)
+            a, b = np.where(undo, self.right[a], a), np.where(undo, b, self.left[b])
+            more = ~joined & (np.maximum(a_born, b_born) >= 0)
+            row, a, b, a_until, b_until = row[more], a[more], b[more], a_until[more], b_until[more]
+        return apart
+
+    def counts(self, pieces: list[bytes]) -> np.ndarray:
+        """Number of tokens of each piece."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data, first = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
+        total = np.zeros(len(pieces), np.int64)
+        piece = np.flatnonzero(sizes)
+        node, ended, before = (np.zeros(len(piece), np.int64) for _ in range(3))
+        for at in range(sizes.max(initial=0)):
+            node = self.child.get(node << 8 | data[first[piece] + at], -1)
+            live = node >= 0
+            piece, node, ended, before = piece[live], node[live], ended[live], before[live]
+            ends = np.flatnonzero(self.token[node])
+            ends = ends[self._apart(ended[ends], self.token[node[ends]])]  # one for each piece
+            total[piece[ends]] = before[ends] + 1
+            piece, node, ended, before = (np.concatenate(x) for x in (
+                (piece, piece[ends]), (node, np.zeros(len(ends), np.int64)), (ended, self.token[node[ends]]), (before, before[ends] + 1)))
+            more = sizes[piece] > at + 1
+            piece, node, ended, before = piece[more], node[more], ended[more], before[more]
+        return total
+
+
 class Transducer:
     """Counts the tokens of byte strings by a deterministic automaton over the merges of a BPE model."""
 
@@ -56,10 +143,14 @@ class Transducer:
         self.number = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, int]] = {}
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """The tokens of ``data`` by applying merges in order; for short strings."""
+    def halves(self, token: bytes) -> tuple[bytes, ...]:
+        """What is left of ``token`` before its last merge."""
+        return tuple(self.merged(token, 2))
+
+    def merged(self, data: bytes, least: int = 1) -> list[bytes]:
+        """The tokens of ``data`` by applying merges in order, until ``least`` are left; for short strings."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > least:
             best = min(range(len(parts) - 1), key=lambda i: self.rank.get((parts[i], parts[i + 1]), len(self.rank)))
             pair = parts[best], parts[best + 1]
             if pair not in self.rank:
@@ -93,7 +184,7 @@ class Transducer:
 
     def count(self, piece: bytes) -> int:
         """Number of tokens of a piece."""
-        if len(self.moves) > REMEMBERED:
+        if len(self.moves) > TRANSITIONS:
             self._reset()
         state = total = 0
         moves = self.moves
@@ -113,22 +204,29 @@ class TokenCounter:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.transducer = Transducer(list(model["vocab"]), merges)
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
+        self.merges = Merges(self.transducer)
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self.pieces = regex.compile(PIECES)
         self.sync = regex.compile(r"(?<=\S)(?=\s)")
         self.known: dict[str, int] = {}
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Count the tokens of new pieces."""
+        short = [p for p in pieces if len(p) <= SHORT]
+        self.known.update(zip(short, self.merges.counts([p.encode() for p in short]).tolist()))
+        self.known.update((p, self.transducer.count(p.encode())) for p in pieces if len(p) > SHORT)
+
+    def _sums(self, texts: list[str]) -> list[int]:
+        """Tokens of texts that begin and end where pieces do."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        found = list(map(self.pieces.findall, texts))
+        if new := set().union(*found) - self.known.keys():
+            self._learn(new)
+        return [sum(map(self.known.__getitem__, f)) for f in found]
+
     def _sum(self, text: str) -> int:
-        """Tokens of a text that begins and ends where pieces do."""
-        known, found = self.known, self.pieces.findall(text)
-        try:
-            return sum(map(known.__getitem__, found))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for piece in set(found) - known.keys():
-                known[piece] = self.transducer.count(piece.encode())
-            return sum(map(known.__getitem__, found))
+        return self._sums([text])[0]
 
     def _map(self, chunk: str) -> tuple[str, int, str | None]:
         """A chunk as (head, count, tail); without a certain end of a piece all of it is head, and tail is None."""
@@ -152,9 +250,8 @@ class TokenCounter:
             return a[0], a[1], a[2] + b[0]
         return a[0], a[1] + self._sum(a[2] + b[0]) + b[1], b[2]
 
-    def _plain(self, text: str) -> int:
-        if len(text) <= CHUNK:
-            return self._sum(text)
+    def _long(self, text: str) -> int:
+        """Tokens of a long text, chunk by chunk."""
         # A chunk boundary must not make white space look as if it began there.
         cuts = [*range(0, len(text), CHUNK), len(text)]
         maps = [self._map(text[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -163,10 +260,31 @@ class TokenCounter:
         head, count, tail = maps[0]
         return self._sum(head) + count + self._sum(tail or "")
 
+    def counts(self, texts: list[str | None]) -> list[int]:
+        """Number of tokens of each text; null has none.  Special strings in a text count as one token each."""
+        total, held, nchars = [0] * len(texts), [], 0
+
+        def add() -> None:
+            for (i, _), n in zip(held, self._sums([part for _, part in held])):
+                total[i] += n
+        for i, text in enumerate(texts):
+            parts = self.special.split(text or "")
+            total[i] += len(parts) - 1
+            for part in parts:
+                if len(part) > CHUNK:
+                    total[i] += self._long(part)
+                    continue
+                held.append((i, part))
+                nchars += len(part)
+                if nchars > TOGETHER:
+                    add()
+                    held, nchars = [], 0
+        add()
+        return total
+
     def count(self, text: str | None) -> int:
-        """Number of tokens; null has none.  Special strings in the text count as one token each."""
-        parts = self.special.split(text or "")
-        return sum(map(self._plain, parts)) + len(parts) - 1
+        """Number of tokens of one text."""
+        return self.counts([text])[0]
 
 
 _counters: dict[str, TokenCounter] = {}
@@ -183,7 +301,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Return (doc_id, n_bytes, n_tokens) for every row of ``docs`` (doc_id, text); null texts count as empty."""
     def start():
         counter = _counter(tokenizer)
-        return lambda texts: ([len((t or "").encode()) for t in texts], [counter.count(t) for t in texts])
+        return lambda texts: ([len((t or "").encode()) for t in texts], counter.counts(texts))
     return map_texts(docs, {"n_bytes": "long", "n_tokens": "long"}, start)
 
 
