@@ -13,10 +13,15 @@ import io
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 #: Steps of a quantised probability per power of two.
 STEPS = 2048
+#: Stands for a word that the model doesn't know.
+UNKNOWN = (1 << 32) - 1
+#: More bytes than the header of a stored array takes.
+HEADER = 1024
 _U = np.uint64
 
 
@@ -31,12 +36,15 @@ def save(uri: str, array: np.ndarray) -> None:
 
 
 def load(uri: str) -> np.ndarray:
-    """Map an array into memory, or read it where the store can't be mapped."""
+    """Map an array into memory, or read it where the store can't be mapped.  No file stays open."""
     store, path = fs.FileSystem.from_uri(uri)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with store.open_input_stream(path) as file:
-        return np.load(io.BytesIO(file.read()))
+    local = isinstance(store, fs.LocalFileSystem)
+    with pa.memory_map(path) if local else store.open_input_file(path) as file:
+        data = file.read_buffer()
+    head = io.BytesIO(data[:HEADER])
+    np.lib.format.read_magic(head)
+    (size,), _, kind = np.lib.format.read_array_header_1_0(head)
+    return np.frombuffer(data, kind, size, head.tell()) if size else np.zeros(0, kind)
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
@@ -49,6 +57,11 @@ def quantise(p: np.ndarray) -> np.ndarray:
 VALUES = np.append(np.exp2(-np.arange(65535) / STEPS), 0.0)
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 class Pointers:
     """A monotone sequence of integers in Elias-Fano form."""
 
@@ -90,16 +103,22 @@ class Words:
 
     def __init__(self, uri: str, starts: list[int]) -> None:
         # Shard s holds the hashes whose top bits are s; starts[s] is its first id.
-        self.starts, self.bits = starts, (len(starts) - 1).bit_length()
-        self.hashes = [load(f"{uri}/{s}.hashes.npy") for s in range(len(starts))]
-        self.counts = [load(f"{uri}/{s}.counts.npy") for s in range(len(starts))]
+        self.starts, self.bits = starts, (len(starts) - 2).bit_length()
+        self.hashes, self.counts = ([load(f"{uri}/{s}.{part}.npy") if n else None for s, n in enumerate(np.diff(starts))]
+                                    for part in ("hashes", "counts"))
+
+    @staticmethod
+    def write(uri: str, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Write one shard from its hashes in order."""
+        save(f"{uri}/{shard}.hashes.npy", hashes)
+        save(f"{uri}/{shard}.counts.npy", narrow(counts))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids (-1 for unknown words) and counts of the words with the given uint64 hashes."""
         ids, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
         shard = (hashes >> _U(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(hashes), np.int64)
         for s in np.unique(shard).tolist():
-            if not len(self.hashes[s]):
+            if self.hashes[s] is None:
                 continue
             mine = np.flatnonzero(shard == s)
             at = np.minimum(np.searchsorted(self.hashes[s], hashes[mine]), len(self.hashes[s]) - 1)
@@ -129,21 +148,23 @@ class Level:
         self.pointers = [s and Pointers(*(s[a] for a in Pointers.PARTS)) for s in self.shards]
 
     @staticmethod
-    def write(uri: str, shard: int, span: int, context: np.ndarray, words: np.ndarray, counts: np.ndarray,
-              context_counts: np.ndarray, discount: float) -> None:
-        """Write one shard from its n-grams, sorted by context and word."""
-        local = context - shard * span
+    def write(uri: str, shard: int, span: int, local: np.ndarray, words: np.ndarray, counts: np.ndarray,
+              context_counts: np.ndarray, discount: float, last: bool) -> None:
+        """Write one shard from its n-grams, sorted by context (from the shard's first on) and word.
+
+        The ``last`` level keeps no counts, as no longer n-grams need them.
+        """
         own = (counts - discount) / context_counts
         left = 1 - np.bincount(local, own, span)
         ends = np.concatenate([[0], np.cumsum(np.bincount(local, minlength=span))])
         p = Pointers.build(ends)
-        arrays = (words.astype(np.uint32), counts, quantise(own), quantise(np.clip(left, 1e-9, 1)), p.high, p.before, p.low)
+        arrays = (words, narrow(counts[:0] if last else counts), quantise(own), quantise(np.clip(left, 1e-9, 1)), p.high, p.before, p.low)
         for name, array in zip(Level.ARRAYS, arrays):
             save(f"{uri}/{shard}.{name}.npy", array)
 
     def _by_shard(self, which: np.ndarray, work: Callable[[int, np.ndarray], None]) -> None:
         if len(self.shards) == 1:
-            if self.shards[0]:
+            if self.shards[0] and len(which):
                 work(0, np.arange(len(which)))
             return
         order = np.argsort(which, kind="stable")
@@ -157,9 +178,16 @@ class Level:
         node, own, left = np.full(len(word), -1, np.int64), np.zeros(len(word)), np.ones(len(word))
 
         def work(s: int, mine: np.ndarray) -> None:
-            part, at, target = self.shards[s], context[mine] - s * self.span, word[mine]
-            left[mine] = VALUES[part["backoff"][at]]
-            low, end = self.pointers[s][at], self.pointers[s][at + 1]
+            # Equal pairs are looked up once, and neighbours in the files one after the other.
+            part, keys = self.shards[s], (context[mine] - s * self.span).astype(_U) << _U(32) | word[mine].astype(_U)
+            order = np.argsort(keys)
+            keys, mine = keys[order], mine[order]
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            pairs = keys[new]
+            at, target = (pairs >> _U(32)).astype(np.int64), pairs.astype(np.uint32)
+            first = np.concatenate([[True], at[1:] != at[:-1]])
+            contexts, of = at[first], np.cumsum(first) - 1
+            low, end = self.pointers[s][contexts][of], self.pointers[s][contexts + 1][of]
             high, words = end.copy(), part["words"]
             # The first word of the context that is not smaller.
             open_ = np.flatnonzero(low < high)
@@ -170,8 +198,10 @@ class Level:
                 open_ = open_[low[open_] < high[open_]]
             there = np.flatnonzero(low < end)
             there = there[words[low[there]] == target[there]]
-            node[mine[there]] = low[there] + self.starts[s]
-            own[mine[there]] = VALUES[part["own"][low[there]]]
+            found, share = np.full(len(pairs), -1, np.int64), np.zeros(len(pairs))
+            found[there], share[there] = low[there] + self.starts[s], VALUES[part["own"][low[there]]]
+            pair = np.cumsum(new) - 1
+            node[mine], own[mine], left[mine] = found[pair], share[pair], VALUES[part["backoff"][contexts]][of][pair]
         self._by_shard(context // self.span, work)
         return node, own, left
 
