@@ -38,7 +38,7 @@ def analyses() -> dict:
     found = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ != mod.__name__:
+            if name.startswith("_") or fn.__module__ != mod.__name__ or fn in WRITERS.values():
                 continue
             params = list(inspect.signature(fn).parameters.values())
             names = [q.name for q in params]
@@ -54,7 +54,7 @@ def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="gammamap", description=__doc__.splitlines()[0])
     p.add_argument("analysis", choices=sorted(known))
     p.add_argument("root", help="folder holding <table>.parquet")
-    p.add_argument("out", help="output folder")
+    p.add_argument("out", help="output folder, a new one")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     p.add_argument("--master", default=None, help="Spark master, for runs outside spark-submit")
     args = p.parse_args(argv)
@@ -63,7 +63,7 @@ def main(argv=None) -> None:
         WRITERS[args.analysis](spark, args.root, args.out)
         return
     df = known[args.analysis](spark, args.root)
-    df.write.mode("overwrite").format(args.format).option("header", "true").save(args.out)
+    df.write.format(args.format).option("header", "true").save(args.out)
 
 
 if __name__ == "__main__":

@@ -177,7 +177,7 @@ def raster_tiles(pixels: DataFrame, tile_size: int = 256) -> DataFrame:
         F.sort_array(F.collect_list("_i")).alias("pixel_index"))
 
 
-def write_raster_tiles(tiles: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_raster_tiles(tiles: DataFrame, path: str, mode: str = "error") -> None:
     """Save a tile table, one row per tile, as Parquet."""
     tiles.write.mode(mode).parquet(path)
 

@@ -13,7 +13,7 @@ from gammamap.operators.filters import clean_readings, inside_box
 from gammamap.operators.neighbors import nearest_within
 from gammamap.presets import CAMPUS_ORIGIN, CAMPUS_WIDE, CELL_DEG
 from gammamap.session import materialize
-from gammamap.sources.sinks import write_rows_text
+from gammamap.sources.sinks import save_lines
 from gammamap.sources.tables import load_table, readings
 from gammamap.sources.uploads import CHANNELS
 
@@ -38,9 +38,9 @@ def alarm_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_alarm_report(spark: SparkSession, root: str, out_path: str) -> None:
-    """Save the alarm list as ``[lat,lon,gamma_cps,rounded_lat,rounded_lon]`` lines."""
-    write_rows_text(alarm_report(spark, root), out_path)
+def write_alarm_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Save the alarm list as ``[lat,lon,gamma_cps,rounded_lat,rounded_lon]`` lines and return it."""
+    return save_lines(alarm_report(spark, root), "alarm-report", out_path)
 
 
 def stddev_alarm_report(spark: SparkSession, root: str) -> DataFrame:

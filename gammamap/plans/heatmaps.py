@@ -25,7 +25,7 @@ from gammamap.presets import (
     TILE_LAT_CUTS,
     TILE_LON_CUTS,
 )
-from gammamap.sources.sinks import write_rows_text
+from gammamap.sources.sinks import save_lines
 from gammamap.sources.tables import readings
 
 
@@ -101,9 +101,9 @@ def detector_heat_map(spark: SparkSession, root: str) -> DataFrame:
     return cells.select("lat_key", "lon_key", "detector_id", "readings", "avg_gamma")
 
 
-def write_detector_heat_map(spark: SparkSession, root: str, out_path: str) -> None:
-    """Save ``[lat_key,lon_key,avg_gamma]`` lines, one per cell."""
-    write_rows_text(detector_heat_map(spark, root), out_path, ["lat_key", "lon_key", "avg_gamma"])
+def write_detector_heat_map(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Save ``[lat_key,lon_key,avg_gamma]`` lines, one per cell, and return the map."""
+    return save_lines(detector_heat_map(spark, root), "detector-heat-map", out_path, ["lat_key", "lon_key", "avg_gamma"])
 
 
 def detector_position_means(spark: SparkSession, root: str) -> DataFrame:
@@ -112,9 +112,9 @@ def detector_position_means(spark: SparkSession, root: str) -> DataFrame:
     return summary.position_mean(rows, NORTH_QUAD_ORIGIN, CELL_DEG)
 
 
-def write_detector_position_means(spark: SparkSession, root: str, out_path: str) -> None:
-    """Save one ``[lat,lon,lat_offset,lon_offset,readings,avg_gamma]`` line per position."""
-    write_rows_text(detector_position_means(spark, root), out_path)
+def write_detector_position_means(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Save one ``[lat,lon,lat_offset,lon_offset,readings,avg_gamma]`` line per position and return the means."""
+    return save_lines(detector_position_means(spark, root), "position-means", out_path)
 
 
 TRACK_ORDER = ["time_s", "lat", "lon", "gamma_cps", "neutron_cps", "upload_ts", "batch_id"]

@@ -55,9 +55,13 @@ def readings_store(spark: SparkSession, root: str) -> DataFrame:
     return store.store_rows(readings(spark, root))
 
 
-def build_store(spark: SparkSession, root: str, out_path: str) -> None:
-    """Write the day-partitioned store; rerunning leaves the same table."""
-    store.write_store(readings_store(spark, root), out_path)
+def build_store(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the day-partitioned store as a new version of the table at ``out_path`` and return it.
+
+    A rerun over the same input gives a version with the same rows.  The default is a table of the run.
+    """
+    path = out_path or run_folder(spark, "readings-store")
+    return store.read_store(spark, store.write_next(readings_store(spark, root), path, by_day=True))
 
 
 def readings_incremental_load(spark: SparkSession, root: str, batches_per_run: int | None = None) -> DataFrame:

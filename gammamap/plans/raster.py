@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gammamap.operators import raster
 from gammamap.presets import CAMPUS_EXTENT, COUNT_CAP, US_MAINLAND
 from gammamap.session import run_folder
+from gammamap.sources.sinks import save_table
 from gammamap.sources.csv import read_points, read_rectangles
 from gammamap.sources.tables import load_table, readings
 
@@ -102,9 +103,9 @@ def map_image_tiles(spark: SparkSession, root: str, out_path: str | None = None)
     return spark.read.parquet(path)
 
 
-def write_density_tiles(spark: SparkSession, root: str, out_path: str) -> None:
-    """Render the density map and save it as a table of tiles."""
-    raster.write_raster_tiles(raster_tiles(spark, root), out_path)
+def write_density_tiles(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Render the density map, save it as a table of tiles and return the saved table."""
+    return save_table(raster_tiles(spark, root), "density-tiles", out_path)
 
 
 # Reference SQL (DuckDB dialect); the tests compare.

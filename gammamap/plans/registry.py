@@ -18,15 +18,16 @@ def detector_registry_current(spark: SparkSession, root: str) -> DataFrame:
     return current_registry(load_table(spark, root, "detector_events"))
 
 
-def upsert_registry(spark: SparkSession, root: str, registry_path: str) -> str:
-    """Merge the log's current state into the versioned registry table at ``registry_path``.
+def upsert_registry(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    """Merge the log's current state into the versioned registry table at ``registry_path`` and return the table.
 
     Changed detectors are updated, new ones inserted, others left untouched;
-    rerunning with the same log writes an identical version.
+    rerunning with the same log writes an identical version.  The default is a new table.
     """
+    path = registry_path or run_folder(spark, "registry")
     updates = detector_registry_current(spark, root)
-    merged = merge_registry(read_latest(spark, registry_path), updates)
-    return write_next(merged, registry_path)
+    merged = merge_registry(read_latest(spark, path), updates)
+    return spark.read.parquet(write_next(merged, path))
 
 
 def detector_registry_history(spark: SparkSession, root: str) -> DataFrame:

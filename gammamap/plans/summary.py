@@ -30,7 +30,7 @@ from gammamap.presets import (
     Box,
     Period,
 )
-from gammamap.sources.sinks import write_rows_text
+from gammamap.sources.sinks import save_lines
 from gammamap.sources.tables import readings
 
 
@@ -162,9 +162,9 @@ def space_time_extract(spark: SparkSession, root: str, region: Box = CAMP_AREA,
     return rows.select("detector_id", "lat", "lon", "gamma_cps", "time_s")
 
 
-def write_space_time_extract(spark: SparkSession, root: str, out_path: str) -> None:
-    """Save the extract as ``[detector_id,lat,lon,gamma_cps,time_s]`` lines."""
-    write_rows_text(space_time_extract(spark, root), out_path)
+def write_space_time_extract(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Save the extract as ``[detector_id,lat,lon,gamma_cps,time_s]`` lines and return it."""
+    return save_lines(space_time_extract(spark, root), "space-time-extract", out_path)
 
 
 def reading_quality_report(spark: SparkSession, root: str, late_after_s: int = 86400) -> DataFrame:

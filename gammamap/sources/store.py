@@ -90,8 +90,8 @@ def load_all(spark: SparkSession, readings: DataFrame, store_path: str, ledger_p
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def latest_version(spark: SparkSession, base: str) -> int | None:
-    """Highest committed version under a table folder on any Hadoop file system."""
+def latest_version(spark: SparkSession, base: str, committed: bool = True) -> int | None:
+    """Highest version under a table folder on any Hadoop file system; without ``committed`` also one left half-written."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(base)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,7 +100,7 @@ def latest_version(spark: SparkSession, base: str) -> int | None:
     found = []
     for status in fs.listStatus(root):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(m.group(1)))
     return max(found) if found else None
 
@@ -111,13 +111,16 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{base}/version={v}")
 
 
-def write_next(df: DataFrame, base: str) -> str:
+def write_next(df: DataFrame, base: str, by_day: bool = False) -> str:
     """Write ``df`` as the next version of a versioned table and return its path.
 
     Readers never see a half-written version: a version counts only once its
-    commit marker exists.
+    commit marker exists.  What a stopped run left is kept apart, not replaced.
     """
-    v = latest_version(df.sparkSession, base)
+    v = latest_version(df.sparkSession, base, committed=False)
     path = f"{base}/version={0 if v is None else v + 1}"
-    df.write.mode("overwrite").parquet(path)
+    if by_day:
+        write_store(df, path, "error")
+    else:
+        df.write.parquet(path)
     return path

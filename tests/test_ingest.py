@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gammamap.operators.registry import current_registry, merge_history, merge_registry, registry_history
-from gammamap.plans import alarms, heatmaps, ingest, registry
+from gammamap.plans import alarms, heatmaps, ingest, interpolation, raster, registry, summary
 from gammamap.sources import store
 from gammamap.sources.store import read_latest
 from gammamap.sources.tables import load_table, readings
@@ -157,3 +157,28 @@ def test_registry_merge_keeps_newer_state(spark, odd_root):
     middle = events.agg(F.percentile_approx("event_ts", 0.5)).first()[0]
     merged = merge_registry(whole, current_registry(events.where(F.col("event_ts") < middle)))
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_saved_results_hold_the_returned_rows(spark, sf001_root, tmp_path):
+    """Text lines and tables on disk equal what the analyses return."""
+    lines = {alarms.write_alarm_report: alarms.alarm_report, summary.write_space_time_extract: summary.space_time_extract,
+             heatmaps.write_detector_position_means: heatmaps.detector_position_means}
+    for write, plain in lines.items():
+        path = str(tmp_path / write.__name__)
+        rows = sorted(map(tuple, write(spark, sf001_root, path).collect()), key=str)
+        assert rows and len(rows) == plain(spark, sf001_root).count()
+        saved = [line.value[1:-1].split(",") for line in spark.read.text(path).collect()]
+        told = [tuple(type(v)(x) for x, v in zip(line, rows[0])) for line in saved]
+        assert sorted(told, key=str) == rows
+    for write in (interpolation.write_kriging_map, raster.write_density_tiles):
+        path = str(tmp_path / write.__name__)
+        rows = write(spark, sf001_root, path)
+        assert sorted(map(str, rows.collect())) == sorted(map(str, spark.read.parquet(path).collect())) != []
+
+
+def test_store_is_the_same_after_a_rerun(spark, odd_root, tmp_path):
+    path = str(tmp_path / "store")
+    first, again = (ingest.build_store(spark, odd_root, path) for _ in range(2))
+    plain = ingest.readings_store(spark, odd_root)
+    assert again.dtypes == plain.dtypes and again.count() == first.count() == plain.count()
+    assert again.exceptAll(plain).count() == again.exceptAll(first).count() == 0
