@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gammamap.operators.kriging import detrend, idw, universal_kriging
 from gammamap.operators.neighbors import nearest_neighbors, pairs_within
 from gammamap.operators.variogram import candidate_ranges, empirical_variogram, fit_variogram, spherical
+from gammamap.operators import variogram
 from gammamap.plans import geostat, interpolation
 
 
@@ -295,3 +296,29 @@ def test_sample_variogram_nests_samples(spark, sf001_root):
     got = {r.bin: r.gamma for r in out if r.fraction == 1.0}
     assert got.keys() == full.keys()
     assert all(math.isclose(got[b], full[b], rel_tol=1e-9) for b in full)
+
+
+@pytest.mark.parametrize("dense", [False, True])
+def test_variogram_sums_equal_all_pairs(spark, monkeypatch, dense):
+    rng = np.random.default_rng(11)
+    steps = np.unique(rng.integers(0, 900, size=(1500, 2)), axis=0)
+    lat, lon = np.round(40.11 + steps[:, 0] * 1e-6, 6), np.round(-88.23 + steps[:, 1] * 1e-6, 6)
+    x, y, z = (lon + 88.23) * 85130.0 - 40, (lat - 40.11) * 111320.0 - 40, rng.normal(40, 6, len(steps))
+    if dense:  # every block is transformed, however few its sites
+        monkeypatch.setattr(variogram, "MET", 0)
+        monkeypatch.setattr(variogram, "DENSE", 0)
+    got = {r.bin: r for r in empirical_variogram(_points(spark, zip(lat, lon, x, y, z)), 12.0, 6).collect()}
+    i, j = np.triu_indices(len(x), 1)
+    distance = np.hypot(x[i] - x[j], y[i] - y[j])
+    for b in range(6):
+        at = (distance >= 2 * b) & (distance < 2 * b + 2)
+        assert got[b].pairs == at.sum()
+        assert math.isclose(got[b].mean_distance, distance[at].mean(), rel_tol=1e-9)
+        assert math.isclose(got[b].gamma, ((z[i] - z[j])[at] ** 2).mean() / 2, rel_tol=1e-9)
+
+
+def test_dense_sites_are_copied_no_more_than_sparse_ones(spark):
+    rng = np.random.default_rng(12)
+    for side in (2000, 200):
+        sites = _points(spark, [(i, 0, x, y, 1) for i, (x, y) in enumerate(rng.uniform(0, side, size=(4000, 2)))])
+        assert 4000 <= variogram.in_blocks(sites, 30.0).count() <= 2.2 * 4000
