@@ -43,8 +43,6 @@ WIDE = {
 #: What a text must hold for any match, found much faster than the match itself: for strict spans and for proposals.
 SIGNS = {"email": ("@", r"@|at[\])]"), "ip": ("[0-9]", "[0-9]"), "card": ("[0-9]", "[0-9]"), "phone": (r"\+", "[0-9]")}
 OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$"
-#: Proposals that the trees are grown from, and calibrated on, at most; others are left out by hash.
-SAMPLE = 50_000
 #: Share of the proposals above a threshold that should be right.
 PRECISION = 0.95
 NUMBERS = ["kind", "length", "digits", "groups", "letters", "checksum", "octets", "edge", "cue"]
@@ -134,15 +132,15 @@ def _judged(trees: PipelineModel, proposals: DataFrame) -> DataFrame:
     return trees.transform(_features(proposals)).withColumn("probability", vector_to_array("probability")[1])
 
 
-def train_spans(proposals: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> SpanModel | None:
-    """Grow the trees on three of four labelled proposals and calibrate on the rest; None without both labels.
+def train_spans(proposals: DataFrame, precision: float = PRECISION) -> SpanModel | None:
+    """Grow the trees on three of four of all labelled proposals and calibrate on the rest; None without both labels.
 
     A kind's threshold is the lowest at which ``precision`` of the held-out proposals
     above it are real.  A kind without any such threshold adds nothing.
     """
     draw = F.xxhash64("row", "start", "end", "kind")
     labelled = materialize(proposals.where("real is not null").withColumn("draw", draw).orderBy(
-        "draw", "row", "start", "end", "kind").limit(sample), "labelled-spans")
+        "draw", "row", "start", "end", "kind"), "labelled-spans")
     train = labelled.where("draw % 4 <> 0").withColumn("real", F.col("real").cast("double"))
     if train.select("real").distinct().count() < 2:
         return None

@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from gammamap.llm import personal
 
 PATTERNS = {
@@ -78,3 +80,15 @@ def test_no_rows_and_no_findings(spark):
     assert personal.personal_spans(docs).count() == 0
     docs = spark.createDataFrame([(1, "plain words"), (1, "plain words"), (None, None)], "doc_id long, text string")
     assert [r.spans for r in personal.personal_spans(docs).collect()] == [[], [], []]
+
+
+def test_every_labelled_proposal_counts(spark):
+    # All IP addresses come last in the order of the training rows, behind 55,000 numbers.
+    made = spark.range(70_000).select(
+        F.col("id").alias("row"), F.explode(F.array(F.lit(1), F.lit(3))).alias("kind"), F.lit(5).alias("start"), F.lit(15).alias("end"))
+    late = F.xxhash64("row", "start", "end", "kind") > 8 * 10**18
+    real = (F.col("row") % 2).cast("int")
+    proposals = made.where((F.col("kind") == 1) == late).withColumns({
+        "real": real, "value": F.when(real == 1, "10.20.30.4").otherwise("10.20.3000"), "before": F.lit("at "), "after": F.lit(" now")})
+    assert proposals.where("kind = 3").count() > 55_000
+    assert set(personal.train_spans(proposals).thresholds) == {1, 3}
