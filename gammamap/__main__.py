@@ -13,6 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from gammamap.plans import alarms, daily, geostat, heatmaps, ingest, interpolation, raster, registry, sampling, summary
 from gammamap.session import build_session
 from gammamap.streaming import jobs
@@ -34,7 +36,7 @@ WRITERS = {
 
 
 def analyses() -> dict:
-    """Every public analysis function taking ``(spark, root)``."""
+    """Every public analysis function taking ``(spark, root)`` and returning a table."""
     found = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
@@ -43,7 +45,8 @@ def analyses() -> dict:
             params = list(inspect.signature(fn).parameters.values())
             names = [q.name for q in params]
             rest_optional = all(q.default is not inspect.Parameter.empty for q in params[2:])
-            if names[:2] == ["spark", "root"] and rest_optional:
+            one_table = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
+            if names[:2] == ["spark", "root"] and rest_optional and one_table:
                 found[name] = fn
     return found
 
