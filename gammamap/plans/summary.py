@@ -30,6 +30,7 @@ from gammamap.presets import (
     Box,
     Period,
 )
+from gammamap.session import spread
 from gammamap.sources.sinks import save_lines
 from gammamap.sources.tables import readings
 
@@ -105,21 +106,22 @@ def hourly_activity(spark: SparkSession, root: str, tz: str = CAMPUS_TZ) -> Data
 def detector_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cells, positions and days each detector covered with clean readings.
 
-    Readings are first reduced to one row per (detector, position, day), so
-    the distinct counts run over positions visited rather than raw rows.
+    Positions are added up to cells and cells to detectors, so each is counted in
+    one grouping.  Days are few and are counted apart.
     """
     clean = _campus_clean(spark, root, good_times=True)
     lat0, lon0 = CAMPUS_ORIGIN
-    visits = clean.groupBy("detector_id", "lat", "lon", utc_date("time_s").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"))
-    visits = visits.withColumns({"lat_key": grid_key("lat", lat0, CELL_DEG, "floor"),
-                                 "lon_key": grid_key("lon", lon0, CELL_DEG, "floor")})
-    return visits.groupBy("detector_id").agg(
-        F.sum("n").alias("readings"),
-        F.count_distinct("lat_key", "lon_key").alias("cells"),
-        F.count_distinct("lat", "lon").alias("positions"),
-        F.count_distinct("day").alias("days"),
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    placed = spread(clean.select("detector_id", "lat", "lon", F.xxhash64("lat", "lon").alias("place")),
+                    ["detector_id", "place"], readings(spark, root).count())
+    positions = placed.groupBy("detector_id", "place", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    cells = positions.groupBy("detector_id", grid_key("lat", lat0, CELL_DEG, "floor").alias("lat_key"),
+                              grid_key("lon", lon0, CELL_DEG, "floor").alias("lon_key")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("positions"))
+    covered = cells.groupBy("detector_id").agg(
+        F.sum("n").alias("readings"), F.count(F.lit(1)).alias("cells"), F.sum("positions").alias("positions"))
+    days = clean.select(F.col("detector_id").alias("_id"), utc_date("time_s").alias("day")).distinct().groupBy("_id").agg(
+        F.count("day").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return covered.join(days, F.col("detector_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 def preview_readings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
