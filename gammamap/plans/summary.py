@@ -179,7 +179,8 @@ def reading_quality_report(spark: SparkSession, root: str, late_after_s: int = 8
     cols = r.columns
     # A spectrum is told by a hash of its text, which shows nulls, so that its channels are never shuffled.
     told = [F.xxhash64(F.col("spectrum").cast("string")).alias("spectrum_hash") if c == "spectrum" else F.col(c) for c in cols]
-    copies = r.select(*told).groupBy(*[c.replace("spectrum", "spectrum_hash") for c in cols]).agg(
+    rows = spread(r.select(*told), ["detector_id", "time_s", "gamma_cps", "batch_id"], r.count())
+    copies = rows.groupBy(*[c.replace("spectrum", "spectrum_hash") for c in cols]).agg(
         F.count(F.lit(1)).alias("copies"))
     g, lat, lon = F.col("gamma_cps"), F.col("lat"), F.col("lon")
     no_pos = lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))

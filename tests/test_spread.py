@@ -35,3 +35,9 @@ def test_coverage(spark, root):
     assert "hashpartitioning(detector_id, place, 30)" in first_shuffle(found)
     days = [dt.date(2016, 3, d) for d in (11, 13)]
     assert [tuple(r) for r in found.collect()] == [("a", ROWS, 1, 30, 3, *days)]
+
+
+def test_quality_report(spark, root):
+    found = summary.reading_quality_report(spark, root)
+    assert "hashpartitioning(detector_id, time_s, gamma_cps, batch_id, 30)" in first_shuffle(found)
+    assert found.first()[:2] == ("a", ROWS) and found.first().repeats == 1
