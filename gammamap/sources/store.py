@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gammamap.functions.timefmt import utc_date
-from gammamap.session import materialize, path_exists
+from gammamap.session import materialize, path_exists, spread
 
 
 def with_day(df: DataFrame, time_col: str = "time_s") -> DataFrame:
@@ -26,7 +26,7 @@ def with_day(df: DataFrame, time_col: str = "time_s") -> DataFrame:
 
 def store_rows(readings: DataFrame) -> DataFrame:
     """Distinct readings (all columns, nulls equal) with their UTC day."""
-    return with_day(readings.distinct())
+    return with_day(spread(readings, ["detector_id", "time_s", "gamma_cps", "batch_id"], readings.count()).distinct())
 
 
 def write_store(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from gammamap import session
-from gammamap.plans import summary
+from gammamap.plans import ingest, summary
 from gammamap.sources.tables import READINGS
 
 ROWS = 300
@@ -41,3 +41,8 @@ def test_quality_report(spark, root):
     found = summary.reading_quality_report(spark, root)
     assert "hashpartitioning(detector_id, time_s, gamma_cps, batch_id, 30)" in first_shuffle(found)
     assert found.first()[:2] == ("a", ROWS) and found.first().repeats == 1
+
+
+def test_store(spark, root):
+    assert "hashpartitioning(detector_id, time_s, gamma_cps, batch_id, 30)" in first_shuffle(ingest.readings_store(spark, root))
+    assert ingest.build_store(spark, root).count() == ROWS - 1
