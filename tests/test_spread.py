@@ -7,6 +7,7 @@ import pytest
 
 from gammamap import session
 from gammamap.plans import ingest, summary
+from gammamap.sources import store
 from gammamap.sources.tables import READINGS
 
 ROWS = 300
@@ -46,3 +47,12 @@ def test_quality_report(spark, root):
 def test_store(spark, root):
     assert "hashpartitioning(detector_id, time_s, gamma_cps, batch_id, 30)" in first_shuffle(ingest.readings_store(spark, root))
     assert ingest.build_store(spark, root).count() == ROWS - 1
+
+
+def test_incremental_load(spark, root, monkeypatch):
+    parts = []
+    write = store.write_store
+    monkeypatch.setattr(store, "write_store", lambda rows, *rest: (
+        parts.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *rest)))
+    assert ingest.readings_incremental_load(spark, root).count() == ROWS - 1
+    assert len(parts) == 1 and re.search(r"hashpartitioning\(detector_id.*, 30\), REPARTITION_BY_NUM", parts[0])
