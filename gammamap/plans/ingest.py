@@ -61,7 +61,7 @@ def build_store(spark: SparkSession, root: str, out_path: str | None = None) ->
     A rerun over the same input gives a version with the same rows.  The default is a table of the run.
     """
     path = out_path or run_folder(spark, "readings-store")
-    return store.read_store(spark, store.write_next(readings_store(spark, root), path, by_day=True))
+    return store.read_store(spark, store.write_next(readings_store(spark, root), path, by_day=True, most=readings(spark, root).count()))
 
 
 def readings_incremental_load(spark: SparkSession, root: str, batches_per_run: int | None = None) -> DataFrame:

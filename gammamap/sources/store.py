@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gammamap.functions.timefmt import utc_date
-from gammamap.session import materialize, path_exists, spread
+from gammamap.session import GROUPED_ROWS, materialize, parts_for, path_exists, spread
 
 
 def with_day(df: DataFrame, time_col: str = "time_s") -> DataFrame:
@@ -24,19 +24,26 @@ def with_day(df: DataFrame, time_col: str = "time_s") -> DataFrame:
     return df.withColumn("day", utc_date(time_col))
 
 
-def store_rows(readings: DataFrame) -> DataFrame:
-    """Distinct readings (all columns, nulls equal) with their UTC day."""
-    return with_day(spread(readings, ["detector_id", "time_s", "gamma_cps", "batch_id"], readings.count()).distinct())
+def store_rows(readings: DataFrame, most: int | None = None) -> DataFrame:
+    """Distinct readings (all columns, nulls equal) with their UTC day.
+
+    ``most`` is a number that the readings don't exceed; without one they are counted.
+    """
+    rows = readings.count() if most is None else most
+    return with_day(spread(readings, ["detector_id", "time_s", "gamma_cps", "batch_id"], rows).distinct())
 
 
-def write_store(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_store(rows: DataFrame, path: str, mode: str = "overwrite", most: int | None = None) -> None:
     """Write store rows partitioned by day.
 
     ``overwrite`` replaces the whole table, so rerunning gives the same table;
-    ``append`` adds partitions' files.
+    ``append`` adds partitions' files.  ``most`` is a number that the rows don't exceed;
+    without one they are counted.
     """
-    # One task writes a day, or several where the day is large.
-    rows.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
+    # A task sorts its rows by day.  Parts are cut by number of rows, as their size on disk says little about memory:
+    # each holds a few days, or a share of a large one.
+    parts = parts_for(rows.sparkSession, rows.count() if most is None else most)
+    rows.repartitionByRange(parts, "day", F.xxhash64(*rows.columns)).write.mode(mode).partitionBy("day").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -72,8 +79,10 @@ def load_increment(spark: SparkSession, readings: DataFrame, store_path: str, le
     n = chosen.count()
     if n:
         load = uuid.uuid4().hex
-        rows = readings.join(chosen, "batch_id", "left_semi")
-        write_store(store_rows(rows).select(*readings.columns, "day"), f"{store_path}/load={load}")
+        # Too many batches to send to every task are looked up in parts, without sorting the readings.
+        rows = readings.join(chosen.hint("shuffle_hash") if n > GROUPED_ROWS else chosen, "batch_id", "left_semi")
+        most = rows.count()
+        write_store(store_rows(rows, most).select(*readings.columns, "day"), f"{store_path}/load={load}", "overwrite", most)
         # One file, so that the load becomes visible whole or not at all.
         chosen.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(ledger_path)
     return n
@@ -111,16 +120,18 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{base}/version={v}")
 
 
-def write_next(df: DataFrame, base: str, by_day: bool = False) -> str:
+def write_next(df: DataFrame, base: str, by_day: bool = False, most: int | None = None) -> str:
     """Write ``df`` as the next version of a versioned table and return its path.
 
+    ``by_day`` partitions it as :func:`write_store` does, which ``most`` is for.
+
     Readers never see a half-written version: a version counts only once its
     commit marker exists.  What a stopped run left is kept apart, not replaced.
     """
     v = latest_version(df.sparkSession, base, committed=False)
     path = f"{base}/version={0 if v is None else v + 1}"
     if by_day:
-        write_store(df, path, "error")
+        write_store(df, path, "error", most)
     else:
         df.write.parquet(path)
     return path

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gammamap import session
 from gammamap.plans import ingest, summary
@@ -56,3 +57,16 @@ def test_incremental_load(spark, root, monkeypatch):
         parts.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *rest)))
     assert ingest.readings_incremental_load(spark, root).count() == ROWS - 1
     assert len(parts) == 1 and re.search(r"hashpartitioning\(detector_id.*, 30\), REPARTITION_BY_NUM", parts[0])
+
+
+def rows_in_files(df) -> int:
+    """Rows of the largest file that ``df`` is read from."""
+    return df.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
+def test_tasks_write_few_rows(spark, root, monkeypatch):
+    # 100 rows fall on each of three days.  Batches are looked up in parts, as they outnumber a part's rows.
+    monkeypatch.setattr(store, "GROUPED_ROWS", 10)
+    loaded = ingest.readings_incremental_load(spark, root)
+    assert loaded.count() == ROWS - 1 and rows_in_files(loaded) <= 30
+    assert rows_in_files(ingest.build_store(spark, root)) <= 30
