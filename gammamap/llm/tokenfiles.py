@@ -7,7 +7,9 @@ decode on their own, so a lost task repeats only its part.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gammamap.llm.coder import decode, encode
 from gammamap.llm.common import by_size, documents
@@ -31,22 +33,116 @@ REMEMBERED = 200_000
 FILES = "part int, seq int, n_ids long, doc_ids binary, lengths binary, coded binary"
 
 
-class WordIds(dict):
-    """Token ids of single words as packed 32-bit numbers, filled on demand from a tokenizer."""
+def values(array: pa.Array, cuts: np.ndarray | slice = slice(None)) -> list[bytes]:
+    """The values of a binary array, or what lies between some of them when joined."""
+    ends = np.frombuffer(array.buffers()[1], np.int32)[array.offset:array.offset + len(array) + 1][cuts].tolist()
+    data = memoryview(array.buffers()[2] or b"")
+    return [bytes(data[a:z]) for a, z in zip(ends, ends[1:])]
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
 
-    def of(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each of the distinct ``words``."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.update(zip(part, (array("I", c.ids).tobytes() for c in coded)))
-        return list(map(self.__getitem__, words))
+class WordIds:
+    """Token ids of single words as packed 32-bit numbers.  Words that come more than once in a batch are remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, finer: bool) -> None:
+        self.tokenizer, self.known = tokenizer, {}
+        suffix = tokenizer.model.end_of_word_suffix if finer else None
+        # Normalising and splitting leave words of these letters as they are, so many go through the model as one text.
+        self.small = "^[a-zß-öø-ÿ]+$" if suffix else r"\b\B"
+        if suffix:
+            self.letters = Tokenizer(tokenizer.model)
+            self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _small(self, words: pa.Array) -> pa.Array:
+        """Packed ids of words of small letters."""
+        cuts = pa.array([*range(0, len(words), 100), len(words)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        ids = [np.zeros(0, "<u4")]
+        for at in range(0, len(texts) if len(words) else 0, 50):
+            ids += [np.array(c.ids, "<u4") for c in self.letters.encode_batch_fast(texts[at:at + 50], add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        ends = np.append(0, 4 * np.flatnonzero(self.last[ids]) + 4).astype(np.int32)
+        if len(ends) != len(words) + 1:
+            raise ValueError("the tokenizer doesn't end every word with its suffix")
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def _other(self, words: list[str]) -> pa.Array:
+        """Packed ids of any words."""
+        ids = []
+        for at in range(0, len(words), 1000):
+            ids += [array("I", c.ids).tobytes() for c in self.tokenizer.encode_batch_fast(words[at:at + 1000], add_special_tokens=False)]
+        return pa.array(ids, pa.binary())
+
+    def of(self, words: pa.DictionaryArray) -> pa.Array:
+        """The packed ids of each word."""
+        which, names = words.indices.to_numpy(), values(words.dictionary)
+        found = pa.array(map(self.known.get, names), pa.binary(), size=len(names))
+        new = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        rest = words.dictionary.take(pa.array(new)).cast(pa.string())
+        small = pc.match_substring_regex(rest, self.small)
+        parts = [found, self._small(rest.filter(small)), self._other(rest.filter(pc.invert(small)).to_pylist())]
+        small = small.to_numpy(zero_copy_only=False)
+        new = np.concatenate([new[small], new[~small]])
+        place = np.arange(len(names))
+        place[new] = len(names) + np.arange(len(new))
+        ids = pa.concat_arrays(parts)
+        often = new[np.bincount(which, minlength=len(names))[new] > 1]
+        if len(self.known) + len(often) > REMEMBERED:
+            self.known.clear()
+        self.known.update(zip(map(names.__getitem__, often.tolist()), values(ids.take(pa.array(place[often])))))
+        return ids.take(pa.array(place[which]))
+
+
+#: Bytes by kind: white space, letters A-Z and a-z, signs, and all others.
+WHITE, LETTER, SIGN, OTHER = range(4)
+KIND = np.full(256, OTHER, np.uint8)
+KIND[[32, *range(9, 14)]] = WHITE
+KIND[[b for b in range(33, 127) if not chr(b).isalnum()]] = SIGN
+KIND[[b for b in range(128) if chr(b).isalpha()]] = LETTER
+#: Steps of tokenizers that lower-case a text and split it into runs of letters, single digits and runs of signs.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def splits_words(tokenizer: Tokenizer) -> bool:
+    """Whether ``tokenizer`` ignores the case of letters and always parts a letter from a sign after it."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    normal, split = (json.loads(step.__getstate__()) for step in (tokenizer.normalizer, tokenizer.pre_tokenizer))
+    return ([n["type"] for n in normal.get("normalizers", [])] == NORMALIZERS
+            and [s.get("pattern", s["type"]) for s in split.get("pretokenizers", [])] == [{"Regex": PIECES}, "ByteLevel"]
+            # Else a word could become a special string when its case or its signs are gone.
+            and all(re.search(r"[A-Za-z][!-/:-@\[-`{-~]", t.content) for t in tokenizer.get_added_tokens_decoder().values()))
+
+
+def split_words(texts: pa.Array, finer: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts (no nulls) as UTF-8, and for each text the number of words up to its end.
+
+    ``finer`` lower-cases A-Z and splits words before a sign that follows a letter, which leaves fewer distinct ones.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.binary())])
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    kind = KIND[data]
+    before = np.concatenate([[np.uint8(WHITE)], kind])
+    before[ends[:-1]] = WHITE
+    before, solid = before[:-1], kind != WHITE
+    first = before == WHITE
+    if finer:
+        first |= (before == LETTER) & (kind == SIGN)
+        # A letter may join with an accent that follows it, which can depend on its case.
+        plain = (data >= 65) & (data <= 90)
+        plain[:-1] &= data[1:] < 128
+        data = data | plain.view(np.uint8) << 5
+    first &= solid
+    upto = np.searchsorted(np.flatnonzero(first), ends[1:])
+    data = data[solid]
+    starts = np.append(np.flatnonzero(first[solid]), len(data)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]), upto
 
 
 @cache
@@ -62,22 +158,27 @@ def token_packer(path: str, words_apart: bool) -> Callable[[pa.Array], list[byte
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+
+    def whole(texts: pa.Array) -> list[bytes]:
+        return [np.array(c.ids, "<u4").tobytes() for c in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
     if not words_apart:
-        return lambda texts: [np.array(c.ids, "<u4").tobytes() for c in tokenizer.encode_batch_fast(
-            [t or "" for t in texts.to_pylist()], add_special_tokens=False)]
-    known = WordIds(tokenizer)
+        return lambda texts: whole(pc.fill_null(texts, ""))
+    finer = splits_words(tokenizer)
+    known = WordIds(tokenizer, finer)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def pack(texts: pa.Array) -> list[bytes]:
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        words = split.flatten().dictionary_encode()
-        packed, which = known.of(words.dictionary.to_pylist()), words.indices.to_numpy()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        first, each = np.cumsum(sizes) - sizes, sizes[which]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        data = np.frombuffer(b"".join(packed), "<u4")[
-            np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], each)].tobytes()
-        cuts = 4 * ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
-        return [data[a:z] for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        texts = pc.fill_null(texts, "")
+        apart = np.zeros(len(texts), bool)
+        for string in special:
+            apart |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+        words, upto = split_words(pc.if_else(pa.array(apart), "", texts) if apart.any() else texts, finer)
+        packed = known.of(words.dictionary_encode())
+        found = values(packed, np.append(0, upto))
+        if apart.any():
+            for i, ids in zip(np.flatnonzero(apart).tolist(), whole(texts.filter(pa.array(apart)))):
+                found[i] = ids
+        return found
     return pack
 
 
